@@ -1,0 +1,199 @@
+"""Outputs that are replaced all at once.
+
+Overwriting a folder deletes the old rows before the new ones exist, so a job that stops halfway
+loses both. Here every write goes to a new numbered subfolder and counts only once a marker file
+stands beside it::
+
+    accounts/v000001-all/        accounts/_v000001-all.done
+    accounts/v000002-changes/    accounts/_v000002-changes.done
+    accounts/v000003-all/        (no marker: a stopped run, ignored)
+
+An output has one writer at a time. What earlier runs wrote is never deleted here;
+``Output.obsolete`` lists what a retention policy may remove.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from subtide.sources.files import Folder, literal_path
+
+# What a version holds: every row, rows to add, or rows that replace those with the same key.
+ALL, ADDITIONS, CHANGES = "all", "additions", "changes"
+
+# Upserts that a table collects before it is written out in full again.
+MAX_PENDING_CHANGES = 16
+
+_VERSION_NAME = re.compile(rf"v(\d+)-({ALL}|{ADDITIONS}|{CHANGES})(?:-batch(\d+))?")
+
+
+@dataclass(frozen=True, order=True)
+class Version:
+    """One write. ``batch_id`` names the micro-batch, if a stream made it."""
+
+    number: int
+    holds: str
+    batch_id: int | None = None
+
+    @classmethod
+    def from_name(cls, name: str) -> Version | None:
+        found = _VERSION_NAME.fullmatch(name)
+        return found and cls(int(found[1]), found[2], found[3] and int(found[3]))
+
+    @property
+    def name(self) -> str:
+        batch = "" if self.batch_id is None else f"-batch{self.batch_id}"
+        return f"v{self.number:06d}-{self.holds}{batch}"
+
+    @property
+    def marker(self) -> str:
+        return f"_{self.name}.done"
+
+
+class Output:
+    """A folder of numbered versions, whatever their file format."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._own_versions: set[Version] = set()
+
+    def path_of(self, version: Version) -> str:
+        return f"{self._folder.path}/{version.name}"
+
+    def live_versions(self) -> list[Version]:
+        """The finished versions that make up the output now, oldest first."""
+        _, finished = self._list()
+        base = max((version.number for version in finished if version.holds == ALL), default=0)
+        return [version for version in finished if version.number >= base]
+
+    def current(self) -> str:
+        """The folder of the newest finished version."""
+        return self.path_of(self._required_versions()[-1])
+
+    def obsolete(self) -> list[str]:
+        """The folders of replaced versions and of runs that stopped before a later one finished."""
+        live = self.live_versions()
+        started, _ = self._list()
+        older = [version for version in started if live and version < live[-1]]
+        return [self.path_of(version) for version in older if version not in live]
+
+    def next_version(self, holds: str = ALL, batch_id: int | None = None) -> Version:
+        """A version that no run, finished or not, has used."""
+        started, _ = self._list()
+        return Version(started[-1].number + 1 if started else 1, holds, batch_id)
+
+    def commit(self, version: Version) -> None:
+        """Make a completely written version visible."""
+        self._folder.add_marker(version.marker)
+        self._own_versions.add(version)
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """Yield a new folder to write to. It replaces the output if the block succeeds."""
+        version = self.next_version()
+        yield self.path_of(version)
+        self.commit(version)
+
+    def prune(self, keep: int = 2 * MAX_PENDING_CHANGES) -> None:
+        """Remove replaced versions that this very object wrote, as a long-running stream must.
+
+        The newest ``keep`` of them stay for readers that are still at work.
+        """
+        if len(self._own_versions) <= keep:
+            return
+        replaced = sorted(self._own_versions.difference(self.live_versions()), reverse=True)
+        for version in replaced[keep:]:
+            self._folder.remove(version.marker)
+            self._folder.remove(version.name)
+            self._own_versions.remove(version)
+
+    def _required_versions(self) -> list[Version]:
+        live = self.live_versions()
+        if not live:
+            raise FileNotFoundError(f"{self._folder.path} holds no finished output.")
+        return live
+
+    def _list(self) -> tuple[list[Version], list[Version]]:
+        """All versions that were started, and those of them that were finished."""
+        names = set(self._folder.names())
+        started = sorted(filter(None, map(Version.from_name, names)))
+        return started, [version for version in started if version.marker in names]
+
+
+class Table(Output):
+    """A Parquet output. Appends and upserts write only their own rows, not the whole table.
+
+    A stream passes its ``batch_id`` with each write. A batch that is replayed after a restart is
+    then recognised and skipped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None):
+        """``key`` is the never-null column that ``upsert`` matches rows by."""
+        super().__init__(spark, path)
+        self._key = key
+        self._schema: StructType | None = None
+
+    def exists(self) -> bool:
+        return bool(self.live_versions())
+
+    def read(self) -> DataFrame:
+        """The table's rows as they are now. Later writes do not change the result."""
+        live = self._required_versions()
+        if all(version.holds != CHANGES for version in live[1:]):
+            return self.read_versions(live)
+        base, later = self.read_versions(live[:1]), self.read_versions(live[1:])
+        number = r"CAST(regexp_extract(_metadata.file_path, r'/v(\d+)-[^/]+/[^/]+$') AS BIGINT)"
+        newest = (
+            later.selectExpr(self._key, "struct(*) AS row", f"{number} AS number")
+            .groupBy(self._key)
+            .agg(F.expr("max_by(row, number) AS row"))
+            .select("row.*")
+        )
+        untouched = base.join(later.select(self._key), self._key, "left_anti")
+        return newest.unionByName(untouched)
+
+    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that some writes added, whether or not they are committed or still current."""
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(literal_path(self.path_of(version)) for version in versions))
+
+    def prepare(self, rows: DataFrame, holds: str = ALL, batch_id: int | None = None) -> Version:
+        """Write a version that stays invisible until it is committed."""
+        version = self.next_version(holds, batch_id)
+        rows.write.parquet(self.path_of(version))
+        self._schema = rows.schema
+        return version
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self._write(rows, ALL, batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows."""
+        self._write(rows, ADDITIONS, batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, one per key, in place of any that have their keys."""
+        self._write(rows, CHANGES, batch_id)
+        self.compact(MAX_PENDING_CHANGES)
+
+    def compact(self, tolerated: int = 0) -> None:
+        """Write the table out as one version if more than ``tolerated`` lie on top of its first."""
+        live = self.live_versions()
+        if len(live) - 1 > tolerated:
+            self.commit(self.prepare(self.read(), ALL, live[-1].batch_id))
+
+    def _write(self, rows: DataFrame, holds: str, batch_id: int | None) -> None:
+        if batch_id is None:
+            self.commit(self.prepare(rows, holds))
+        elif not any(version.batch_id == batch_id for version in self.live_versions()):
+            self.commit(self.prepare(rows, holds, batch_id))
+            self.prune()
