@@ -11,7 +11,6 @@ from subtide.operators.cleaning import surviving_ids
 from subtide.schemas import FEATURE_USAGE, PRODUCT_EVENTS, SUBSCRIPTIONS
 from subtide.sources.parquet import read_raw_tables, read_tables, stream_table
 from subtide.sources.scratch import materialize, scratch_folder
-from subtide.sources.versions import Table
 from subtide.streaming import events, revenue, usage
 
 
@@ -21,7 +20,7 @@ def stream_usage_ingest(spark: SparkSession, data_dir: str, output: str | None =
     parents = surviving_ids(read_raw_tables(spark, data_dir), SUBSCRIPTIONS)
     records = stream_table(spark, data_dir, FEATURE_USAGE.raw)
     usage.maintain_usage(records, materialize(parents, "subscriptions"), folder).awaitTermination()
-    return Table(spark, f"{folder}/{usage.DAILY_USAGE}").read()
+    return usage.daily_usage_table(spark, folder).read()
 
 
 def stream_monthly_mrr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def stream_monthly_mrr(spark: SparkSession, data_dir: str, output: str | None =
     folder = _folder(spark, output, "monthly_mrr")
     subscriptions = stream_table(spark, data_dir, SUBSCRIPTIONS)
     revenue.maintain_monthly_mrr(subscriptions, folder).awaitTermination()
-    return Table(spark, f"{folder}/{revenue.MONTHLY_MRR}").read()
+    return revenue.monthly_mrr_table(spark, folder).read()
 
 
 def stream_event_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,7 +36,7 @@ def stream_event_funnel(spark: SparkSession, data_dir: str, output: str | None =
     folder = _folder(spark, output, "event_funnel")
     log = stream_table(spark, data_dir, PRODUCT_EVENTS)
     events.maintain_event_funnel(log, folder).awaitTermination()
-    return Table(spark, f"{folder}/{events.EVENT_FUNNEL}").read().drop("all_accounts")
+    return events.funnel_table(spark, folder).read().drop("all_accounts")
 
 
 def stream_daily_activity(
@@ -47,7 +46,7 @@ def stream_daily_activity(
     folder = _folder(spark, output, "daily_activity")
     log = stream_table(spark, data_dir, PRODUCT_EVENTS)
     events.maintain_daily_activity(log, folder).awaitTermination()
-    return Table(spark, f"{folder}/{events.DAILY_ACTIVITY}").read()
+    return events.daily_activity_table(spark, folder).read()
 
 
 def stream_early_activation(
@@ -58,7 +57,7 @@ def stream_early_activation(
     log = stream_table(spark, data_dir, PRODUCT_EVENTS)
     accounts = read_tables(spark, data_dir)["accounts"]
     events.maintain_early_activation(log, accounts, folder).awaitTermination()
-    return Table(spark, f"{folder}/{events.EARLY_ACTIVATION}").read()
+    return events.activation_table(spark, folder).read()
 
 
 def _folder(spark: SparkSession, output: str | None, job: str) -> str:

@@ -34,6 +34,11 @@ MAX_PENDING_CHANGES = 16
 _VERSION_NAME = re.compile(rf"v(\d+)-({ALL}|{ADDITIONS}|{CHANGES})(?:-batch(\d+))?")
 
 
+def no_rows(spark: SparkSession, columns: StructType | str) -> DataFrame:
+    """An empty table. The limit lets Spark drop it from a plan instead of scanning it."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One write. ``batch_id`` names the micro-batch, if a stream made it."""
@@ -135,30 +140,30 @@ class Table(Output):
     then recognised and skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None):
-        """``key`` is the never-null column that ``upsert`` matches rows by."""
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | None = None, columns: str | None = None
+    ):
+        """``key`` is the never-null column that ``upsert`` matches rows by.
+
+        A table with declared ``columns`` reads as empty until it is first written.
+        """
         super().__init__(spark, path)
         self._key = key
-        self._schema: StructType | None = None
+        self._schema: StructType | str | None = columns
 
     def exists(self) -> bool:
         return bool(self.live_versions())
 
     def read(self) -> DataFrame:
         """The table's rows as they are now. Later writes do not change the result."""
-        live = self._required_versions()
+        live = self.live_versions() if self._schema else self._required_versions()
+        if not live:
+            return no_rows(self.spark, self._schema)
         if all(version.holds != CHANGES for version in live[1:]):
             return self.read_versions(live)
-        base, later = self.read_versions(live[:1]), self.read_versions(live[1:])
-        number = r"CAST(regexp_extract(_metadata.file_path, r'/v(\d+)-[^/]+/[^/]+$') AS BIGINT)"
-        newest = (
-            later.selectExpr(self._key, "struct(*) AS row", f"{number} AS number")
-            .groupBy(self._key)
-            .agg(F.expr("max_by(row, number) AS row"))
-            .select("row.*")
-        )
-        untouched = base.join(later.select(self._key), self._key, "left_anti")
-        return newest.unionByName(untouched)
+        changes = self.read_versions(live[1:])
+        untouched = self.read_versions(live[:1]).join(changes, self._key, "left_anti")
+        return (changes if len(live) == 2 else self._newest(changes)).unionByName(untouched)
 
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that some writes added, whether or not they are committed or still current."""
@@ -191,6 +196,16 @@ class Table(Output):
         if len(live) - 1 > tolerated:
             self.commit(self.prepare(self.read(), ALL, live[-1].batch_id))
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """Each key's row from the latest of the versions that were read."""
+        number = r"CAST(regexp_extract(_metadata.file_path, r'/v(\d+)-[^/]+/[^/]+$') AS BIGINT)"
+        return (
+            changes.selectExpr(self._key, "struct(*) AS row", f"{number} AS number")
+            .groupBy(self._key)
+            .agg(F.expr("max_by(row, number) AS row"))
+            .select("row.*")
+        )
+
     def _write(self, rows: DataFrame, holds: str, batch_id: int | None) -> None:
         if batch_id is None:
             self.commit(self.prepare(rows, holds))

@@ -1,14 +1,11 @@
 """Running a stream as micro-batches that take effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from subtide.functions.columns import named
-from subtide.sources.versions import Table
-
 # In a streaming aggregation: whether this micro-batch is the first to bring the group. Spark fixes
 # the clock for each micro-batch and restores it for a replay. Unlike dropDuplicates, an aggregation
 # combines a key's rows before the shuffle, so one busy key does not become one busy task.
@@ -68,13 +65,3 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in defaults:
             spark.conf.unset(name)
-
-
-def added_to(
-    table: Table, increments: DataFrame, keys: Sequence[str], counts: Sequence[str]
-) -> DataFrame:
-    """The counts of a small summary table, with a micro-batch's increments added."""
-    rows = increments.select(*keys, *counts)
-    if table.exists():
-        rows = rows.union(table.read().select(*keys, *counts))
-    return rows.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in counts}))

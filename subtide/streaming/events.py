@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from subtide.functions.columns import named, with_columns
@@ -10,38 +10,39 @@ from subtide.functions.numeric import percent, total
 from subtide.operators.engagement import SIGNUP_EVENT, is_early, without_types
 from subtide.operators.reshape import union_all
 from subtide.sources.versions import Table
-from subtide.streaming.batches import (
-    BATCH_CLOCK,
-    IS_FIRST_BATCH,
-    added_to,
-    start_batches,
-    state_on_disk,
-)
+from subtide.streaming.batches import BATCH_CLOCK, IS_FIRST_BATCH, start_batches, state_on_disk
 
-EVENT_FUNNEL = "event_funnel"
-DAILY_ACTIVITY = "daily_activity"
-EARLY_ACTIVATION = "early_activation"
+
+def funnel_table(spark: SparkSession, folder: str) -> Table:
+    """Events and exact distinct accounts per event type, and all_accounts of the whole stream."""
+    counts = "events bigint, accounts bigint, pct_of_accounts double, all_accounts bigint"
+    return Table(spark, f"{folder}/event_funnel", columns=f"event_type string, {counts}")
+
+
+def daily_activity_table(spark: SparkSession, folder: str) -> Table:
+    """Events and exact distinct accounts per day."""
+    columns = "event_date date, events bigint, active_accounts bigint"
+    return Table(spark, f"{folder}/daily_activity", columns=columns)
+
+
+def activation_table(spark: SparkSession, folder: str) -> Table:
+    """Per known account: its first event besides signing up, and how many such came early."""
+    facts = "first_event_ts timestamp_ntz, early_events bigint, active_first_14d int"
+    return Table(spark, f"{folder}/early_activation", "account_id", f"account_id string, {facts}")
 
 
 def maintain_event_funnel(
     events: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table EVENT_FUNNEL current: events and exact distinct accounts per event type.
-
-    Every row also holds all_accounts, the distinct accounts of the whole stream.
-    """
-    table = Table(events.sparkSession, f"{folder}/{EVENT_FUNNEL}")
+    """Keep ``funnel_table`` current. The state is one entry per account and type that it used."""
+    table = funnel_table(events.sparkSession, folder)
 
     def restate(changes: DataFrame, batch_id: int) -> None:
-        rows = _increments(changes, ["is_overall", "event_type"])
-        if table.exists():
-            rows = union_all([rows, with_columns(table.read(), is_overall="false")])
-        merged = rows.groupBy("is_overall", "event_type").agg(
-            *named(
-                events="max(events)",
-                accounts="sum(accounts)",
-                known="max(all_accounts)" if "all_accounts" in rows.columns else "0L",
-            )
+        so_far = with_columns(table.read(), is_overall="false")
+        merged = (
+            union_all([so_far, _increments(changes, ["is_overall", "event_type"])])
+            .groupBy("is_overall", "event_type")
+            .agg(*named(events="max(events)", accounts="sum(accounts)", known="max(all_accounts)"))
         )
         everyone = "coalesce(max(known) OVER (), 0) + sum(IF(is_overall, accounts, 0)) OVER ()"
         share = f"{percent('accounts', 'all_accounts', 1)} AS pct_of_accounts"
@@ -59,15 +60,13 @@ def maintain_event_funnel(
 def maintain_daily_activity(
     events: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table DAILY_ACTIVITY current: events and exact distinct accounts per day."""
-    table = Table(events.sparkSession, f"{folder}/{DAILY_ACTIVITY}")
+    """Keep ``daily_activity_table`` current. The state is one entry per account and active day."""
+    table = daily_activity_table(events.sparkSession, folder)
 
     def restate(changes: DataFrame, batch_id: int) -> None:
-        rows = _increments(changes, ["event_date"]).withColumnRenamed("accounts", "active_accounts")
-        if table.exists():
-            rows = rows.unionByName(table.read())
+        days = table.read().union(_increments(changes, ["event_date"])).groupBy("event_date")
         measures = named(events="max(events)", active_accounts="sum(active_accounts)")
-        table.replace(rows.groupBy("event_date").agg(*measures), batch_id)
+        table.replace(days.agg(*measures), batch_id)
 
     dated = with_columns(events.where("event_ts IS NOT NULL"), event_date="CAST(event_ts AS DATE)")
     changes = _sightings(dated, "event_date", [["event_date", "account_id"], ["event_date"]])
@@ -78,11 +77,11 @@ def maintain_daily_activity(
 def maintain_early_activation(
     events: DataFrame, accounts: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table EARLY_ACTIVATION current: what each known account did besides signing up.
+    """Keep ``activation_table`` current.
 
     The table is the only state. A batch rewrites just the rows of the accounts in it.
     """
-    table = Table(events.sparkSession, f"{folder}/{EARLY_ACTIVATION}", key="account_id")
+    table = activation_table(events.sparkSession, folder)
     signups = accounts.select("account_id", "signup_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -99,15 +98,13 @@ def maintain_early_activation(
                 f"IF({is_early('first_event_ts')}, events, 0) AS early_events",
             )
         )
-        if table.exists():
-            present = batch.select("account_id").distinct()
-            rows = union_all([rows, table.read().join(present, "account_id", "left_semi")])
+        so_far = table.read().join(batch.select("account_id").distinct(), "account_id", "left_semi")
         measures = named(
             first_event_ts="min(first_event_ts)",
             early_events=total("early_events"),
             active_first_14d="IF(sum(early_events) > 0, 1, 0)",
         )
-        table.upsert(rows.groupBy("account_id").agg(*measures), batch_id)
+        table.upsert(union_all([so_far, rows]).groupBy("account_id").agg(*measures), batch_id)
 
     relevant = without_types(events, [SIGNUP_EVENT]).select("account_id", "event_ts")
     return start_batches(relevant, folder, "append", upsert, every)

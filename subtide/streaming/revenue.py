@@ -1,23 +1,27 @@
 """The monthly revenue series, from a stream of subscription records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from subtide.operators.revenue import monthly_bookings, mrr_series
 from subtide.sources.versions import Table
 from subtide.streaming.batches import start_batches
 
-MONTHLY_MRR = "monthly_mrr"
+
+def monthly_mrr_table(spark: SparkSession, folder: str) -> Table:
+    """Active, new and churned MRR per month."""
+    amounts = "active_mrr decimal(22,2), new_mrr decimal(22,2), churned_mrr decimal(22,2)"
+    return Table(spark, f"{folder}/monthly_mrr", columns=f"month_start date, {amounts}")
 
 
 def maintain_monthly_mrr(
     subscriptions: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table MONTHLY_MRR current. Each subscription must arrive once.
+    """Keep ``monthly_mrr_table`` current. Each subscription must arrive once.
 
     The state is one row of bookings per month, from which every batch restates the whole series.
     """
-    table = Table(subscriptions.sparkSession, f"{folder}/{MONTHLY_MRR}")
+    table = monthly_mrr_table(subscriptions.sparkSession, folder)
 
     def restate(bookings: DataFrame, batch_id: int) -> None:
         table.replace(mrr_series(bookings), batch_id)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtide.concurrency import run_together
 from subtide.functions.columns import named, with_columns
+from subtide.functions.numeric import total
 from subtide.operators.cleaning import dedupe_by_key, read_cells, type_records
 from subtide.operators.cleaning_audit import kept_rows, verdict
 from subtide.operators.skew import salted_join
@@ -13,30 +14,42 @@ from subtide.sources.versions import Table
 from subtide.streaming.batches import (
     BATCH_CLOCK,
     IS_FIRST_BATCH,
-    added_to,
     cached,
     start_batches,
     state_on_disk,
 )
 
-CLEAN_USAGE = "feature_usage"
-DAILY_USAGE = "daily_usage"
-REMOVED_IDS = "removed_ids"
+
+def usage_table(spark: SparkSession, folder: str) -> Table:
+    """The clean, typed usage records."""
+    return Table(spark, f"{folder}/feature_usage", columns=FEATURE_USAGE.ddl)
+
+
+def daily_usage_table(spark: SparkSession, folder: str) -> Table:
+    """Records, uses and errors per day and feature."""
+    sums = "usage_rows bigint, total_usage bigint, total_errors bigint"
+    columns = f"usage_date date, feature_name string, {sums}"
+    return Table(spark, f"{folder}/daily_usage", columns=columns)
+
+
+def removed_ids_table(spark: SparkSession, folder: str) -> Table:
+    """The ids that lost records: the first record's verdict, and all copies. A missing id is ''."""
+    columns = "usage_id string, verdict string, copies bigint"
+    return Table(spark, f"{folder}/removed_ids", "usage_id", columns)
 
 
 def maintain_usage(
     records: DataFrame, subscriptions: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append clean usage to CLEAN_USAGE, and keep DAILY_USAGE and REMOVED_IDS current.
+    """Append to ``usage_table``, and keep ``daily_usage_table`` and ``removed_ids_table`` current.
 
     The first record of a usage_id decides, even if it is an orphan and however much later a repeat
     comes. So if batches arrive in line_no order, the table ends as the batch cleaning would make
     it. ``subscriptions`` holds the subscription_id of every valid parent.
     """
     spark = records.sparkSession
-    clean = Table(spark, f"{folder}/{CLEAN_USAGE}")
-    daily = Table(spark, f"{folder}/{DAILY_USAGE}")
-    removed = _removed_ids(spark, folder)
+    clean, daily = usage_table(spark, folder), daily_usage_table(spark, folder)
+    removed = removed_ids_table(spark, folder)
     parents = subscriptions.selectExpr("subscription_id", "true AS survives")
 
     def ingest(firsts: DataFrame, batch_id: int) -> None:
@@ -51,7 +64,7 @@ def maintain_usage(
                 firsts.sparkSession,
                 lambda: clean.append(fresh, batch_id),
                 lambda: removed.upsert(flawed, batch_id),
-                lambda: daily.replace(_daily_totals(daily, fresh), batch_id),
+                lambda: daily.replace(_daily_totals(daily.read(), fresh), batch_id),
             )
 
     cells = with_columns(read_cells(records, FEATURE_USAGE.columns), _batch_clock=BATCH_CLOCK)
@@ -68,7 +81,7 @@ def removal_counts(spark: SparkSession, folder: str) -> DataFrame:
         f" 'duplicate_id', IF({is_repeatable}, copies - 1, 0L)) AS (reason, records)"
     )
     return (
-        _removed_ids(spark, folder)
+        removed_ids_table(spark, folder)
         .read()
         .selectExpr(reasons)
         .where("reason != 'kept' AND records > 0")
@@ -77,16 +90,7 @@ def removal_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _removed_ids(spark: SparkSession, folder: str) -> Table:
-    """The ids that lost records, with their first record's verdict. A missing id is ''."""
-    return Table(spark, f"{folder}/{REMOVED_IDS}", key="usage_id")
-
-
-def _daily_totals(daily: Table, usage: DataFrame) -> DataFrame:
-    keys = ["usage_date", "feature_name"]
-    counts = {
-        "usage_rows": "1L",
-        "total_usage": "coalesce(usage_count, 0L)",
-        "total_errors": "coalesce(error_count, 0L)",
-    }
-    return added_to(daily, with_columns(usage, **counts), keys, list(counts))
+def _daily_totals(so_far: DataFrame, usage: DataFrame) -> DataFrame:
+    records = usage.selectExpr("usage_date", "feature_name", "1", "usage_count", "error_count")
+    sums = {name: total(name) for name in ("usage_rows", "total_usage", "total_errors")}
+    return so_far.union(records).groupBy("usage_date", "feature_name").agg(*named(**sums))
