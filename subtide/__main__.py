@@ -15,7 +15,7 @@ from subtide.sources.csv_reports import write_report
 
 # The job parameters that have a command-line option: its spelling and its argparse settings.
 OPTIONS = {
-    "output": ("--output", {"required": True, "help": "the folder that the job keeps its files in"}),
+    "output": ("--output", {"required": True, "help": "the folder that the job writes to"}),
     "database": ("--database", {"help": "the catalog database to publish tables and views in"}),
     "csv": ("--csv", {"action": "store_true", "help": "DATA_DIR holds the export as CSV files"}),
     "events": ("--no-events", {"action": "store_false", "help": "there is no event log"}),
@@ -31,7 +31,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions in ``subtide.plans`` that take a session and a folder of tables."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(job).parameters)
             if job.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
                 jobs[name] = job

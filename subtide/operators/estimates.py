@@ -8,10 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from subtide.functions.columns import named, with_columns
+from subtide.functions.columns import labelled_rows, named, with_columns
 from subtide.functions.dates import month_start
 from subtide.functions.numeric import percent
-from subtide.operators.reshape import labelled_rows
 from subtide.operators.skew import salted_join
 from subtide.schemas import Tables
 

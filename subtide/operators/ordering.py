@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtide.functions.columns import named, with_columns
-from subtide.operators.reshape import labelled_rows
+from subtide.functions.columns import labelled_rows, named, with_columns
 from subtide.sources.scratch import materialize
 
 
@@ -46,9 +45,10 @@ def running_totals(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    sums = {f"{n}_so_far": F.sum(n).over(so_far) + F.col(f"_{n}_before") for n in amounts}
     return (
         ranged.join(F.broadcast(offsets), ranges)
-        .withColumns({f"{n}_so_far": F.sum(n).over(so_far) + F.col(f"_{n}_before") for n in amounts})
+        .withColumns(sums)
         .drop("_range", *(f"_{name}_before" for name in amounts))
     )
 

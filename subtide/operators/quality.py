@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from subtide.functions.columns import named
+from subtide.functions.columns import labelled_rows, named
 from subtide.functions.numeric import total
 from subtide.operators.accounts import accounts_with_churn_log
-from subtide.operators.reshape import labelled_rows, union_all
+from subtide.operators.reshape import union_all
 from subtide.schemas import ACCOUNTS, SUBSCRIPTIONS, SUPPORT_TICKETS, Tables, TableSpec, specs_of
 
 

@@ -17,7 +17,10 @@ FROM tiers own
 """
 
 CHURN_BY_INDUSTRY_REFERRAL = f"""
-FROM (SELECT industry, referral_source, count(*) AS accounts, {churn_pct(1)} FROM accounts GROUP BY ALL)
+FROM (
+    SELECT industry, referral_source, count(*) AS accounts, {churn_pct(1)}
+    FROM accounts GROUP BY ALL
+)
 WHERE accounts >= 10
 ORDER BY churn_pct DESC NULLS LAST, industry NULLS FIRST, referral_source NULLS FIRST
 LIMIT 20
@@ -83,7 +86,8 @@ WITH signals AS (
             SELECT account_id FROM subscriptions
             EXCEPT SELECT account_id FROM subscriptions WHERE end_date IS NULL
         ) AS all_subs_ended,
-        account_id IN (SELECT account_id FROM subscriptions WHERE churn_flag = 1) AS has_churned_sub,
+        account_id IN (SELECT account_id FROM subscriptions WHERE churn_flag = 1)
+            AS has_churned_sub,
         open_mrr
     FROM {ACCOUNT_VALUES}
 )

@@ -58,13 +58,13 @@ def clean_export(spark: SparkSession, data_dir: str, output: str | None = None)
     Returns, per table, the rows read, the rows removed by each rule and the rows written.
     """
     output = output or scratch_folder(spark, "clean-export")
-    judged = judge_export(read_raw_tables(spark, data_dir))
+    audited = audit_export(read_raw_tables(spark, data_dir))
     written, _ = run_together(
         spark,
-        lambda: Warehouse(spark, output).load(kept_tables(judged)),
-        lambda: write_quality_log(judged, output),
+        lambda: Warehouse(spark, output).load(kept_tables(audited)),
+        lambda: write_quality_log(audited, output),
     )
-    tallies = union_all(audit.tally(judged[spec.name], spec) for spec in EXPORT_TABLES)
+    tallies = union_all(audit.tally(audited[spec.name], spec) for spec in EXPORT_TABLES)
     counted = row_counts(written).toDF("table_name", "rows_out")
     return tallies.join(counted, "table_name").select(
         "table_name", "rows_in", *audit.REMOVALS, "rows_out"
@@ -74,8 +74,8 @@ def clean_export(spark: SparkSession, data_dir: str, output: str | None = None)
 def data_quality_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the log: each kind of problem that cleaning finds, with its count."""
     raw = read_raw_tables(spark, data_dir)
-    judged = {spec.name: audit.judge_table(raw, spec) for spec in EXPORT_TABLES}
-    return write_quality_log(judged, output or scratch_folder(spark, "quality-log"))
+    audited = {spec.name: audit.audit_table(raw, spec) for spec in EXPORT_TABLES}
+    return write_quality_log(audited, output or scratch_folder(spark, "quality-log"))
 
 
 def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,24 +90,24 @@ def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audit.unreadable_values(raw, spec) for spec in EXPORT_TABLES)
 
 
-def judge_export(raw: Tables, within: Sequence[str] = ()) -> Tables:
-    """Judge the five raw tables side by side, once, for all the outputs that follow from them."""
-    judged = map_together(
+def audit_export(raw: Tables, within: Sequence[str] = ()) -> Tables:
+    """Audit the five raw tables side by side, once, for all the outputs that follow from them."""
+    audited = map_together(
         raw[ACCOUNTS.name].sparkSession,
-        lambda spec: materialize(audit.judge_table(raw, spec, within), f"judged-{spec.name}"),
+        lambda spec: materialize(audit.audit_table(raw, spec, within), f"audited-{spec.name}"),
         EXPORT_TABLES,
     )
-    return {spec.name: rows for spec, rows in zip(EXPORT_TABLES, judged)}
+    return {spec.name: rows for spec, rows in zip(EXPORT_TABLES, audited)}
 
 
-def kept_tables(judged: Tables, within: Sequence[str] = ()) -> Tables:
-    """The five clean tables in a judged export."""
-    return {spec.name: audit.kept_rows(judged[spec.name], spec, within) for spec in EXPORT_TABLES}
+def kept_tables(audited: Tables, within: Sequence[str] = ()) -> Tables:
+    """The five clean tables in an audited export."""
+    return {spec.name: audit.kept_rows(audited[spec.name], spec, within) for spec in EXPORT_TABLES}
 
 
-def write_quality_log(judged: Tables, output: str) -> DataFrame:
+def write_quality_log(audited: Tables, output: str) -> DataFrame:
     """Replace the CSV log, headed table, issue, count, and return it as written."""
-    log = audit.quality_log(judged)
+    log = audit.quality_log(audited)
     with Output(log.sparkSession, f"{output}/{QUALITY_LOG}").replacement() as path:
         # There are 31 kinds of issue, so the log is one small file.
         entries = log.toDF("table", "issue", "count").repartition(1)

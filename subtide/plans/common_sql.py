@@ -47,7 +47,7 @@ def months_from(start: str, end: str) -> str:
 
 def of_account(measure: str, table: str, condition: str = "true") -> str:
     """An aggregate over the rows of the account ``a``."""
-    return f"(SELECT {measure} FROM {table} own WHERE own.account_id = a.account_id AND {condition})"
+    return f"(SELECT {measure} FROM {table} t WHERE t.account_id = a.account_id AND {condition})"
 
 
 OPEN_MRR = f"coalesce({of_account('sum(mrr_amount)', 'subscriptions', 'end_date IS NULL')}, 0)"

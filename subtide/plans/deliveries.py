@@ -7,7 +7,7 @@ from subtide.functions.columns import named, with_columns
 from subtide.operators import cleaning_audit as audit
 from subtide.operators.reshape import union_all
 from subtide.operators.skew import salted_join
-from subtide.plans.cleaning import QUALITY_LOG, judge_export, kept_tables
+from subtide.plans.cleaning import QUALITY_LOG, audit_export, kept_tables
 from subtide.schemas import EXPORT_TABLES, Tables
 from subtide.sources import deliveries
 from subtide.sources.files import literal_path
@@ -50,11 +50,12 @@ def ingest_files(files: DataFrame, output: str) -> DataFrame:
         deliveries.read_records(files, screened.where("accepted")), "records", ["table_name"]
     )
     raw = {spec.name: deliveries.raw_table(records, spec) for spec in EXPORT_TABLES}
-    judged = judge_export(raw, _PER_FOLDER)
+    audited = audit_export(raw, _PER_FOLDER)
 
     ledger = _ledger(spark, output)
-    receipts = ledger.prepare(_receipts(screened, judged, ledger.next_version().number), CHANGES)
-    parts = {**kept_tables(judged, _PER_FOLDER), QUALITY_LOG: audit.quality_log(judged, _PER_FOLDER)}
+    receipts = ledger.prepare(_receipts(screened, audited, ledger.next_version().number), CHANGES)
+    log = audit.quality_log(audited, _PER_FOLDER)
+    parts = {**kept_tables(audited, _PER_FOLDER), QUALITY_LOG: log}
     map_together(
         spark,
         lambda name: parts[name].write.parquet(f"{output}/{name}/load={receipts.number}"),
@@ -77,13 +78,13 @@ def _ledger(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/receipts", key="folder")
 
 
-def _receipts(screened: DataFrame, judged: Tables, load: int) -> DataFrame:
+def _receipts(screened: DataFrame, audited: Tables, load: int) -> DataFrame:
     """One row per folder, with its five receipts in ``tables``."""
-    tallies = union_all(audit.tally(judged[spec.name], spec, _PER_FOLDER) for spec in EXPORT_TABLES)
+    tallies = union_all(audit.tally(audited[spec.name], spec, _PER_FOLDER) for spec in EXPORT_TABLES)
     counted = with_columns(
         screened.join(tallies, ["folder", "table_name"], "left"),
         rows_read="IF(accepted, coalesce(rows_in, 0), NULL)",
         rows_kept="IF(accepted, coalesce(rows_kept, 0), NULL)",
     )
-    receipt = "struct(table_name, file_name, accepted, rows_read, rows_kept, lacks)"
-    return counted.groupBy("folder").agg(*named(load=f"{load:d}", tables=f"collect_list({receipt})"))
+    receipts = "collect_list(struct(table_name, file_name, accepted, rows_read, rows_kept, lacks))"
+    return counted.groupBy("folder").agg(*named(load=f"{load:d}", tables=receipts))

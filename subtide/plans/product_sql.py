@@ -42,7 +42,9 @@ FROM (
 WHERE feature_name IS NOT NULL AND period IS NOT NULL GROUP BY ALL
 """
 
-_REACH = "(SELECT event_type, count(DISTINCT account_id) AS accounts FROM product_events GROUP BY 1)"
+_REACH = """(
+    SELECT event_type, count(DISTINCT account_id) AS accounts FROM product_events GROUP BY ALL
+)"""
 _EVERYONE = "(SELECT count(DISTINCT account_id) FROM product_events)"
 
 EVENT_FUNNEL = f"""

@@ -105,11 +105,10 @@ def _write_model_reports(tables: Tables, folder: str, boosting: Boosting) -> Non
     if fitted is None:
         return
     scores = evaluation.risk_scores(fitted.scored)
-    reports = {
-        "risk_scores_all": lambda: scores,
-        "risk_scores": lambda: scores.limit(SHORTLIST_ACCOUNTS),
-        "model_summary": lambda: evaluation.model_summary(fitted.model.importances(), fitted.scored),
-    }
-    map_together(
-        scores.sparkSession, lambda name: write_report(reports[name](), f"{folder}/{name}"), reports
+    summary = evaluation.model_summary(fitted.model.importances(), fitted.scored)
+    run_together(
+        scores.sparkSession,
+        lambda: write_report(scores, f"{folder}/risk_scores_all"),
+        lambda: write_report(scores.limit(SHORTLIST_ACCOUNTS), f"{folder}/risk_scores"),
+        lambda: write_report(summary, f"{folder}/model_summary"),
     )

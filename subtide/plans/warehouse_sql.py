@@ -32,6 +32,7 @@ def _with_ancestors(spec: TableSpec) -> str:
 def _merge(spec: TableSpec) -> str:
     is_equal = " AND ".join(f"sent.{c} IS NOT DISTINCT FROM held.{c}" for c in spec.columns)
     control = CONTROL_COLUMNS[spec.name]
+    merged = f"if(sent.{spec.key} IS NULL, held.{control}, sent.{control})"
     return f"""SELECT
         '{spec.name}' AS table_name,
         count(*) FILTER (held.{spec.key} IS NULL) AS inserted,
@@ -39,8 +40,7 @@ def _merge(spec: TableSpec) -> str:
         count(*) FILTER ({is_equal}) AS unchanged,
         count(*) FILTER (sent.{spec.key} IS NULL) AS untouched,
         count(*) AS rows_after,
-        coalesce(sum(if(sent.{spec.key} IS NULL, held.{control}, sent.{control})), 0)::DECIMAL(22, 2)
-            AS control_total
+        coalesce(sum({merged}), 0)::DECIMAL(22, 2) AS control_total
     FROM {spec.name} held
     FULL JOIN ({CLEAN_TABLES[spec.name]}) sent ON sent.{spec.key} = held.{spec.key}"""
 

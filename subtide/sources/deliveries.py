@@ -5,10 +5,12 @@ one. They are rows of (file_path, content), and choosing, checking and reading t
 aggregations and joins. For one export of a few very large files, see ``csv_export``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.functions import csv_text
-from subtide.functions.columns import named, with_columns
+from subtide.functions.columns import labelled_rows, named, with_columns
 from subtide.schemas import EXPORT_TABLES, TableSpec
 from subtide.sources.files import literal_path
 
@@ -38,13 +40,10 @@ def choose_files(files: DataFrame) -> DataFrame:
     first by name is chosen; the three columns are null if there is none.
     """
     header = csv_text.header_names(csv_text.first_record(_TEXT))
-    headed = with_columns(files, header=f"IF(endswith(file_path, '.csv'), {header}, NULL)")
-    return (
-        _against_each_table(headed.drop("content"))
-        .groupBy("folder", "table_name")
-        .agg(*named(chosen="min(IF(qualifies, struct(file_name, file_path, header), NULL))"))
-        .select("folder", "table_name", "chosen.*")
+    headed = files.selectExpr(
+        "file_path", f"IF(endswith(file_path, '.csv'), {header}, NULL) AS header"
     )
+    return _first_candidates(_candidates(headed)).select("folder", "table_name", "file.*")
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -61,11 +60,10 @@ def schema_drift(files: DataFrame) -> DataFrame:
         .selectExpr("folder", "table_name", f"explode({findings}) AS (finding, details)")
         .selectExpr("folder", "table_name", "finding", "explode(details) AS detail")
     )
-    candidates = _against_each_table(files.select("file_path")).where("qualifies")
-    firsts = candidates.groupBy("folder", "table_name").agg(*named(file_name="min(file_name)"))
-    passed_over = candidates.join(firsts, ["folder", "table_name", "file_name"], "left_anti")
+    candidates = _candidates(files.select("file_path")).where("file IS NOT NULL")
+    passed_over = candidates.join(_first_candidates(candidates), candidates.columns, "left_anti")
     return in_chosen.union(
-        passed_over.selectExpr("folder", "table_name", "'ignored_file'", "file_name")
+        passed_over.selectExpr("folder", "table_name", "'ignored_file'", "file.file_name")
     )
 
 
@@ -113,9 +111,9 @@ def read_records(files: DataFrame, chosen: DataFrame) -> DataFrame:
 def list_cells(records: DataFrame) -> DataFrame:
     """``read_records`` as one row per record and expected column. The cells are not stripped."""
     expected = _by_table({spec: _names(spec.columns) for spec in EXPORT_TABLES})
-    return records.selectExpr("*", f"posexplode({expected}) AS (index, column_name)").selectExpr(
-        "table_name", "file_path", "record_no", "column_name", "cells[index] AS cell"
-    )
+    cells = f"inline(arrays_zip({expected}, cells)) AS (column_name, cell)"
+    listed = records.selectExpr("table_name", "file_path", "record_no", cells)
+    return listed.where("column_name IS NOT NULL")
 
 
 def raw_table(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -125,24 +123,30 @@ def raw_table(records: DataFrame, spec: TableSpec) -> DataFrame:
     return own.selectExpr("folder", "record_no AS line_no", *cells)
 
 
-def _against_each_table(files: DataFrame) -> DataFrame:
-    """Each file five times: with its folder, a table_name and whether it ``qualifies`` for it."""
-    keywords = ", ".join(f"'{spec.name}', '{spec.file_keyword}'" for spec in EXPORT_TABLES)
+def _candidates(files: DataFrame) -> DataFrame:
+    """Each file once per table_name, with its folder. ``file`` is null unless it qualifies."""
     located = files.selectExpr(
-        "*",
-        r"regexp_extract(file_path, r'(?s)^(.*)/') AS folder",
-        "substring_index(file_path, '/', -1) AS file_name",
+        "regexp_extract(file_path, '(?s)^(.*)/') AS folder",
+        "struct(substring_index(file_path, '/', -1) AS file_name, *) AS file",
     )
-    return with_columns(
-        located.selectExpr("*", f"explode(map({keywords})) AS (table_name, keyword)"),
-        qualifies="endswith(file_name, '.csv') AND contains(lower(file_name), keyword)",
+    csv_name = "IF(endswith(file.file_name, '.csv'), lower(file.file_name), NULL)"
+    per_table = {
+        spec.name: f"IF(contains(csv_name, '{spec.file_keyword}'), file, NULL)"
+        for spec in EXPORT_TABLES
+    }
+    return with_columns(located, csv_name=csv_name).selectExpr(
+        "folder", labelled_rows(per_table, "table_name", "file")
     )
 
 
+def _first_candidates(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("folder", "table_name").agg(*named(file="min(file)"))
+
+
 def _by_table(values: dict[TableSpec, str]) -> str:
     branches = " ".join(f"WHEN '{spec.name}' THEN {value}" for spec, value in values.items())
     return f"CASE table_name {branches} END"
 
 
-def _names(columns) -> str:
+def _names(columns: Iterable[str]) -> str:
     return "array('" + "', '".join(columns) + "')"

@@ -1,7 +1,7 @@
 """Running a stream as micro-batches that take effect exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +35,8 @@ def start_batches(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only when the batch is read in full.
-        with cached(batch):
+        # An aggregation commits its state only when its batch is read in full.
+        with nullcontext() if output_mode == "append" else cached(batch):
             apply_batch(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from subtide.functions.columns import named, with_columns
-from subtide.functions.numeric import percent, total
+from subtide.functions.numeric import percent
 from subtide.operators.engagement import SIGNUP_EVENT, is_early, without_types
 from subtide.operators.reshape import union_all
+from subtide.operators.skew import salted_join
 from subtide.sources.versions import Table
-from subtide.streaming.batches import BATCH_CLOCK, IS_FIRST_BATCH, start_batches, state_on_disk
+from subtide.streaming.batches import (
+    BATCH_CLOCK,
+    IS_FIRST_BATCH,
+    cached,
+    start_batches,
+    state_on_disk,
+)
 
 
 def funnel_table(spark: SparkSession, folder: str) -> Table:
@@ -85,29 +92,21 @@ def maintain_early_activation(
     signups = accounts.select("account_id", "signup_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Midnight still belongs to the window that ends then, so it is a group of its own. Per day,
-        # the busiest account brings no more rows to the join than any other.
-        day = named(day="CAST(event_ts AS DATE)", at_midnight="event_ts = CAST(event_ts AS DATE)")
-        rows = (
-            batch.groupBy("account_id", *day)
-            .agg(*named(first_event_ts="min(event_ts)", events="count(*)"))
-            .join(signups, "account_id")
-            .selectExpr(
-                "account_id",
-                "first_event_ts",
-                f"IF({is_early('first_event_ts')}, events, 0) AS early_events",
-            )
+        dated = salted_join(batch, signups, ["account_id"], "inner", spread_by="event_id")
+        arrived = dated.groupBy("account_id").agg(
+            *named(first_event_ts="min(event_ts)", early_events=f"count_if({is_early('event_ts')})")
         )
-        so_far = table.read().join(batch.select("account_id").distinct(), "account_id", "left_semi")
         measures = named(
             first_event_ts="min(first_event_ts)",
-            early_events=total("early_events"),
+            early_events="sum(early_events)",
             active_first_14d="IF(sum(early_events) > 0, 1, 0)",
         )
-        table.upsert(union_all([so_far, rows]).groupBy("account_id").agg(*measures), batch_id)
+        with cached(arrived):
+            so_far = table.read().join(arrived, "account_id", "left_semi")
+            merged = union_all([arrived, so_far]).groupBy("account_id").agg(*measures)
+            table.upsert(merged, batch_id)
 
-    relevant = without_types(events, [SIGNUP_EVENT]).select("account_id", "event_ts")
-    return start_batches(relevant, folder, "append", upsert, every)
+    return start_batches(without_types(events, [SIGNUP_EVENT]), folder, "append", upsert, every)
 
 
 def _sightings(events: DataFrame, key: str, groups: Sequence[Sequence[str]]) -> DataFrame:

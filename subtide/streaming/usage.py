@@ -55,9 +55,9 @@ def maintain_usage(
     def ingest(firsts: DataFrame, batch_id: int) -> None:
         matched = salted_join(firsts, parents, ["subscription_id"], "left", spread_by="line_no")
         typed = type_records(matched, FEATURE_USAGE)
-        with cached(with_columns(typed, verdict=verdict(FEATURE_USAGE))) as judged:
-            fresh = kept_rows(judged.where("is_new"), FEATURE_USAGE)
-            flawed = judged.where("verdict != 'kept' OR copies > 1").selectExpr(
+        with cached(with_columns(typed, verdict=verdict(FEATURE_USAGE))) as audited:
+            fresh = kept_rows(audited.where("is_new"), FEATURE_USAGE)
+            flawed = audited.where("verdict != 'kept' OR copies > 1").selectExpr(
                 "coalesce(usage_id, '') AS usage_id", "verdict", "copies"
             )
             run_together(
