@@ -70,6 +70,13 @@ def clean_table(raw: Tables, spec: TableSpec) -> DataFrame:
     return conform_schema(drop_orphans(typed, raw, spec), spec.columns)
 
 
+def normalize_headers(records: DataFrame) -> DataFrame:
+    """Strip and lower-case column names, spaces as underscores. Of equals, the first stays."""
+    names = [name.strip().lower().replace(" ", "_") for name in records.columns]
+    unique = [name if name not in names[:place] else "_repeat" for place, name in enumerate(names)]
+    return records if unique == records.columns else records.toDF(*unique).drop("_repeat")
+
+
 def conform_schema(
     rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -90,8 +97,11 @@ def normalize_nulls(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def read_cells(records: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Some columns of a raw table, normalised, with line_no."""
-    text = conform_schema(records, dict.fromkeys(columns, "string"), keep=[*within, "line_no"])
-    return normalize_nulls(text, columns)
+    return (
+        records.transform(normalize_headers)
+        .transform(conform_schema, dict.fromkeys(columns, "string"), keep=[*within, "line_no"])
+        .transform(normalize_nulls, columns)
+    )
 
 
 def is_header_row(key: str) -> str:

@@ -81,6 +81,25 @@ def quality_check_offenders(tables: Tables) -> DataFrame:
     return union_all(offenders_in(spec) for spec in dict.fromkeys(check.table for check in CHECKS))
 
 
+def repeated_records(tables: Tables) -> DataFrame:
+    """Sets of rows that agree in everything but their id: the lowest such id, and their copies.
+
+    Cleaning goes by id and keeps them all, so a record that was sent twice counts twice.
+    """
+
+    def repeats_in(spec: TableSpec) -> DataFrame:
+        _, *values = spec.columns
+        return (
+            tables[spec.name]
+            .groupBy(*values)
+            .agg(*named(first_id=f"CAST(min({spec.key}) AS STRING)", copies="count(*)"))
+            .where("copies > 1")
+            .selectExpr(f"'{spec.name}' AS table_name", "first_id", "copies")
+        )
+
+    return union_all(repeats_in(spec) for spec in specs_of(tables))
+
+
 def key_violations(tables: Tables, specs: Iterable[TableSpec]) -> DataFrame:
     """The tables that break their keys, with the numbers of missing_ids and repeated_ids."""
 

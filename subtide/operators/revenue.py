@@ -74,9 +74,13 @@ def monthly_bookings(subscriptions: DataFrame, *keys: str) -> DataFrame:
 
 
 def mrr_series(
-    bookings: DataFrame, keys: Sequence[str] = (), through: date | None = None, **balances: str
+    bookings: DataFrame,
+    keys: Sequence[str] = (),
+    through: date | None = None,
+    flows: Sequence[str] = ("new_mrr", "churned_mrr"),
+    **balances: str,
 ) -> DataFrame:
-    """Turn ``monthly_bookings`` into active_mrr, new_mrr and churned_mrr for every month.
+    """Turn ``monthly_bookings`` into active_mrr and the ``flows`` for every month.
 
     The calendar is the same for all ``keys`` and has no gaps. It runs from the first start to the
     last, or to the month of ``through``. ``balances`` names further running sums and the columns
@@ -107,11 +111,9 @@ def mrr_series(
         *keys,
         "month_start",
         *(f"coalesce(IF(month_start >= booked, {name}, 0), 0) AS {name}" for name in balances),
-        "coalesce(IF(month_start = booked, new_mrr, 0), 0) AS new_mrr",
-        "coalesce(IF(month_start = booked, churned_mrr, 0), 0) AS churned_mrr",
+        *(f"coalesce(IF(month_start = booked, {name}, 0), 0) AS {name}" for name in flows),
     )
-    amounts = ("active_mrr", "new_mrr", "churned_mrr")
-    return with_columns(series, **{name: money(name) for name in amounts})
+    return with_columns(series, **{name: money(name) for name in ("active_mrr", *flows)})
 
 
 def monthly_mrr(tables: Tables, through: date | None = None) -> DataFrame:

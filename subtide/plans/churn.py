@@ -94,3 +94,8 @@ def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_by_plan(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Mean customer lifetime in months per plan tier."""
     return cohorts.lifetime_by_plan(read_tables(spark, data_dir), as_of)
+
+
+def survival_by_plan(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The share of each plan's accounts that outlast each month, allowing for young accounts."""
+    return cohorts.survival_by_plan(read_tables(spark, data_dir), as_of)

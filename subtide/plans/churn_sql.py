@@ -1,7 +1,15 @@
 """DuckDB statements of the results of ``churn``."""
 
 from subtide.plans.accounts_sql import ACCOUNT_ACTIVITY
-from subtide.plans.common_sql import ACCOUNT_VALUES, DATA_DATE, TODAY, average, churn_pct, quotient
+from subtide.plans.common_sql import (
+    ACCOUNT_VALUES,
+    DATA_DATE,
+    TODAY,
+    average,
+    churn_pct,
+    months_from,
+    quotient,
+)
 
 LOGO_CHURN = f"SELECT {average('100 * churn_flag', 2)} AS logo_churn_pct FROM accounts"
 
@@ -179,3 +187,29 @@ LIFETIME_BY_PLAN = f"""
 SELECT plan_tier, {average("life_months", 1)} AS avg_life_months, count(*) AS accounts
 FROM {ACCOUNT_VALUES} GROUP BY ALL
 """
+
+SURVIVAL_BY_PLAN = f"""
+WITH lives AS (
+    SELECT plan_tier, is_lost, greatest({months_from("signup_date", "last_seen")}, 0)::INT AS months
+    FROM (
+        SELECT
+            *, first_churn <= {TODAY} AS is_lost, if(is_lost, first_churn, {TODAY}) AS last_seen
+        FROM {ACCOUNT_VALUES} WHERE signup_date <= {TODAY}
+    )
+), steps AS (
+    SELECT
+        step.plan_tier,
+        step.months AS month_of_life,
+        count(*) AS at_risk,
+        count(*) FILTER (is_lost AND lives.months = step.months) AS churned
+    FROM (SELECT DISTINCT plan_tier, months FROM lives) step
+    JOIN lives
+        ON lives.plan_tier IS NOT DISTINCT FROM step.plan_tier AND lives.months >= step.months
+    GROUP BY ALL
+)
+SELECT
+    *,
+    100 * product(1 - churned / at_risk) OVER (PARTITION BY plan_tier ORDER BY month_of_life)
+        AS surviving_pct
+FROM steps
+"""

@@ -80,7 +80,9 @@ def _ledger(spark: SparkSession, output: str) -> Table:
 
 def _receipts(screened: DataFrame, audited: Tables, load: int) -> DataFrame:
     """One row per folder, with its five receipts in ``tables``."""
-    tallies = union_all(audit.tally(audited[spec.name], spec, _PER_FOLDER) for spec in EXPORT_TABLES)
+    tallies = union_all(
+        audit.tally(audited[spec.name], spec, _PER_FOLDER) for spec in EXPORT_TABLES
+    )
     counted = with_columns(
         screened.join(tallies, ["folder", "table_name"], "left"),
         rows_read="IF(accepted, coalesce(rows_in, 0), NULL)",

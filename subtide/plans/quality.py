@@ -16,6 +16,11 @@ def quality_check_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_check_offenders(read_tables(spark, data_dir))
 
 
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that occur again under a new id, and so count more than once in every report."""
+    return quality.repeated_records(read_tables(spark, data_dir))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each table."""
     return quality.row_counts(read_tables(spark, data_dir))

@@ -39,3 +39,12 @@ QUALITY_CHECK_OFFENDERS = " UNION ALL ".join(
     f"SELECT '{check}' AS check_name, {row_id} AS row_id, account_id FROM {rows}"
     for check, (row_id, rows) in _OFFENDERS.items()
 )
+
+REPEATED_RECORDS = " UNION ALL ".join(
+    f"""SELECT
+        '{spec.name}' AS table_name, {spec.key}::VARCHAR AS first_id, count(*) OVER alike AS copies
+    FROM {spec.name}
+    WINDOW alike AS (PARTITION BY {", ".join(list(spec.columns)[1:])})
+    QUALIFY copies > 1 AND {spec.key} = min({spec.key}) OVER alike"""
+    for spec in ALL_TABLES
+)

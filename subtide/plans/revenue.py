@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.operators import revenue
+from subtide.operators import expansion, revenue
+from subtide.plans import REPORTING_DATE
 from subtide.sources.parquet import read_tables
 
 
@@ -36,3 +37,15 @@ def mrr_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_mrr_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series and the subscribed accounts, per plan and industry."""
     return revenue.monthly_mrr_by_segment(read_tables(spark, data_dir))
+
+
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in MRR from new, returning, growing, shrinking and lost accounts."""
+    return expansion.mrr_movements(read_tables(spark, data_dir))
+
+
+def revenue_retention(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Net and gross revenue retention of the accounts that started paying in the same month."""
+    return expansion.revenue_retention(read_tables(spark, data_dir), as_of)

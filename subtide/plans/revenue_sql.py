@@ -1,7 +1,7 @@
 """DuckDB statements of the results of ``revenue``."""
 
 from subtide.plans.accounts_sql import ACCOUNT_360
-from subtide.plans.common_sql import quotient
+from subtide.plans.common_sql import TODAY, quotient
 
 _IS_ACTIVE = """start_date <= last_day(month_start)
     AND coalesce(end_date > last_day(month_start), true)"""
@@ -12,8 +12,8 @@ _FLOWS = """
 """
 
 
-def _in_every_month(subscriptions: str) -> str:
-    """Each subscription once for every month from the first start to the last."""
+def _in_every_month(subscriptions: str, through: str = "max(start_date) OVER ()") -> str:
+    """Each subscription once for every month from the first start on."""
     return f"""(
         SELECT *, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE
             AS month_start
@@ -21,7 +21,7 @@ def _in_every_month(subscriptions: str) -> str:
             SELECT
                 *,
                 date_trunc('month', min(start_date) OVER ()) AS first_month,
-                date_trunc('month', max(start_date) OVER ()) AS last_month
+                date_trunc('month', {through}) AS last_month
             FROM {subscriptions}
         )
     )"""
@@ -73,3 +73,47 @@ SELECT
 FROM {_in_every_month(_SEGMENTED)}
 GROUP BY ALL
 """
+
+MRR_MOVEMENTS = f"""
+WITH balances AS (
+    SELECT account_id, month_start, {_ACTIVE_MRR}
+    FROM {_in_every_month("subscriptions")} GROUP BY ALL
+), changes AS (
+    SELECT
+        *,
+        lag(active_mrr, 1, 0) OVER in_time AS prior,
+        active_mrr - prior AS change,
+        count(*) FILTER (active_mrr != 0) OVER in_time AS months_with_mrr
+    FROM balances WINDOW in_time AS (PARTITION BY account_id ORDER BY month_start)
+)
+SELECT
+    month_start,
+    sum(active_mrr) AS active_mrr,
+    sum(if(prior = 0 AND months_with_mrr = 1, change, 0)) AS new_mrr,
+    sum(if(prior = 0 AND months_with_mrr > 1, change, 0)) AS reactivation_mrr,
+    sum(if(prior != 0 AND active_mrr != 0, greatest(change, 0), 0)) AS expansion_mrr,
+    sum(if(prior != 0 AND active_mrr != 0, least(change, 0), 0)) AS contraction_mrr,
+    sum(if(active_mrr = 0, change, 0)) AS lost_mrr
+FROM changes GROUP BY month_start
+"""
+
+REVENUE_RETENTION = f"""
+WITH balances AS (
+    SELECT account_id, month_start, {_ACTIVE_MRR}
+    FROM {_in_every_month("subscriptions", f"{TODAY} - INTERVAL 1 MONTH")} GROUP BY ALL
+), starts AS (
+    SELECT account_id, min(month_start) AS cohort_month, arg_min(active_mrr, month_start) AS opening
+    FROM balances WHERE active_mrr > 0 GROUP BY ALL
+)
+SELECT
+    cohort_month,
+    date_diff('month', cohort_month, month_start)::INT AS months_since_start,
+    count(*) AS accounts,
+    sum(opening) AS starting_mrr,
+    {quotient("100 * sum(active_mrr)", "sum(opening)")} AS net_retention_pct,
+    {quotient("100 * sum(greatest(least(active_mrr, opening), 0))", "sum(opening)")}
+        AS gross_retention_pct
+FROM balances JOIN starts USING (account_id)
+WHERE months_since_start IN (0, 1, 2, 3, 6, 9, 12)
+GROUP BY ALL
+"""

@@ -6,6 +6,8 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from subtide.sources.scratch import cached
+
 # In a streaming aggregation: whether this micro-batch is the first to bring the group. Spark fixes
 # the clock for each micro-batch and restores it for a replay. Unlike dropDuplicates, an aggregation
 # combines a key's rows before the shuffle, so one busy key does not become one busy task.
@@ -44,16 +46,6 @@ def start_batches(
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of ``rows`` now and hold them for the block. Lost parts are computed again."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started in this block keep their state in RocksDB, unless the session chose."""

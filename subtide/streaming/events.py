@@ -10,14 +10,9 @@ from subtide.functions.numeric import percent
 from subtide.operators.engagement import SIGNUP_EVENT, is_early, without_types
 from subtide.operators.reshape import union_all
 from subtide.operators.skew import salted_join
+from subtide.sources.scratch import cached
 from subtide.sources.versions import Table
-from subtide.streaming.batches import (
-    BATCH_CLOCK,
-    IS_FIRST_BATCH,
-    cached,
-    start_batches,
-    state_on_disk,
-)
+from subtide.streaming.batches import BATCH_CLOCK, IS_FIRST_BATCH, start_batches, state_on_disk
 
 
 def funnel_table(spark: SparkSession, folder: str) -> Table:

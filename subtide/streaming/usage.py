@@ -10,14 +10,9 @@ from subtide.operators.cleaning import dedupe_by_key, read_cells, type_records
 from subtide.operators.cleaning_audit import kept_rows, verdict
 from subtide.operators.skew import salted_join
 from subtide.schemas import FEATURE_USAGE
+from subtide.sources.scratch import cached
 from subtide.sources.versions import Table
-from subtide.streaming.batches import (
-    BATCH_CLOCK,
-    IS_FIRST_BATCH,
-    cached,
-    start_batches,
-    state_on_disk,
-)
+from subtide.streaming.batches import BATCH_CLOCK, IS_FIRST_BATCH, start_batches, state_on_disk
 
 
 def usage_table(spark: SparkSession, folder: str) -> Table:

@@ -11,6 +11,7 @@ from subtide.operators import (
     cohorts,
     dashboard,
     engagement,
+    expansion,
     features,
     reasons,
     revenue,
@@ -77,6 +78,55 @@ def test_segments_share_one_calendar_and_count_an_account_once(spark):
     assert [count for (count,) in active] == [1, 1, 1, 1, 0, 0, 0, 0, 0]
 
 
+CAREER = [
+    {"account_id": "a", "start_date": start, "end_date": end, "mrr_amount": amount}
+    for start, end, amount in [
+        ("2024-01-05", "2024-02-05", 100),
+        ("2024-02-05", "2024-03-05", 150),
+        ("2024-03-05", "2024-04-05", 80),
+        ("2024-05-05", None, 60),
+    ]
+]
+
+
+def test_a_change_of_plan_is_neither_new_nor_lost_revenue(spark):
+    movements = expansion.mrr_movements(make_tables(spark, subscriptions=CAREER))
+    assert tuples(movements, "active_mrr", *expansion.MOVEMENTS) == [
+        (100, 100, 0, 0, 0, 0),
+        (150, 0, 0, 50, 0, 0),
+        (80, 0, 0, 0, -70, 0),
+        (0, 0, 0, 0, 0, -80),
+        (60, 0, 60, 0, 0, 0),
+    ]
+
+
+def test_gross_retention_leaves_out_growth_and_only_finished_months_count(spark):
+    tables = make_tables(spark, subscriptions=CAREER)
+    retention = expansion.revenue_retention(tables, date(2024, 7, 31))
+    assert tuples(retention, "months_since_start", "net_retention_pct", "gross_retention_pct") == [
+        (0, 100, 100),
+        (1, 150, 100),
+        (2, 80, 80),
+        (3, 0, 0),
+    ]
+
+
+def test_a_young_account_is_at_risk_only_while_it_is_observed(spark):
+    signups = ["2025-01-01", "2025-01-01", "2025-01-01", "2025-12-01", "2026-02-01"]
+    churns = ["2025-01-20", "2025-04-01", "2026-01-16"]
+    tables = make_tables(
+        spark,
+        accounts=[{"signup_date": day} for day in signups],
+        churn_events=[{"account_id": n, "churn_date": day} for n, day in enumerate(churns, 1)],
+    )
+    assert tuples(cohorts.survival_by_plan(tables, TODAY).drop("plan_tier")) == [
+        (0, 4, 1, pytest.approx(75)),
+        (1, 3, 0, pytest.approx(75)),
+        (3, 2, 1, pytest.approx(37.5)),
+        (12, 1, 0, pytest.approx(37.5)),
+    ]
+
+
 def test_the_view_and_the_export_differ_in_defaults_and_in_the_reason(spark):
     tables = make_tables(
         spark,

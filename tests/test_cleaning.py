@@ -84,9 +84,9 @@ def test_only_the_impossible_value_is_nulled(spark):
     assert tuples(tickets, "closed_at", "resolution_time_hours") == [(None, Decimal(-2))]
 
 
-def test_absent_columns_are_added_and_extra_ones_dropped(spark):
-    columns = "line_no long, country string, account_id string, notes string"
-    raw = {"accounts": spark.createDataFrame([(1, "NA", "a", "call back")], columns)}
+def test_columns_are_matched_by_name_added_if_absent_and_dropped_if_extra(spark):
+    columns = ["line_no", "COUNTRY", " Account Id ", "country", "notes"]
+    raw = {"accounts": spark.createDataFrame([(1, "NA", "a", "US", "call back")], columns)}
     accounts = clean_table(raw, ACCOUNTS)
     assert dict(accounts.dtypes) == ACCOUNTS.columns
     assert tuples(accounts, "country", "industry", "seats") == [("NA", "Unknown", None)]
