@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from subtide.functions.columns import named, with_columns, zero_filled
 from subtide.functions.dates import date_literal, whole_months
 from subtide.functions.numeric import mean
+from subtide.operators.reuse import precompute, reusable
 from subtide.schemas import Tables
 
 # Accounts that never churned are expected to stay active this long after the data ends.
@@ -70,10 +71,16 @@ def account_usage(tables: Tables, *detail: str) -> DataFrame:
     return usage.groupBy("account_id", *detail).agg(*named(**USAGE_SUMS))
 
 
+@reusable
+def account_feature_usage(tables: Tables) -> DataFrame:
+    """``account_usage`` per feature_name: the costliest step of most reports."""
+    return account_usage(tables, "feature_name")
+
+
 def usage_facts(tables: Tables) -> DataFrame:
     """Per account: total_usage, total_errors and the number of distinct features_used."""
     return (
-        account_usage(tables, "feature_name")
+        account_feature_usage(tables)
         .groupBy("account_id")
         .agg(*named(**USAGE_SUMS, features_used="count(feature_name)"))
     )
@@ -140,6 +147,7 @@ def account_360(tables: Tables, as_of: date) -> DataFrame:
     return zero_filled(overview, *_ACTIVITY_COUNTS)
 
 
+@reusable
 def account_activity(tables: Tables) -> DataFrame:
     """Every account with its revenue, usage and support facts, 0 where nothing happened.
 
@@ -151,6 +159,11 @@ def account_activity(tables: Tables) -> DataFrame:
     return zero_filled(activity, "total_subs", "current_mrr", *_ACTIVITY_COUNTS)
 
 
+def with_shared_facts(tables: Tables) -> Tables:
+    """Prepare the tables for many analyses, so that usage is read and joined only once for all."""
+    return precompute(tables, account_feature_usage, account_activity)
+
+
 def account_features(tables: Tables) -> DataFrame:
     """The exported account table: ``account_activity`` plus churn facts and the data_date.
 

@@ -71,7 +71,7 @@ def write_reports(tables: Tables, output: str, boosting: Boosting = Boosting())
     The two event reports need product_events, and the three model reports need accounts of both
     labels. A report that is left out is absent from the new set, never left over from the old.
     """
-    spark = tables["accounts"].sparkSession
+    spark, tables = tables["accounts"].sparkSession, accounts.with_shared_facts(tables)
     reports = {**BUSINESS_REPORTS, **(EVENT_REPORTS if "product_events" in tables else {})}
     with Output(spark, f"{output}/{REPORTS}").replacement() as folder:
 

@@ -50,7 +50,10 @@ class Version:
     @classmethod
     def from_name(cls, name: str) -> Version | None:
         found = _VERSION_NAME.fullmatch(name)
-        return found and cls(int(found[1]), found[2], found[3] and int(found[3]))
+        if found is None:
+            return None
+        number, holds, batch_id = found.groups()
+        return cls(int(number), holds, None if batch_id is None else int(batch_id))
 
     @property
     def name(self) -> str:
@@ -69,6 +72,8 @@ class Output:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._own_versions: set[Version] = set()
+        # A stream is its output's only writer, and keeps the listing rather than repeat it.
+        self._kept_listing: set[str] | None = None
 
     def path_of(self, version: Version) -> str:
         return f"{self._folder.path}/{version.name}"
@@ -99,6 +104,8 @@ class Output:
         """Make a completely written version visible."""
         self._folder.add_marker(version.marker)
         self._own_versions.add(version)
+        if self._kept_listing is not None:
+            self._kept_listing |= {version.name, version.marker}
 
     @contextmanager
     def replacement(self) -> Iterator[str]:
@@ -119,6 +126,7 @@ class Output:
             self._folder.remove(version.marker)
             self._folder.remove(version.name)
             self._own_versions.remove(version)
+            self._kept_listing = None
 
     def _required_versions(self) -> list[Version]:
         live = self.live_versions()
@@ -128,7 +136,7 @@ class Output:
 
     def _list(self) -> tuple[list[Version], list[Version]]:
         """All versions that were started, and those of them that were finished."""
-        names = set(self._folder.names())
+        names = self._kept_listing or set(self._folder.names())
         started = sorted(filter(None, map(Version.from_name, names)))
         return started, [version for version in started if version.marker in names]
 
@@ -182,11 +190,15 @@ class Table(Output):
         self._write(rows, ALL, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
+        """Add rows to a table that has no key."""
+        if self._key:
+            raise ValueError(f"Appending could repeat a {self._key}; upsert instead.")
         self._write(rows, ADDITIONS, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, one per key, in place of any that have their keys."""
+        if not self._key:
+            raise ValueError("Only a table with a key takes upserts.")
         self._write(rows, CHANGES, batch_id)
         self.compact(MAX_PENDING_CHANGES)
 
@@ -209,6 +221,8 @@ class Table(Output):
     def _write(self, rows: DataFrame, holds: str, batch_id: int | None) -> None:
         if batch_id is None:
             self.commit(self.prepare(rows, holds))
-        elif not any(version.batch_id == batch_id for version in self.live_versions()):
+            return
+        self._kept_listing = self._kept_listing or set(self._folder.names())
+        if all(version.batch_id != batch_id for version in self.live_versions()):
             self.commit(self.prepare(rows, holds, batch_id))
             self.prune()

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from subtide.__main__ import find_jobs
+from subtide.concurrency import map_together
 from tests.helpers import assert_matches_sql
 
 
@@ -19,8 +20,11 @@ def statement_of(job) -> str | None:
 STATED_JOBS = {name: job for name, job in find_jobs().items() if statement_of(job)}
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, folder):
-    job, data_dir = STATED_JOBS[name], request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    job = STATED_JOBS[name]
+
+    def check(data_dir: str) -> None:
+        assert_matches_sql(job(spark.newSession(), data_dir), data_dir, statement_of(job))
+
+    map_together(spark, check, [sample_dir, awkward_dir, empty_dir])

@@ -8,9 +8,13 @@ import statistics
 import pytest
 
 from subtide.__main__ import find_jobs
+from subtide.model.split import stratified_split, with_label
+from subtide.operators.accounts import account_activity, with_shared_facts
 from subtide.operators.ordering import exact_medians, running_totals, with_ntile
 from subtide.operators.skew import hot_keys, salted_join
 from subtide.plans import product, revenue
+from subtide.plans.reports import BUSINESS_REPORTS
+from subtide.sources.parquet import read_tables
 from tests.helpers import assert_same_rows, settings, tuples
 
 # As on a cluster: nothing is small enough to be broadcast or to share a task.
@@ -113,3 +117,15 @@ def test_scans_read_only_what_they_need(spark, sample_dir, capsys):
 def test_the_largest_tables_are_scanned_once(spark, sample_dir, capsys):
     for job in (product.event_funnel, product.approx_monthly_funnel, revenue.mrr_waterfall):
         assert plan_of(job(spark, sample_dir), capsys).count("ReadSchema") == 1
+
+
+def test_shared_facts_spare_the_reports_the_usage_table(spark, sample_dir, capsys):
+    tables = with_shared_facts(read_tables(spark, sample_dir))
+    for report in BUSINESS_REPORTS.values():
+        assert "usage_count" not in plan_of(report(tables), capsys)
+
+
+def test_splitting_the_account_facts_computes_them_once(spark, sample_dir, capsys):
+    facts = account_activity(read_tables(spark, sample_dir))
+    plan = plan_of(stratified_split(with_label(facts)), capsys)
+    assert plan.count("ReadSchema") == plan_of(facts, capsys).count("ReadSchema") + 2
