@@ -17,7 +17,8 @@ from subtide.sources.csv_reports import write_report
 OPTIONS = {
     "output": ("--output", {"required": True, "help": "the folder that the job writes to"}),
     "database": ("--database", {"help": "the catalog database to publish tables and views in"}),
-    "csv": ("--csv", {"action": "store_true", "help": "DATA_DIR holds the export as CSV files"}),
+    "csv": ("--csv", {"action": "store_true", "help": "DATA_DIR holds CSV files, not Parquet"}),
+    "date_formats": ("--date-format", {"action": "append", "help": "also accept, say, MM/dd/yyyy"}),
     "events": ("--no-events", {"action": "store_false", "help": "there is no event log"}),
     "load": ("--no-load", {"action": "store_false", "help": "write only the log and the reports"}),
     "as_of": ("--as-of", {"type": date.fromisoformat, "help": "the day that counts as today"}),

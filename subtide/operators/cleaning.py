@@ -4,7 +4,8 @@ A raw table has ``line_no``, each record's place in its file, and text columns.
 chains the steps below; each is usable on its own.
 
 Several exports can be cleaned in one job: ``within`` names the columns that tell them apart, and
-duplicates and parents are then sought within each export only.
+duplicates and parents are then sought within each export only. ``date_formats`` are Spark datetime
+patterns, such as MM/dd/yyyy, to accept besides ISO notation.
 """
 
 from collections.abc import Mapping, Sequence
@@ -63,10 +64,10 @@ def clean_tables(raw: Tables, specs: Sequence[TableSpec] = EXPORT_TABLES) -> Tab
     return {spec.name: clean_table(raw, spec) for spec in specs}
 
 
-def clean_table(raw: Tables, spec: TableSpec) -> DataFrame:
+def clean_table(raw: Tables, spec: TableSpec, date_formats: Sequence[str] = ()) -> DataFrame:
     """One typed row per id, from its first record, unless that record has no surviving parent."""
     records = _first_valid_records(read_cells(raw[spec.name], spec.columns), spec)
-    typed = type_records(records, spec)
+    typed = type_records(records, spec, date_formats)
     return conform_schema(drop_orphans(typed, raw, spec), spec.columns)
 
 
@@ -145,10 +146,10 @@ def coerce_numbers(records: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
 
 
 def coerce_dates(
-    records: DataFrame, kinds: Mapping[str, str], formats: Sequence[str] = ()
+    records: DataFrame, kinds: Mapping[str, str], date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Read text as dates or timestamps: in ISO notation, or else in one of ``formats``."""
-    parsed = {name: parse_time(name, kind, formats) for name, kind in kinds.items()}
+    """Read text as dates or zone-less timestamps."""
+    parsed = {name: parse_time(name, kind, date_formats) for name, kind in kinds.items()}
     return with_columns(records, **parsed)
 
 
@@ -179,14 +180,16 @@ def null_out_of_range(records: DataFrame, bounds: Bounds, kind: str) -> DataFram
     return with_columns(marked, **{bounds.column: f"IF(was_out_of_range, NULL, {bounds.column})"})
 
 
-def type_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+def type_records(
+    records: DataFrame, spec: TableSpec, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Type, standardise and repair the normalised cells of a table. No record is dropped."""
     if bounds := BOUNDS.get(spec.name):
         records = null_out_of_range(records, bounds, spec.columns[bounds.column])
     typed = (
         records.transform(coerce_flags, spec.flags)
         .transform(coerce_numbers, spec.numbers)
-        .transform(coerce_dates, spec.times)
+        .transform(coerce_dates, spec.times, date_formats)
         .transform(standardize_categories)
     )
     period = PERIODS.get(spec.name)

@@ -1,4 +1,4 @@
-"""Exact running totals, equal-sized groups and medians over more rows than one task can sort."""
+"""Exact row numbers, running totals, equal groups and medians, without a sort in one task."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,30 @@ from subtide.functions.columns import labelled_rows, named, with_columns
 from subtide.sources.scratch import materialize
 
 
+def number_rows(rows: DataFrame, block: str) -> DataFrame:
+    """Add row_no, from 1 and without gaps, and rows_in_all, to rows that are already in order.
+
+    The expression ``block``, which is kept under that name, must rise from one stretch of the order
+    to the next, and each stretch must lie in one partition. Nothing is shuffled. The running ids
+    depend on how Spark splits the work, so they are written down before they are used twice.
+    """
+    marked = materialize(
+        with_columns(rows, block=block, _id="monotonically_increasing_id()"), "numbered"
+    )
+    # One row per partition or file split, however many rows there are.
+    shifts = (
+        marked.groupBy("block")
+        .agg(*named(n="count(*)", first_id="min(_id)"))
+        .selectExpr(
+            "block",
+            "sum(n) OVER (ORDER BY block) - n + 1 - first_id AS _shift",
+            "sum(n) OVER () AS rows_in_all",
+        )
+    )
+    shifted = marked.join(F.broadcast(shifts), "block")
+    return with_columns(shifted, row_no="_id + _shift").drop("_id", "_shift")
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[Column | str],
@@ -55,9 +79,10 @@ def running_totals(
 
 def with_ntile(rows: DataFrame, order_by: Sequence[str], groups: int, name: str) -> DataFrame:
     """SQL's ``ntile``: cut the order into groups whose sizes differ by at most 1, larger first."""
-    ranked = running_totals(with_columns(rows, _rows="1"), order_by, ["_rows"])
-    size, larger = f"(_rows_in_all div {groups:d})", f"(_rows_in_all % {groups:d})"
-    before = "(_rows_so_far - 1)"
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ranked = number_rows(in_order, "spark_partition_id()")
+    size, larger = f"(rows_in_all div {groups:d})", f"(rows_in_all % {groups:d})"
+    before = "(row_no - 1)"
     group = (
         f"IF({before} < {larger} * ({size} + 1),"
         f" {before} div ({size} + 1), ({before} - {larger}) div {size})"

@@ -18,6 +18,7 @@ from subtide.schemas import (
     SUPPORT_TICKETS,
     Tables,
 )
+from subtide.sources.csv_export import read_csv_export
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.parquet import read_raw_tables
 from subtide.sources.scratch import materialize, scratch_folder
@@ -52,13 +53,19 @@ def clean_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(read_raw_tables(spark, data_dir), CHURN_EVENTS)
 
 
-def clean_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv: bool = False,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Write the five clean tables and the quality log, in place of earlier ones.
 
     Returns, per table, the rows read, the rows removed by each rule and the rows written.
     """
     output = output or scratch_folder(spark, "clean-export")
-    audited = audit_export(read_raw_tables(spark, data_dir))
+    audited = audit_export(read_export(spark, data_dir, csv), date_formats=date_formats)
     written, _ = run_together(
         spark,
         lambda: Warehouse(spark, output).load(kept_tables(audited)),
@@ -90,14 +97,21 @@ def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audit.unreadable_values(raw, spec) for spec in EXPORT_TABLES)
 
 
-def audit_export(raw: Tables, within: Sequence[str] = ()) -> Tables:
+def read_export(spark: SparkSession, data_dir: str, csv: bool) -> Tables:
+    """The five raw tables in a folder: from headed CSV files, or else from Parquet."""
+    return read_csv_export(spark, data_dir) if csv else read_raw_tables(spark, data_dir)
+
+
+def audit_export(
+    raw: Tables, within: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> Tables:
     """Audit the five raw tables side by side, once, for all the outputs that follow from them."""
-    audited = map_together(
-        raw[ACCOUNTS.name].sparkSession,
-        lambda spec: materialize(audit.audit_table(raw, spec, within), f"audited-{spec.name}"),
-        EXPORT_TABLES,
-    )
-    return {spec.name: rows for spec, rows in zip(EXPORT_TABLES, audited)}
+
+    def audited(spec: TableSpec) -> tuple[str, DataFrame]:
+        rows = audit.audit_table(raw, spec, within, date_formats)
+        return spec.name, materialize(rows, f"audited-{spec.name}")
+
+    return dict(map_together(raw[ACCOUNTS.name].sparkSession, audited, EXPORT_TABLES))
 
 
 def kept_tables(audited: Tables, within: Sequence[str] = ()) -> Tables:

@@ -1,4 +1,9 @@
-"""Checking, reading and ingesting folders of delivered CSV files."""
+"""Checking, reading and ingesting folders of delivered CSV files.
+
+``data_dir`` holds the table ``csv_files`` or, with ``csv``, the delivered folders themselves.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,24 +22,33 @@ from subtide.sources.versions import CHANGES, MAX_PENDING_CHANGES, Table
 _PER_FOLDER = ["folder"]
 
 
-def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_drift(spark: SparkSession, data_dir: str, csv: bool = False) -> DataFrame:
     """Before loading: the missing and ignored files, and missing and extra columns, per folder."""
-    return deliveries.schema_drift(deliveries.read_file_table(spark, data_dir))
+    return deliveries.schema_drift(_files(spark, data_dir, csv))
 
 
-def scan_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_cells(spark: SparkSession, data_dir: str, csv: bool = False) -> DataFrame:
     """Every cell of every chosen file as it was delivered, under the column it belongs to."""
-    files = deliveries.read_file_table(spark, data_dir)
+    files = _files(spark, data_dir, csv)
     return deliveries.list_cells(deliveries.read_records(files, deliveries.choose_files(files)))
 
 
-def ingest_csv_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``ingest_files`` for the table ``csv_files``, without the column ``lacks``."""
-    files = deliveries.read_file_table(spark, data_dir)
-    return ingest_files(files, output or scratch_folder(spark, "deliveries")).drop("lacks")
+def ingest_csv_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv: bool = False,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Clean every complete folder into five typed tables, and refuse the others.
+
+    See ``ingest_files``. What a refused folder lacks stands in ``read_receipts``.
+    """
+    output = output or scratch_folder(spark, "deliveries")
+    return ingest_files(_files(spark, data_dir, csv), output, date_formats).drop("lacks")
 
 
-def ingest_files(files: DataFrame, output: str) -> DataFrame:
+def ingest_files(files: DataFrame, output: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """Clean every complete folder into five typed tables and a quality log, all in one job.
 
     Returns a receipt per folder and table: the file chosen, whether the folder was accepted, the
@@ -50,7 +64,7 @@ def ingest_files(files: DataFrame, output: str) -> DataFrame:
         deliveries.read_records(files, screened.where("accepted")), "records", ["table_name"]
     )
     raw = {spec.name: deliveries.raw_table(records, spec) for spec in EXPORT_TABLES}
-    audited = audit_export(raw, _PER_FOLDER)
+    audited = audit_export(raw, _PER_FOLDER, date_formats)
 
     ledger = _ledger(spark, output)
     receipts = ledger.prepare(_receipts(screened, audited, ledger.next_version().number), CHANGES)
@@ -74,6 +88,15 @@ def read_ingested(spark: SparkSession, output: str, name: str) -> DataFrame:
     return rows.drop("load")
 
 
+def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """The latest receipts of every folder that was ever delivered."""
+    return _ledger(spark, output).read().selectExpr("folder", "inline(tables)")
+
+
+def _files(spark: SparkSession, data_dir: str, csv: bool) -> DataFrame:
+    return (deliveries.read_files if csv else deliveries.read_file_table)(spark, data_dir)
+
+
 def _ledger(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/receipts", key="folder")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subtide.concurrency import map_together
 from subtide.functions import csv_text
 from subtide.functions.columns import named, with_columns
-from subtide.operators.ordering import running_totals
+from subtide.operators.ordering import number_rows
 from subtide.schemas import EXPORT_TABLES, Tables, TableSpec
 from subtide.sources.files import Folder, literal_path
 from subtide.sources.scratch import materialize
@@ -53,7 +53,8 @@ def scan_csv(spark: SparkSession, export_dir: str, spec: TableSpec) -> DataFrame
     }
     body = records.where(f"line_no > {header_line}")
     split = with_columns(body, fields=csv_text.split_fields("record"))
-    return split.select("line_no", *named(**cells))
+    # Cleaning reads the id columns several times, so the text is cut into columns once.
+    return materialize(split.select("line_no", *named(**cells)), spec.raw.name)
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,26 +67,13 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     opens = csv_text.ends_inside_quotes("value")
     stays_open = csv_text.ends_inside_quotes("""concat('"', value)""")
     has_quote = """contains(value, '"')"""
-    # The running id depends on how this scan was split, so it is written down before it is used.
-    lines = materialize(
-        spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS id",
-            "value AS line",
-            f"{has_quote} AND {opens} AS opens",
-            f"{has_quote} AND ({opens}) = ({stays_open}) AS settles",
-        ),
-        "lines",
-    )
-    # One row per block of about 128 MB.
-    shifts = (
-        lines.groupBy("block")
-        .agg(*named(n="count(*)", first_id="min(id)"))
-        .selectExpr("block", "sum(n) OVER (ORDER BY block) - n + 1 - first_id AS shift")
-    )
-    return lines.join(F.broadcast(shifts), "block").selectExpr(
-        "block", "id + shift AS line_no", "line", "opens", "settles"
+    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
+        "_metadata.file_block_start AS block",
+        "value AS line",
+        f"{has_quote} AND {opens} AS opens",
+        f"{has_quote} AND ({opens}) = ({stays_open}) AS settles",
     )
+    return number_rows(lines, "block").withColumnRenamed("row_no", "line_no")
 
 
 def _records(lines: DataFrame, path: str) -> DataFrame:
@@ -97,35 +85,43 @@ def _records(lines: DataFrame, path: str) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Each block works out its own quotes, and then only needs to know how it starts."""
-    in_block = _chained(lines, "PARTITION BY block ORDER BY line_no")
-    blocks = materialize(
-        _chained(
-            in_block.groupBy("block").agg(
-                *named(opens="max_by(open_after, line_no)", settles="any(settles)")
-            ),
-            "ORDER BY block",
-        ),
-        "blocks",
-    )
-    if blocks.selectExpr("max_by(open_after, block)").first()[0]:
+    """The lines, with those of one record joined under the line_no of the first."""
+    edges = _record_edges(lines).repartitionByRange("line_no").sortWithinPartitions("line_no")
+    numbered = number_rows(edges, "spark_partition_id()")
+    if numbered.count() % 2:
         raise ValueError(f"{path} ends inside a quoted field.")
-    starts = F.broadcast(blocks.selectExpr("block", "open_before AS starts_open"))
-    placed = in_block.join(starts, "block").selectExpr(
-        "line_no",
-        "line",
-        "open_before != (starts_open AND NOT settled_before) AS continues",
-        "open_after != (starts_open AND NOT settled_before AND NOT settles) AS is_continued",
+    members = materialize(
+        numbered.groupBy(*named(pair="(row_no - 1) div 2"))
+        .agg(*named(first_line="min(line_no)", last_line="max(line_no)"))
+        .selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no"),
+        "continued-lines",
     )
-    pieces = with_columns(placed.where("continues OR is_continued"), starts="IF(continues, 0, 1)")
     in_order = "array_sort(collect_list(struct(line_no, line))).line"
-    joined = (
-        running_totals(pieces, ["line_no"], ["starts"])
-        .groupBy("starts_so_far")
-        .agg(*named(line_no="min(line_no)", line=rf"array_join({in_order}, '\n')"))
+    joined = materialize(
+        lines.join(members, "line_no")
+        .groupBy("first_line")
+        .agg(*named(line=rf"array_join({in_order}, '\n')")),
+        "joined-lines",
+    )
+    return lines.join(members, "line_no", "left_anti").select("line_no", "line").union(joined)
+
+
+def _record_edges(lines: DataFrame) -> DataFrame:
+    """The line_no of the first and of the last line of each record that has several.
+
+    Each block follows its own quotes, and then only needs to learn whether it starts inside one.
+    """
+    marks = lines.where("opens OR settles").select("block", "line_no", "opens", "settles")
+    in_block = _chained(marks, "PARTITION BY block ORDER BY line_no")
+    # One row per block of about 128 MB.
+    blocks = in_block.groupBy("block").agg(
+        *named(opens="max_by(open_after, line_no)", settles="any(settles)")
     )
-    whole = placed.where("NOT continues AND NOT is_continued")
-    return whole.select("line_no", "line").union(joined.select("line_no", "line"))
+    starts = _chained(blocks, "ORDER BY block").selectExpr("block", "open_before AS starts_open")
+    before = "open_before != (starts_open AND NOT settled_before)"
+    after = "open_after != (starts_open AND NOT settled_before AND NOT settles)"
+    placed = in_block.join(F.broadcast(starts), "block")
+    return placed.where(f"({before}) != ({after})").select("line_no")
 
 
 def _chained(parts: DataFrame, order: str) -> DataFrame:

@@ -1,24 +1,30 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take its brackets or stars for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 class Folder:
-    """A folder on whichever Hadoop-compatible file system its path names."""
+    """A folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(path)
+        self._root = self._hadoop_path(str(path))
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The entries directly inside, by code point; none if the folder does not exist."""
         if not self._system.exists(self._root):
@@ -33,12 +39,12 @@ class Folder:
         """Remove an entry that the caller created in this run."""
         self._system.delete(self._entry(name), True)
 
-    def add_transient(self, name: str) -> str:
-        """Create a subfolder that is removed when the application ends, and return its full URI."""
-        entry = self._system.makeQualified(self._entry(name))
-        self._system.mkdirs(entry)
-        self._system.deleteOnExit(entry)
-        return entry.toString()
+    def add_transient(self, purpose: str) -> str:
+        """Create a subfolder of a new name, to be removed when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._entry(name))
+        self._system.deleteOnExit(self._entry(name))
+        return f"{self.uri}/{name}"
 
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)

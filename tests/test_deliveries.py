@@ -11,7 +11,6 @@ import pytest
 
 from subtide.plans import deliveries
 from subtide.schemas import EXPORT_TABLES, TableSpec
-from subtide.sources.deliveries import read_files
 from tests.helpers import assert_same_rows, frame, run_sql, tuples, write_tables
 
 COMPLETE = {
@@ -143,8 +142,9 @@ def test_folders_on_disk_are_ingested_and_told_what_they_lack(spark, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["content"].encode())
     output = str(tmp_path / "output")
-    receipts = deliveries.ingest_files(read_files(spark, str(tmp_path / "inbox")), output)
+    deliveries.ingest_csv_folders(spark, str(tmp_path / "inbox"), output, csv=True)
 
+    receipts = deliveries.read_receipts(spark, output)
     flawed = receipts.where("size(lacks) > 0 AND folder LIKE '%/no %'")
     assert sorted(tuples(flawed, "table_name", "lacks")) == [
         ("feature_usage", ["subscription_id"]),

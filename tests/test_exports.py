@@ -99,14 +99,17 @@ def test_a_run_from_csv_recovers_from_a_stop(spark, awkward_dir, tmp_path, monke
 
 def test_a_run_can_skip_events_and_loading(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("subtide.__main__.build_session", lambda: spark)
-    data_dir = write_tables(tmp_path / "input", raw_accounts=[{"account_id": "a"}])
+    account = {"account_id": "a", "signup_date": "03/04/2024"}
+    data_dir = write_tables(tmp_path / "input", raw_accounts=[account])
     output, result = tmp_path / "out", str(tmp_path / "result")
-    switches = ["--no-events", "--no-load"]
+    switches = ["--no-events", "--no-load", "--date-format", "MM/dd/yyyy"]
     main(["run_end_to_end", data_dir, "--output", str(output), "--save", result, *switches])
 
     _, outputs = csv_records(result)
     assert {name for _, name, _ in outputs} == {*reports.BUSINESS_REPORTS, "data_quality_log"}
     assert {path.name for path in output.iterdir()} == {"reports", "data_quality_log"}
+    _, [overview] = csv_records(Output(spark, f"{output}/reports").current() + "/account_360")
+    assert "2024-03-04" in overview
 
 
 def test_a_job_that_writes_needs_an_output_folder_on_the_command_line(capsys):

@@ -15,13 +15,7 @@ from subtide.operators.skew import hot_keys, salted_join
 from subtide.plans import product, revenue
 from subtide.plans.reports import BUSINESS_REPORTS
 from subtide.sources.parquet import read_tables
-from tests.helpers import assert_same_rows, settings, tuples
-
-# As on a cluster: nothing is small enough to be broadcast or to share a task.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.helpers import AS_IF_LARGE, assert_same_rows, settings, tuples
 
 
 @pytest.fixture(autouse=True)
