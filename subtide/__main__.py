@@ -29,13 +29,13 @@ OPTIONS = {
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions in ``subtide.plans`` that take a session and a folder of tables."""
+    """The public functions in ``subtide.plans`` that take a session and a folder of tables."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(found.name)
         for name, job in inspect.getmembers(module, inspect.isfunction):
-            parameters = list(inspect.signature(job).parameters)
-            if job.__module__ == found.name and parameters[:2] == ["spark", "data_dir"]:
+            is_public = job.__module__ == found.name and not name.startswith("_")
+            if is_public and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
                 jobs[name] = job
     return jobs
 

@@ -17,6 +17,7 @@ from subtide.schemas import (
     SUBSCRIPTIONS,
     SUPPORT_TICKETS,
     Tables,
+    TableSpec,
 )
 from subtide.sources.csv_export import read_csv_export
 from subtide.sources.csv_reports import read_report, write_report
@@ -97,9 +98,9 @@ def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audit.unreadable_values(raw, spec) for spec in EXPORT_TABLES)
 
 
-def read_export(spark: SparkSession, data_dir: str, csv: bool) -> Tables:
+def read_export(spark: SparkSession, folder: str, csv: bool) -> Tables:
     """The five raw tables in a folder: from headed CSV files, or else from Parquet."""
-    return read_csv_export(spark, data_dir) if csv else read_raw_tables(spark, data_dir)
+    return read_csv_export(spark, folder) if csv else read_raw_tables(spark, folder)
 
 
 def audit_export(

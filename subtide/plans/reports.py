@@ -21,7 +21,7 @@ from subtide.operators import (
     support,
 )
 from subtide.operators.reshape import union_all
-from subtide.schemas import ALL_TABLES, EXPORT_TABLES, Tables
+from subtide.schemas import Tables
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.files import Folder
 from subtide.sources.parquet import read_tables
@@ -60,19 +60,21 @@ def export_reports(
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Write all reports and churn scores, and return each one's header and size as read back."""
-    tables = read_tables(spark, data_dir, ALL_TABLES if events else EXPORT_TABLES)
-    folder = write_reports(tables, output or scratch_folder(spark, "reports"), boosting)
+    output = output or scratch_folder(spark, "reports")
+    folder = write_reports(read_tables(spark, data_dir), output, events, boosting)
     return measure_reports(spark, folder)
 
 
-def write_reports(tables: Tables, output: str, boosting: Boosting = Boosting()) -> str:
+def write_reports(
+    tables: Tables, output: str, events: bool = True, boosting: Boosting = Boosting()
+) -> str:
     """Replace the earlier reports as a whole, and return the folder of the new ones.
 
-    The two event reports need product_events, and the three model reports need accounts of both
+    The two event reports need ``events``, and the three model reports need accounts of both
     labels. A report that is left out is absent from the new set, never left over from the old.
     """
     spark, tables = tables["accounts"].sparkSession, accounts.with_shared_facts(tables)
-    reports = {**BUSINESS_REPORTS, **(EVENT_REPORTS if "product_events" in tables else {})}
+    reports = {**BUSINESS_REPORTS, **(EVENT_REPORTS if events else {})}
     with Output(spark, f"{output}/{REPORTS}").replacement() as folder:
 
         def write(name: str, report: Callable[[Tables], DataFrame]) -> None:

@@ -18,7 +18,10 @@ _TEXT = csv_text.without_byte_order_mark("content")
 
 
 def read_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The files anywhere below a folder, as (file_path, content). Only CSV files are opened."""
+    """The files anywhere below a folder, as (file_path, content). Only CSV files are opened.
+
+    Spark does not list files that are empty or whose names start with a dot or an underscore.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.load(literal_path(inbox))
     is_csv = "endswith(_metadata.file_name, '.csv')"

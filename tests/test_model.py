@@ -2,16 +2,19 @@
 
 import itertools
 import random
+from datetime import date
 
 import pytest
 
 from subtide.model import classifier, evaluation, inputs
+from subtide.model.backtest import rewind
 from subtide.model.classifier import Boosting, ChurnModel
 from subtide.model.split import stratified_split
+from subtide.operators.accounts import account_activity
 from subtide.plans import cleaning_sql, risk
 from subtide.sources.parquet import read_tables
 from subtide.sources.versions import Output
-from tests.helpers import assert_same_rows, csv_records, run_sql, tuples, write_tables
+from tests.helpers import assert_same_rows, csv_records, make_tables, run_sql, tuples, write_tables
 
 FEW_TREES = Boosting(trees=3)
 
@@ -180,6 +183,41 @@ def test_engagement_helps_where_only_events_tell_who_stays(spark, tmp_path):
     ]
 
 
+def test_a_backtest_sees_nothing_from_after_its_cutoff(spark):
+    churns = {"gone": "2024-05-31", "soon": "2024-06-01", "later": "2024-07-01"}
+    tables = make_tables(
+        spark,
+        accounts=[
+            *({"account_id": name, "signup_date": "2024-01-01"} for name in [*churns, "never"]),
+            {"account_id": "new", "signup_date": "2024-06-01"},
+        ],
+        churn_events=[{"account_id": name, "churn_date": day} for name, day in churns.items()],
+        subscriptions=[
+            {"account_id": "soon", "start_date": day, "end_date": "2024-06-02", "mrr_amount": 9}
+            for day in ("2024-01-01", "2024-06-01")
+        ],
+        feature_usage=[
+            {"subscription_id": 1, "usage_date": day, "usage_count": 4}
+            for day in ("2024-05-31", "2024-06-01", None)
+        ],
+        support_tickets=[
+            {
+                "account_id": "soon",
+                "submitted_at": "2024-05-31 09:00:00",
+                "closed_at": "2024-06-01 09:00:00",
+                "satisfaction_score": 1,
+            }
+        ],
+    )
+    facts = account_activity(rewind(tables, date(2024, 6, 1), horizon_days=30))
+    columns = ("account_id", "churn_flag", "current_mrr", "total_usage", "tickets", "avg_csat")
+    assert sorted(tuples(facts, *columns)) == [
+        ("later", 0, 0, 0, 0, None),
+        ("never", 0, 0, 0, 0, None),
+        ("soon", 1, 9, 4, 1, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [
