@@ -1,7 +1,7 @@
 """Complete jobs. Each takes a session and a folder of tables, and returns a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` per table. A job that writes takes an ``output`` folder;
-without one it writes to a scratch folder that lasts as long as the application.
+without one it makes a new folder under ``spark.checkpoint.dir`` and logs where.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. The tests hold
 the jobs to those statements.

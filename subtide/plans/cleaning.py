@@ -22,7 +22,7 @@ from subtide.schemas import (
 from subtide.sources.csv_export import read_csv_export
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.parquet import read_raw_tables
-from subtide.sources.scratch import materialize, scratch_folder
+from subtide.sources.scratch import materialize, output_folder
 from subtide.sources.versions import Output
 from subtide.sources.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def clean_export(
 
     Returns, per table, the rows read, the rows removed by each rule and the rows written.
     """
-    output = output or scratch_folder(spark, "clean-export")
+    output = output_folder(spark, output, "clean-export")
     audited = audit_export(read_export(spark, data_dir, csv), date_formats=date_formats)
     written, _ = run_together(
         spark,
@@ -83,7 +83,7 @@ def data_quality_log(spark: SparkSession, data_dir: str, output: str | None = No
     """Write and return the log: each kind of problem that cleaning finds, with its count."""
     raw = read_raw_tables(spark, data_dir)
     audited = {spec.name: audit.audit_table(raw, spec) for spec in EXPORT_TABLES}
-    return write_quality_log(audited, output or scratch_folder(spark, "quality-log"))
+    return write_quality_log(audited, output_folder(spark, output, "quality-log"))
 
 
 def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from subtide.plans.cleaning import QUALITY_LOG, audit_export, kept_tables
 from subtide.schemas import EXPORT_TABLES, Tables
 from subtide.sources import deliveries
 from subtide.sources.files import literal_path
-from subtide.sources.scratch import materialize, scratch_folder
+from subtide.sources.scratch import materialize, output_folder
 from subtide.sources.versions import CHANGES, MAX_PENDING_CHANGES, Table
 
 _PER_FOLDER = ["folder"]
@@ -44,7 +44,7 @@ def ingest_csv_folders(
 
     See ``ingest_files``. What a refused folder lacks stands in ``read_receipts``.
     """
-    output = output or scratch_folder(spark, "deliveries")
+    output = output_folder(spark, output, "deliveries")
     return ingest_files(_files(spark, data_dir, csv), output, date_formats).drop("lacks")
 
 

@@ -25,7 +25,7 @@ from subtide.schemas import Tables
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.files import Folder
 from subtide.sources.parquet import read_tables
-from subtide.sources.scratch import scratch_folder
+from subtide.sources.scratch import output_folder
 from subtide.sources.versions import Output
 
 REPORTS = "reports"
@@ -60,7 +60,7 @@ def export_reports(
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Write all reports and churn scores, and return each one's header and size as read back."""
-    output = output or scratch_folder(spark, "reports")
+    output = output_folder(spark, output, "reports")
     folder = write_reports(read_tables(spark, data_dir), output, events, boosting)
     return measure_reports(spark, folder)
 

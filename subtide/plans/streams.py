@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subtide.operators.cleaning import surviving_ids
 from subtide.schemas import FEATURE_USAGE, PRODUCT_EVENTS, SUBSCRIPTIONS
 from subtide.sources.parquet import read_raw_tables, read_tables, stream_table
-from subtide.sources.scratch import materialize, scratch_folder
+from subtide.sources.scratch import materialize, output_folder
 from subtide.streaming import events, revenue, usage
 
 
@@ -62,4 +62,4 @@ def stream_early_activation(
 
 def _folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Every job has a folder of its own, since two queries must never share a checkpoint."""
-    return f"{output or scratch_folder(spark, 'stream')}/stream_{job}"
+    return f"{output_folder(spark, output, 'stream')}/stream_{job}"

@@ -22,13 +22,6 @@ def _profile(spec: TableSpec) -> str:
     FROM {spec.name}"""
 
 
-def _with_ancestors(spec: TableSpec) -> str:
-    """The rows of a table that its foreign keys admit."""
-    if spec.parent is None or spec not in EXPORT_TABLES:
-        return spec.name
-    return f"(FROM {spec.name} SEMI JOIN {_with_ancestors(spec.parent)} USING ({spec.parent.key}))"
-
-
 def _merge(spec: TableSpec) -> str:
     is_equal = " AND ".join(f"sent.{c} IS NOT DISTINCT FROM held.{c}" for c in spec.columns)
     control = CONTROL_COLUMNS[spec.name]
@@ -51,16 +44,6 @@ def _accounts_in_batch(table: str, day: str) -> str:
 
 LOAD_WAREHOUSE = " UNION ALL ".join(map(_profile, ALL_TABLES))
 
-LOAD_EXTERNAL_DATABASE = " UNION ALL ".join(
-    f"""SELECT *, rows_in - rows_loaded AS rows_held_back FROM (
-        SELECT
-            '{spec.name}' AS table_name,
-            (SELECT count(*) FROM {spec.name}) AS rows_in,
-            (SELECT count(*) FROM {_with_ancestors(spec)}) AS rows_loaded
-    )"""
-    for spec in ALL_TABLES
-)
-
 PUBLISH_VIEWS = " UNION ALL ".join(
     f"""SELECT
         '{view}' AS view_name,

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.sources.files import Folder, literal_path
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,6 +36,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).add_transient(f"subtide-{purpose}")
 
 
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """``output``, or else a new folder in the shared folder, which is logged and kept."""
+    if output:
+        return output
+    output = f"{shared_folder(spark)}/subtide-output/{job}-{uuid.uuid4().hex}"
+    log.warning("No output folder was given; writing to %s.", output)
+    return output
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 

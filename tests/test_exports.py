@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from subtide.__main__ import build_parser, main
+from subtide.__main__ import build_parser, find_jobs, main
 from subtide.model.classifier import Boosting
 from subtide.plans import accounts_sql, cleaning_sql, end_to_end, reports, revenue_sql
 from subtide.schemas import EXPORT_TABLES
@@ -116,3 +116,9 @@ def test_a_job_that_writes_needs_an_output_folder_on_the_command_line(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["export_reports", "tables"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_the_help_says_what_every_job_is_for():
+    listing = "".join(build_parser().format_help().split())
+    for name, job in find_jobs().items():
+        assert name + "".join(job.__doc__.splitlines()[0].split()) in listing

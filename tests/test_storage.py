@@ -82,3 +82,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder(session("local[4]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
+
+
+def test_a_table_takes_either_appends_or_upserts(spark, tmp_path):
+    with pytest.raises(ValueError, match="upsert instead"):
+        Table(spark, str(tmp_path), key="key").append(rows(spark, a=1))
+    with pytest.raises(ValueError, match="with a key"):
+        Table(spark, str(tmp_path)).upsert(rows(spark, a=1))
