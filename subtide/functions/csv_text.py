@@ -5,8 +5,6 @@ keeps commas, line breaks and doubled quotes. A backslash is an ordinary charact
 are possessive, so matching takes linear time and no stack, however long a field is.
 """
 
-from collections.abc import Iterable
-
 from subtide.functions.text import strip
 
 _QUOTED_PART = r'"(?:[^"]++|"")*+"'
@@ -36,29 +34,25 @@ def ends_inside_quotes(line: str) -> str:
 
 
 def split_fields(record: str) -> str:
-    """The fields of a record, still quoted, as an array."""
-    with_quotes = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    """The texts of a record's fields, as an array. Most hold no quote and are just split."""
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field)"""
+    fields = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    with_quotes = f"transform({fields}, field -> {unquoted})"
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
-def unquote(field: str) -> str:
-    """The text that a field stands for."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
-
-
 def header_names(record: str) -> str:
     """The column names in a header record: stripped, in lower case, spaces as underscores."""
-    name = f"replace(lower({strip(unquote('field'))}), ' ', '_')"
-    return f"coalesce(transform({split_fields(record)}, field -> {name}), array())"
+    normalised = f"replace(lower({strip('name')}), ' ', '_')"
+    return f"coalesce(transform({split_fields(record)}, name -> {normalised}), array())"
 
 
-def column_positions(names: str, columns: Iterable[str]) -> str:
-    """Where each column first occurs among a header's names, from 1; null where it is absent."""
-    found = (f"nullif(CAST(array_position({names}, '{column}') AS INT), 0)" for column in columns)
-    return f"array({', '.join(found)})"
+def column_positions(header: str, columns: str) -> str:
+    """Where each of an array of names first occurs in a header, from 1; 0 where it is absent."""
+    return f"transform({columns}, name -> CAST(array_position({header}, name) AS INT))"
 
 
 def cell(fields: str, position: str) -> str:
-    """The text of the field at a position, from 1; null if it is empty or the record is short."""
-    return f"nullif({unquote(f'try_element_at({fields}, {position})')}, '')"
+    """The field at a position, from 1; null if it is empty or the record has none there."""
+    return f"nullif(get({fields}, {position} - 1), '')"

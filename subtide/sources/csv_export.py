@@ -45,12 +45,8 @@ def scan_csv(spark: SparkSession, export_dir: str, spec: TableSpec) -> DataFrame
     header_line, header = first or (0, [])
     if absent := [name for name in spec.id_columns if name not in header]:
         raise ValueError(f"{path} has no column {' or '.join(absent)}.")
-    cells = {
-        name: csv_text.cell("fields", str(header.index(name) + 1))
-        if name in header
-        else "CAST(NULL AS STRING)"
-        for name in spec.columns
-    }
+    positions = {name: header.index(name) + 1 if name in header else 0 for name in spec.columns}
+    cells = {name: csv_text.cell("fields", str(position)) for name, position in positions.items()}
     body = records.where(f"line_no > {header_line}")
     split = with_columns(body, fields=csv_text.split_fields("record"))
     # Cleaning reads the id columns several times, so the text is cut into columns once.

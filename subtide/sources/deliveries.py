@@ -42,17 +42,16 @@ def choose_files(files: DataFrame) -> DataFrame:
     A file qualifies if it ends in .csv and its name holds the table's keyword, in any case. The
     first by name is chosen; the three columns are null if there is none.
     """
-    header = csv_text.header_names(csv_text.first_record(_TEXT))
-    headed = files.selectExpr(
-        "file_path", f"IF(endswith(file_path, '.csv'), {header}, NULL) AS header"
-    )
+    first = f"IF(endswith(file_path, '.csv'), {csv_text.first_record(_TEXT)}, NULL)"
+    header = f"{csv_text.header_names('first_record')} AS header"
+    headed = with_columns(files, first_record=first).selectExpr("file_path", header)
     return _first_candidates(_candidates(headed)).select("folder", "table_name", "file.*")
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Every way in which a folder departs from the expected files and columns."""
     keyword = _by_table({spec: f"'{spec.file_keyword}'" for spec in EXPORT_TABLES})
-    expected = _by_table({spec: _names(spec.columns) for spec in EXPORT_TABLES})
+    expected = _expected_columns()
     findings = (
         f"map('no_file', IF(file_path IS NULL, array({keyword}), NULL),"
         f" 'missing_column', array_except({expected}, header),"
@@ -89,9 +88,7 @@ def read_records(files: DataFrame, chosen: DataFrame) -> DataFrame:
     A file's text is one value, so one task has to find its line ends. The records are then spread
     over all tasks, and a file that dwarfs the others holds up nothing else.
     """
-    positions = _by_table(
-        {spec: csv_text.column_positions("header", spec.columns) for spec in EXPORT_TABLES}
-    )
+    positions = csv_text.column_positions("header", _expected_columns())
     layouts = chosen.selectExpr("file_path", "folder", "table_name", f"{positions} AS positions")
     records = f"posexplode({csv_text.split_records(_TEXT)}) AS (record_no, record)"
     spread = (
@@ -100,23 +97,16 @@ def read_records(files: DataFrame, chosen: DataFrame) -> DataFrame:
         .where("record_no > 0")
         .repartition("file_path", "record_no")
     )
-    width = max(len(spec.columns) for spec in EXPORT_TABLES)
-    cells = (csv_text.cell("fields", f"get(positions, {index})") for index in range(width))
+    cells = f"transform(positions, position -> {csv_text.cell('fields', 'position')}) AS cells"
     return with_columns(spread, fields=csv_text.split_fields("record")).selectExpr(
-        "folder",
-        "table_name",
-        "file_path",
-        "CAST(record_no AS BIGINT) AS record_no",
-        f"array({', '.join(cells)}) AS cells",
+        "folder", "table_name", "file_path", "CAST(record_no AS BIGINT) AS record_no", cells
     )
 
 
 def list_cells(records: DataFrame) -> DataFrame:
     """``read_records`` as one row per record and expected column. The cells are not stripped."""
-    expected = _by_table({spec: _names(spec.columns) for spec in EXPORT_TABLES})
-    cells = f"inline(arrays_zip({expected}, cells)) AS (column_name, cell)"
-    listed = records.selectExpr("table_name", "file_path", "record_no", cells)
-    return listed.where("column_name IS NOT NULL")
+    cells = f"inline(arrays_zip({_expected_columns()}, cells)) AS (column_name, cell)"
+    return records.selectExpr("table_name", "file_path", "record_no", cells)
 
 
 def raw_table(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -146,6 +136,10 @@ def _first_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("folder", "table_name").agg(*named(file="min(file)"))
 
 
+def _expected_columns() -> str:
+    return _by_table({spec: _names(spec.columns) for spec in EXPORT_TABLES})
+
+
 def _by_table(values: dict[TableSpec, str]) -> str:
     branches = " ".join(f"WHEN '{spec.name}' THEN {value}" for spec, value in values.items())
     return f"CASE table_name {branches} END"

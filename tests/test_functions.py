@@ -159,7 +159,7 @@ FILES = strategies.tuples(
 
 
 def parsed_files(spark, texts: list[str]) -> list:
-    cells = f"transform({csv_text.split_fields('record')}, field -> {csv_text.unquote('field')})"
+    cells = csv_text.split_fields("record")
     records = f"transform({csv_text.split_records('text')}, record -> {cells})"
     return evaluate(spark, records, [(text,) for text in texts], "text string")
 
