@@ -18,8 +18,9 @@ from subtide.sources.scratch import materialize
 
 
 def read_csv_export(spark: SparkSession, export_dir: str) -> Tables:
-    """The five raw tables in a folder of CSV files."""
-    raw = map_together(spark, lambda spec: scan_csv(spark, export_dir, spec), EXPORT_TABLES)
+    """The five raw tables in a folder of CSV files. None is read unless all five are there."""
+    paths = {spec: find_csv(spark, export_dir, spec.file_keyword) for spec in EXPORT_TABLES}
+    raw = map_together(spark, lambda spec: scan_csv(spark, paths[spec], spec), EXPORT_TABLES)
     return {spec.name: records for spec, records in zip(EXPORT_TABLES, raw)}
 
 
@@ -32,13 +33,12 @@ def find_csv(spark: SparkSession, export_dir: str, keyword: str) -> str:
     return f"{export_dir}/{min(matches)}"
 
 
-def scan_csv(spark: SparkSession, export_dir: str, spec: TableSpec) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A table's file as a raw table: line_no, then the table's columns as unstripped text.
 
     Header names match whatever their case, padding and order. Extra columns are dropped and absent
     ones are null, but a file without its id columns is refused with a ValueError.
     """
-    path = find_csv(spark, export_dir, spec.file_keyword)
     records = _records(_numbered_lines(spark, path), path)
     names = csv_text.header_names("record")
     first = records.orderBy("line_no").limit(1).selectExpr("line_no", names).first()

@@ -33,10 +33,15 @@ def removed_ids_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/removed_ids", "usage_id", columns)
 
 
+def removal_counts_table(spark: SparkSession, folder: str) -> Table:
+    """How many records have been removed so far, by reason."""
+    return Table(spark, f"{folder}/removal_counts", columns="reason string, records bigint")
+
+
 def maintain_usage(
     records: DataFrame, subscriptions: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``usage_table``, and keep ``daily_usage_table`` and ``removed_ids_table`` current.
+    """Append clean records to ``usage_table``, and keep the three other tables here current.
 
     The first record of a usage_id decides, even if it is an orphan and however much later a repeat
     comes. So if batches arrive in line_no order, the table ends as the batch cleaning would make
@@ -44,21 +49,24 @@ def maintain_usage(
     """
     spark = records.sparkSession
     clean, daily = usage_table(spark, folder), daily_usage_table(spark, folder)
-    removed = removed_ids_table(spark, folder)
+    removed, reasons = removed_ids_table(spark, folder), removal_counts_table(spark, folder)
     parents = subscriptions.selectExpr("subscription_id", "true AS survives")
 
+    def record_removals(audited: DataFrame, batch_id: int) -> None:
+        flawed = audited.where("verdict != 'kept' OR copies > 1")
+        key = "coalesce(usage_id, '') AS usage_id"
+        removed.upsert(flawed.selectExpr(key, "verdict", "copies"), batch_id)
+        reasons.replace(_removal_counts(removed.read()), batch_id)
+
     def ingest(firsts: DataFrame, batch_id: int) -> None:
         matched = salted_join(firsts, parents, ["subscription_id"], "left", spread_by="line_no")
         typed = type_records(matched, FEATURE_USAGE)
         with cached(with_columns(typed, verdict=verdict(FEATURE_USAGE))) as audited:
             fresh = kept_rows(audited.where("is_new"), FEATURE_USAGE)
-            flawed = audited.where("verdict != 'kept' OR copies > 1").selectExpr(
-                "coalesce(usage_id, '') AS usage_id", "verdict", "copies"
-            )
             run_together(
                 firsts.sparkSession,
                 lambda: clean.append(fresh, batch_id),
-                lambda: removed.upsert(flawed, batch_id),
+                lambda: record_removals(audited, batch_id),
                 lambda: daily.replace(_daily_totals(daily.read(), fresh), batch_id),
             )
 
@@ -68,17 +76,15 @@ def maintain_usage(
         return start_batches(changes, folder, "update", ingest, every)
 
 
-def removal_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many records ``maintain_usage`` has removed so far, by reason."""
+def _removal_counts(removed_ids: DataFrame) -> DataFrame:
+    """All header rows and records without an id count as such; other repeats are duplicates."""
     is_repeatable = "verdict IN ('kept', 'orphan')"
     reasons = (
         f"stack(2, verdict, IF({is_repeatable}, 1L, copies),"
         f" 'duplicate_id', IF({is_repeatable}, copies - 1, 0L)) AS (reason, records)"
     )
     return (
-        removed_ids_table(spark, folder)
-        .read()
-        .selectExpr(reasons)
+        removed_ids.selectExpr(reasons)
         .where("reason != 'kept' AND records > 0")
         .groupBy("reason")
         .agg(*named(records="sum(records)"))

@@ -16,9 +16,10 @@ TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.open
 
 
 def scan(spark, folder, text: str):
-    (folder / "Churn [final].csv").write_bytes(text.encode())
+    path = folder / "Churn [final].csv"
+    path.write_bytes(text.encode())
     with settings(spark, TINY_BLOCKS):
-        return scan_csv(spark, str(folder), CHURN_EVENTS).orderBy("line_no")
+        return scan_csv(spark, str(path), CHURN_EVENTS).orderBy("line_no")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
