@@ -10,15 +10,16 @@ def ratio(numerator: str, denominator: str, digits: int | None = None) -> str:
     """The quotient of two integers or amounts with up to two decimals."""
     if digits is None:
         return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
-    # One digit beyond those wanted, cut off by integer division, decides the rounding exactly.
+    # One digit beyond those wanted, with the remainder cut off, decides the rounding exactly.
     shift = 10 ** (digits + 1)
-    cut_off = f"(CAST({numerator} AS DECIMAL(30, 2)) * {shift}) div nullif({denominator}, 0)"
+    shifted = f"CAST({numerator} AS DECIMAL(30, 2)) * {shift}"
+    cut_off = f"try_divide({shifted} - try_mod({shifted}, {denominator}), {denominator})"
     return f"(round({cut_off}, -1) / {shift}D)"
 
 
 def percent(part: str, whole: str, digits: int | None = None) -> str:
     """``part`` as a percentage of ``whole``."""
-    return ratio(f"100 * ({part})", whole, digits)
+    return ratio(f"100BD * ({part})", whole, digits)
 
 
 def mean(column: str, digits: int | None = None) -> str:

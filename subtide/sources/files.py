@@ -25,9 +25,13 @@ class Folder:
         """The absolute path, with its file system."""
         return self._system.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there. A file of its name does not count."""
+        return self._system.isDirectory(self._root)
+
     def names(self) -> list[str]:
         """The entries directly inside, by code point; none if the folder does not exist."""
-        if not self._system.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.schemas import ALL_TABLES, EXPORT_TABLES, Tables, TableSpec
-from subtide.sources.files import literal_path
+from subtide.sources.files import Folder, literal_path
 
 
 class _FolderTables(Mapping[str, DataFrame]):
@@ -20,8 +20,10 @@ class _FolderTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             spec = self._specs[name]
-            reader = self._spark.read.schema(spec.ddl)
-            self._opened[name] = reader.parquet(f"{self._data_dir}/{spec.name}.parquet")
+            path = f"{self._data_dir}/{spec.name}.parquet"
+            # Spark adds a table's partition columns even to a declared schema.
+            rows = self._spark.read.schema(spec.ddl).parquet(path)
+            self._opened[name] = rows.selectExpr(*spec.columns)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -53,5 +55,11 @@ def stream_table(
     reader = spark.readStream.schema(spec.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    table = Folder(spark, f"{data_dir}/{spec.name}.parquet")
+    if table.exists():
+        reader = reader.option("basePath", table.path)
+    elif f"{spec.name}.parquet" not in Folder(spark, data_dir).names():
+        raise FileNotFoundError(f"{table.path} does not exist.")
     # A stream refuses the plain path of a single file, but follows a pattern that matches it.
-    return reader.parquet(f"{literal_path(data_dir)}/{{{spec.name}.parquet}}")
+    pattern = f"{literal_path(data_dir)}/{{{spec.name}.parquet}}"
+    return reader.parquet(pattern).selectExpr(*spec.columns)

@@ -2,6 +2,8 @@
 
 import csv
 import glob
+import importlib
+import importlib.util
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -71,6 +73,14 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def statement_of(job) -> str | None:
+    """The DuckDB statement that stands beside a job, if it has one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:

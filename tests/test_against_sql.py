@@ -1,21 +1,10 @@
 """Every job that SQL can state returns what its statement returns."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from subtide.__main__ import find_jobs
 from subtide.concurrency import map_together
-from tests.helpers import assert_matches_sql
-
-
-def statement_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), job.__name__.upper(), None)
-
+from tests.helpers import assert_matches_sql, statement_of
 
 STATED_JOBS = {name: job for name, job in find_jobs().items() if statement_of(job)}
 

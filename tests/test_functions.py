@@ -41,6 +41,13 @@ def test_percentages_are_rounded_half_away_from_zero_from_the_exact_value(spark,
     assert results == [expected(*pair) for pair in pairs]
 
 
+@pytest.mark.parametrize("digits", [None, 2])
+def test_a_percentage_may_exceed_the_range_of_a_bigint(spark, digits):
+    pairs = [(9 * 10**18, 3)]
+    results = evaluate(spark, percent("part", "whole", digits), pairs, "part long, whole long")
+    assert results == [pytest.approx(3e20, rel=1e-15)]
+
+
 @pytest.mark.parametrize("digits", [None, 1])
 def test_a_zero_or_missing_divisor_gives_null(spark, digits):
     pairs = [(1, 0), (1, None), (None, 1)]
