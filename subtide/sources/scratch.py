@@ -14,6 +14,7 @@ from subtide.sources.files import Folder, literal_path
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_CHECKPOINTS = "checkpoints"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
-        return named
-    if not context.master.startswith("local"):
+        # The checkpoint folder that ``checkpoint`` sets is transient; what holds it is not.
+        return named.partition(f"/subtide-{_OWN_CHECKPOINTS}-")[0]
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 
@@ -50,17 +52,50 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
     Later steps read only the columns they need, and Spark plans joins from the table's real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return store(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", partition_by)
+
+
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+class Workspace:
+    """Scratch tables that only the steps of one ``with`` block need, and that go when it ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = Folder(spark, scratch_folder(spark, purpose))
+        self._latest: dict[str, str] = {}
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``. The table takes the place of an earlier one of the same name."""
+        entry = f"{name}-{uuid.uuid4().hex}"
+        stored = store(rows, f"{self._folder.path}/{entry}")
+        if name in self._latest:
+            self._folder.remove(self._latest[name])
+        self._latest[name] = entry
+        return stored
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        for entry in self._latest.values():
+            self._folder.remove(entry)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished steps now, not up to half an hour later."""
+    spark._jvm.System.gc()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for when the partitions and the order within them must be kept."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, _OWN_CHECKPOINTS))
     return rows.checkpoint()
 
 
