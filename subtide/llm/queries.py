@@ -5,18 +5,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtide.llm import toxicity
 from subtide.llm.corpus import read_table
+from subtide.llm.cross_entropy import score_documents
 from subtide.llm.decontamination import find_contamination
 from subtide.llm.html_text import extract_main_text
 from subtide.llm.licenses import find_licenses
 from subtide.llm.mixing import plan_mix
+from subtide.llm.near_duplicates import find_near_duplicates
+from subtide.llm.neighbours import build_graph, search
 from subtide.llm.secret_rules import BASE_RULES
 from subtide.llm.secret_scan import find_secrets
 from subtide.llm.token_counts import WHITESPACE, TokenLedger, count_tokens
+from subtide.operators.lookups import lookup_table
 from subtide.sources.scratch import output_folder
 
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The third of the documents whose labels are kept back to measure the toxicity classifier.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 
 
 def label_qualities(labels: DataFrame) -> DataFrame:
@@ -63,6 +70,14 @@ def token_totals(
     return ledger.totals()
 
 
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """The nearest of all embeddings for each one whose id is a multiple of ``query_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_graph(embeddings), embeddings.where(f"vec_id % {query_every:d} = 0"), k)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
@@ -70,6 +85,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by the default threshold and by that of its language."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model, thresholds = toxicity.fit_and_calibrate(docs, labels.where(f"NOT {HELD_OUT}"))
+    return toxicity.with_threshold(toxicity.score_toxicity(docs, model), thresholds).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"IF(score >= {toxicity.DEFAULT_THRESHOLD}D, 1, 0) AS predicted",
+        "threshold AS lang_threshold",
+        "score >= threshold AS rejected",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    groups = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials. The secrets themselves are not repeated."""
 
@@ -98,3 +133,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(licenses) AS BIGINT) AS n_matches",
         "array_join(sort_array(array_distinct(licenses.license)), ',') AS all_licenses",
     )
+
+
+def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good; the lower, the more."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    target = lookup_table(good.selectExpr("doc_id", "true AS is_target").distinct(), "target-ids")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_documents(docs.join(target, "doc_id", "left"))
