@@ -1,5 +1,7 @@
 """The corpus tables, and tying findings back to the documents that they were made in."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from subtide.sources.files import literal_path
 # What Python workers get: never null, and never bytes that they cannot decode.
 SAFE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
+# The runs of anything but ASCII white space in ``text``. Splitting at one plain character takes a
+# fraction of the time of a regular expression.
+_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(9, 14), "text")
+WORD_COUNT = f"CAST(coalesce(array_size(array_remove(split({_SPACED}, ' '), '')), 0) AS BIGINT)"
+
 # A row is known by its id and a hash of its text, so null or repeated ids mix nothing up.
 ROW_KEY = ("doc_id", "text_hash")
 AS_ROW_KEY = ("doc_id", "xxhash64(text) AS text_hash")

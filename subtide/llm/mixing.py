@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import named, with_columns
-from subtide.llm.corpus import unused_name
+from subtide.llm.corpus import WORD_COUNT, unused_name
 from subtide.operators.lookups import lookup_table
 from subtide.operators.ordering import running_totals
 from subtide.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_SIZE = r"CAST(regexp_count(coalesce(text, ''), r'[^\x20\x09-\x0D]+') AS BIGINT)"
-
 
 def plan_mix(
     docs: DataFrame,
@@ -88,7 +86,7 @@ def _row_hash() -> Column:
 def _draw_keys(docs: DataFrame, qualities: DataFrame | None, seed: int) -> DataFrame:
     """Each distinct row with its size, its number of ``repeats``, their ``words`` and its key."""
     rows = (
-        docs.select("doc_id", "source", _row_hash().alias("row_hash"), *named(size=_SIZE))
+        docs.select("doc_id", "source", _row_hash().alias("row_hash"), *named(size=WORD_COUNT))
         .groupBy("doc_id", "source", "row_hash", "size")
         .agg(*named(repeats="count(*)"))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import named, with_columns
-from subtide.llm.corpus import SAFE_TEXT
+from subtide.llm.corpus import SAFE_TEXT, WORD_COUNT
 from subtide.operators.lookups import lookup_table
 from subtide.sources.files import Folder, literal_path
 from subtide.sources.scratch import store
@@ -147,8 +147,7 @@ def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _counter(spark: SparkSession, tokenizer: str) -> tuple[str, Column]:
     """A tokenizer's version, and its count of the column ``text``."""
     if tokenizer == WHITESPACE:
-        words = r"CAST(regexp_count(coalesce(text, ''), r'[^\x20\x09-\x0D]+') AS BIGINT)"
-        return WHITESPACE, F.expr(words)
+        return WHITESPACE, F.expr(WORD_COUNT)
     file = Path(tokenizer)
     loaders = {".tiktoken": _load_ranks, ".json": _load_json, ".model": _load_sentencepiece}
     if file.suffix not in loaders:
