@@ -22,7 +22,7 @@ from subtide.sources.scratch import materialize
 WINDOW = 10
 MAX_BROADCAST_BYTES = 128 << 20
 
-_BREAKS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+_BREAKS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD, _BREAK = f"[^{_BREAKS}]+", f"[{_BREAKS}]*"
 _FOLDED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_FOLDED}, r'{_WORD}', 0) AS words"
