@@ -125,13 +125,20 @@ def _compare(passages: DataFrame, templates: DataFrame, percent: int) -> DataFra
 
 
 def _best_per_place(matches: DataFrame) -> DataFrame:
-    """Matches are at one place if their middle halves touch; neighbours may share an edge."""
-    quarter = "(end - start) div 4"
-    match = "struct(start, end, license, dice)"
+    """From the best down, keep each match unless half of it or of a kept one lies in the other."""
+    ranked = "struct(-dice, -shared, license, struct(start, end, license, dice) AS match)"
+    rivals = (
+        "2 * (least(one.end, other.end) - greatest(one.start, other.start))"
+        " >= least(one.end - one.start, other.end - other.start)"
+    )
+    winners = (
+        "aggregate(ranked, slice(ranked, 1, 0),"
+        f" (kept, one) -> IF(exists(kept, other -> {rivals}), kept, concat(kept, array(one))))"
+    )
     return (
-        number_islands(matches, ROW_KEY, f"start + {quarter}", f"end - 1 - {quarter}")
+        number_islands(matches, ROW_KEY, "start", "end - 1")
         .groupBy(*ROW_KEY, "island")
-        .agg(*named(best=f"min_by({match}, struct(-dice, -shared, license, start, end))"))
+        .agg(*named(ranked=f"sort_array(collect_set({ranked})).match"))
         .groupBy(*ROW_KEY)
-        .agg(*named(licenses="sort_array(collect_list(best))"))
+        .agg(*named(licenses=f"sort_array(flatten(collect_list({winners})))"))
     )
