@@ -21,9 +21,9 @@ from subtide.schemas import (
 )
 from subtide.sources.csv_export import read_csv_export
 from subtide.sources.csv_reports import read_report, write_report
+from subtide.sources.outputs import replacement
 from subtide.sources.parquet import read_raw_tables
 from subtide.sources.scratch import materialize, output_folder
-from subtide.sources.versions import Output
 from subtide.sources.warehouse import Warehouse
 
 QUALITY_LOG = "data_quality_log"
@@ -123,8 +123,8 @@ def kept_tables(audited: Tables, within: Sequence[str] = ()) -> Tables:
 def write_quality_log(audited: Tables, output: str) -> DataFrame:
     """Replace the CSV log, headed table, issue, count, and return it as written."""
     log = audit.quality_log(audited)
-    with Output(log.sparkSession, f"{output}/{QUALITY_LOG}").replacement() as path:
+    with replacement(log.sparkSession, output, QUALITY_LOG) as path:
         # There are 31 kinds of issue, so the log is one small file.
         entries = log.toDF("table", "issue", "count").repartition(1)
         write_report(entries.sortWithinPartitions("table", "issue"), path)
-    return read_report(log.sparkSession, path, log.schema)
+    return read_report(log.sparkSession, f"{output}/{QUALITY_LOG}", log.schema)

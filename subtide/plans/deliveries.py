@@ -8,16 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.concurrency import map_together
-from subtide.functions.columns import named, with_columns
+from subtide.functions.columns import with_columns
 from subtide.operators import cleaning_audit as audit
+from subtide.operators.lookups import lookup_table
 from subtide.operators.reshape import union_all
-from subtide.operators.skew import salted_join
 from subtide.plans.cleaning import QUALITY_LOG, audit_export, kept_tables
 from subtide.schemas import EXPORT_TABLES, Tables
 from subtide.sources import deliveries
 from subtide.sources.files import literal_path
+from subtide.sources.outputs import Output
 from subtide.sources.scratch import materialize, output_folder
-from subtide.sources.versions import CHANGES, MAX_PENDING_CHANGES, Table
+
+RECEIPTS = "receipts"
 
 _PER_FOLDER = ["folder"]
 
@@ -42,7 +44,7 @@ def ingest_csv_folders(
 ) -> DataFrame:
     """Clean every complete folder into five typed tables, and refuse the others.
 
-    See ``ingest_files``. What a refused folder lacks stands in ``read_receipts``.
+    See ``ingest_files``. What a refused folder lacks stands in ``output/receipts``.
     """
     output = output_folder(spark, output, "deliveries")
     return ingest_files(_files(spark, data_dir, csv), output, date_formats).drop("lacks")
@@ -54,9 +56,9 @@ def ingest_files(files: DataFrame, output: str, date_formats: Sequence[str] = ()
     Returns a receipt per folder and table: the file chosen, whether the folder was accepted, the
     rows read and kept, and what the table ``lacks``.
 
-    The rows of a run are written as one numbered load. The receipts are written last and name the
-    load that holds each folder's rows. So a folder that is delivered again replaces its earlier
-    rows without a rewrite of any other folder's, and a run that stops halfway changes nothing.
+    A folder that is accepted again replaces its earlier rows, and only the files that hold some are
+    rewritten. A folder that is refused gets new receipts but keeps the rows of its last accepted
+    delivery. The tables, the log and the receipts change together.
     """
     spark = files.sparkSession
     screened = materialize(deliveries.screen_folders(deliveries.choose_files(files)), "folders")
@@ -66,50 +68,33 @@ def ingest_files(files: DataFrame, output: str, date_formats: Sequence[str] = ()
     raw = {spec.name: deliveries.raw_table(records, spec) for spec in EXPORT_TABLES}
     audited = audit_export(raw, _PER_FOLDER, date_formats)
 
-    ledger = _ledger(spark, output)
-    receipts = ledger.prepare(_receipts(screened, audited, ledger.next_version().number), CHANGES)
-    log = audit.quality_log(audited, _PER_FOLDER)
-    parts = {**kept_tables(audited, _PER_FOLDER), QUALITY_LOG: log}
-    map_together(
-        spark,
-        lambda name: parts[name].write.parquet(f"{output}/{name}/load={receipts.number}"),
-        parts,
-    )
-    ledger.commit(receipts)
-    ledger.compact(MAX_PENDING_CHANGES)
-    return ledger.read_versions([receipts]).selectExpr("folder", "inline(tables)")
+    receipts = materialize(_receipts(screened, audited), "receipts")
+    accepted = lookup_table(screened.where("accepted").select("folder").distinct(), "accepted")
+    parts = {
+        **kept_tables(audited, _PER_FOLDER),
+        QUALITY_LOG: audit.quality_log(audited, _PER_FOLDER),
+    }
+    with Output(spark, output).update() as update:
+        map_together(spark, lambda name: update.upsert(name, parts[name], "folder", accepted), parts)
+        update.upsert(RECEIPTS, receipts, "folder")
+    return receipts
 
 
 def read_ingested(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """One of the five tables, or the quality log, with the latest rows of every folder."""
-    loads = spark.read.parquet(f"{literal_path(output)}/{name}")
-    current = _ledger(spark, output).read().select("folder", "load")
-    rows = salted_join(loads, current, ["folder", "load"], "left_semi", spread_by=loads.columns[1])
-    return rows.drop("load")
-
-
-def read_receipts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest receipts of every folder that was ever delivered."""
-    return _ledger(spark, output).read().selectExpr("folder", "inline(tables)")
+    """One of the five tables, the quality log or the receipts, each a plain Parquet folder."""
+    return spark.read.parquet(f"{literal_path(output)}/{name}")
 
 
 def _files(spark: SparkSession, data_dir: str, csv: bool) -> DataFrame:
     return (deliveries.read_files if csv else deliveries.read_file_table)(spark, data_dir)
 
 
-def _ledger(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/receipts", key="folder")
-
-
-def _receipts(screened: DataFrame, audited: Tables, load: int) -> DataFrame:
-    """One row per folder, with its five receipts in ``tables``."""
+def _receipts(screened: DataFrame, audited: Tables) -> DataFrame:
     tallies = union_all(
         audit.tally(audited[spec.name], spec, _PER_FOLDER) for spec in EXPORT_TABLES
     )
-    counted = with_columns(
+    return with_columns(
         screened.join(tallies, ["folder", "table_name"], "left"),
         rows_read="IF(accepted, coalesce(rows_in, 0), NULL)",
         rows_kept="IF(accepted, coalesce(rows_kept, 0), NULL)",
-    )
-    receipts = "collect_list(struct(table_name, file_name, accepted, rows_read, rows_kept, lacks))"
-    return counted.groupBy("folder").agg(*named(load=f"{load:d}", tables=receipts))
+    ).select("folder", "table_name", "file_name", "accepted", "rows_read", "rows_kept", "lacks")

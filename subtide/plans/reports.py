@@ -24,9 +24,9 @@ from subtide.operators.reshape import union_all
 from subtide.schemas import Tables
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.files import Folder
+from subtide.sources.outputs import replacement
 from subtide.sources.parquet import read_tables
 from subtide.sources.scratch import output_folder
-from subtide.sources.versions import Output
 
 REPORTS = "reports"
 
@@ -68,14 +68,14 @@ def export_reports(
 def write_reports(
     tables: Tables, output: str, events: bool = True, boosting: Boosting = Boosting()
 ) -> str:
-    """Replace the earlier reports as a whole, and return the folder of the new ones.
+    """Replace the earlier reports as a whole, and return their folder, ``output/reports``.
 
     The two event reports need ``events``, and the three model reports need accounts of both
     labels. A report that is left out is absent from the new set, never left over from the old.
     """
     spark, tables = tables["accounts"].sparkSession, accounts.with_shared_facts(tables)
     reports = {**BUSINESS_REPORTS, **(EVENT_REPORTS if events else {})}
-    with Output(spark, f"{output}/{REPORTS}").replacement() as folder:
+    with replacement(spark, output, REPORTS) as folder:
 
         def write(name: str, report: Callable[[Tables], DataFrame]) -> None:
             write_report(report(tables), f"{folder}/{name}")
@@ -85,7 +85,7 @@ def write_reports(
             lambda: _write_model_reports(tables, folder, boosting),
             *(partial(write, name, report) for name, report in reports.items()),
         )
-    return folder
+    return f"{output}/{REPORTS}"
 
 
 def measure_reports(spark: SparkSession, folder: str) -> DataFrame:

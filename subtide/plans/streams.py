@@ -3,6 +3,8 @@
 Each works off the files that have arrived in a table's folder since its last run on the same
 ``output``, and returns the table that it maintains. To keep a query running instead, call its
 function in ``subtide.streaming`` with an interval.
+
+A backlog is taken ``batch_files`` files at a time, so a stop loses one batch of work at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,51 +15,59 @@ from subtide.sources.parquet import read_raw_tables, read_tables, stream_table
 from subtide.sources.scratch import materialize, output_folder
 from subtide.streaming import events, revenue, usage
 
+BATCH_FILES = 1_000
+
 
-def stream_usage_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_usage_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Clean and append raw usage records, and return their daily totals per feature."""
     folder = _folder(spark, output, "usage_ingest")
     parents = surviving_ids(read_raw_tables(spark, data_dir), SUBSCRIPTIONS)
-    records = stream_table(spark, data_dir, FEATURE_USAGE.raw)
+    records = stream_table(spark, data_dir, FEATURE_USAGE.raw, batch_files)
     usage.maintain_usage(records, materialize(parents, "subscriptions"), folder).awaitTermination()
-    return usage.daily_usage_table(spark, folder).read()
+    return usage.daily_usage_table(spark, folder)
 
 
-def stream_monthly_mrr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_mrr(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """The monthly revenue series, restated as subscription records arrive."""
     folder = _folder(spark, output, "monthly_mrr")
-    subscriptions = stream_table(spark, data_dir, SUBSCRIPTIONS)
+    subscriptions = stream_table(spark, data_dir, SUBSCRIPTIONS, batch_files)
     revenue.maintain_monthly_mrr(subscriptions, folder).awaitTermination()
-    return revenue.monthly_mrr_table(spark, folder).read()
+    return revenue.monthly_mrr_table(spark, folder)
 
 
-def stream_event_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_event_funnel(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Each event type's events and reach, kept current as events arrive."""
     folder = _folder(spark, output, "event_funnel")
-    log = stream_table(spark, data_dir, PRODUCT_EVENTS)
+    log = stream_table(spark, data_dir, PRODUCT_EVENTS, batch_files)
     events.maintain_event_funnel(log, folder).awaitTermination()
-    return events.funnel_table(spark, folder).read().drop("all_accounts")
+    return events.funnel_table(spark, folder).drop("all_accounts")
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Events and active accounts per day, with late events counted toward their own day."""
     folder = _folder(spark, output, "daily_activity")
-    log = stream_table(spark, data_dir, PRODUCT_EVENTS)
+    log = stream_table(spark, data_dir, PRODUCT_EVENTS, batch_files)
     events.maintain_daily_activity(log, folder).awaitTermination()
-    return events.daily_activity_table(spark, folder).read()
+    return events.daily_activity_table(spark, folder)
 
 
 def stream_early_activation(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Per account, whether it did anything beyond signing up in its first fourteen days."""
     folder = _folder(spark, output, "early_activation")
-    log = stream_table(spark, data_dir, PRODUCT_EVENTS)
+    log = stream_table(spark, data_dir, PRODUCT_EVENTS, batch_files)
     accounts = read_tables(spark, data_dir)["accounts"]
     events.maintain_early_activation(log, accounts, folder).awaitTermination()
-    return events.activation_table(spark, folder).read()
+    return events.activation_table(spark, folder)
 
 
 def _folder(spark: SparkSession, output: str | None, job: str) -> str:

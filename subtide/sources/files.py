@@ -29,11 +29,23 @@ class Folder:
         """Whether the folder is there. A file of its name does not count."""
         return self._system.isDirectory(self._root)
 
-    def names(self) -> list[str]:
-        """The entries directly inside, by code point; none if the folder does not exist."""
-        if not self.exists():
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at a relative path."""
+        return self._system.exists(self._entry(name))
+
+    def names(self, below: str = "") -> list[str]:
+        """The entries directly inside, or inside a subfolder, by code point; none if it is absent."""
+        folder = self._entry(below) if below else self._root
+        if not self._system.isDirectory(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(folder))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. Fails if the new name is taken."""
+        target = self._entry(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._entry(name), target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
     def add_marker(self, name: str) -> None:
         """Create an empty file. Fails if the name is taken."""

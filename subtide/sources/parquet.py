@@ -1,4 +1,7 @@
-"""A folder that holds one ``<table>.parquet``, a file or a directory, per table."""
+"""A folder that holds one ``<table>.parquet``, a file or a directory, per table.
+
+A directory that is called just ``<table>``, as the jobs write them, serves as well.
+"""
 
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -13,14 +16,17 @@ class _FolderTables(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, data_dir: str, specs: Mapping[str, TableSpec]):
         self._spark = spark
-        self._data_dir = literal_path(data_dir)
+        self._folder = Folder(spark, data_dir)
         self._specs = specs
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             spec = self._specs[name]
-            path = f"{self._data_dir}/{spec.name}.parquet"
+            entry = f"{spec.name}.parquet"
+            if not self._folder.has(entry) and self._folder.has(spec.name):
+                entry = spec.name
+            path = literal_path(f"{self._folder.path}/{entry}")
             # Spark adds a table's partition columns even to a declared schema.
             rows = self._spark.read.schema(spec.ddl).parquet(path)
             self._opened[name] = rows.selectExpr(*spec.columns)

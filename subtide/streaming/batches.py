@@ -1,18 +1,21 @@
 """Running a stream as micro-batches that take effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from subtide.sources.scratch import cached
+from subtide.functions.columns import named
+from subtide.sources.files import Folder
+from subtide.sources.outputs import Output, Update
 
-# In a streaming aggregation: whether this micro-batch is the first to bring the group. Spark fixes
-# the clock for each micro-batch and restores it for a replay. Unlike dropDuplicates, an aggregation
-# combines a key's rows before the shuffle, so one busy key does not become one busy task.
-BATCH_CLOCK = "current_timestamp()"
-IS_FIRST_BATCH = "min(_batch_clock) = max(_batch_clock)"
+# Aggregates over one key in a batch of ``with_sightings``: its rows in this batch, and whether
+# those are all that it ever had.
+ARRIVALS = "count_if(_seen IS NULL)"
+IS_NEW = f"max(_seen) = {ARRIVALS}"
+
+_LAST_BATCH = "_last_batch"
 
 # State that grows with the ids seen belongs on disk, checkpointed by its changes only.
 _STATE_SETTINGS = {
@@ -23,23 +26,41 @@ _STATE_SETTINGS = {
 }
 
 
+def with_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream, and in update mode one more row for each key of a batch with its count so far.
+
+    Keys and counts are all the state there is. Unlike dropDuplicates, the count combines a key's
+    rows before the shuffle, so one busy key does not become one busy task.
+    """
+    seen = stream.groupBy(*keys).agg(*named(_seen="count(*)"))
+    return stream.unionByName(seen, allowMissingColumns=True)
+
+
 def start_batches(
     stream: DataFrame,
     folder: str,
     output_mode: str,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, Update], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``apply_batch``, which may read it several times or not at all.
+    """Have ``apply_batch`` turn each micro-batch into one update of the tables in ``folder``.
 
-    ``every`` is an interval such as '5 minutes'. Without it, the query works off what has arrived
-    and ends.
+    The batch's number is part of that update, so a batch that is replayed after a stop is known
+    and skipped. ``every`` is an interval such as '5 minutes'. Without it, the query works off what
+    has arrived and ends.
     """
+    spark = stream.sparkSession
+    output = Output(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # An aggregation commits its state only when its batch is read in full.
-        with nullcontext() if output_mode == "append" else cached(batch):
-            apply_batch(batch, batch_id)
+        if Folder(spark, folder).names(_LAST_BATCH) == [str(batch_id)]:
+            # An aggregation commits its state only when its batch is read in full.
+            batch.write.format("noop").mode("append").save()
+            return
+        with output.update() as update:
+            apply_batch(batch, update)
+            Folder(spark, update.folder(_LAST_BATCH)).add_marker(str(batch_id))
+        output.prune()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

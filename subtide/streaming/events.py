@@ -10,70 +10,72 @@ from subtide.functions.numeric import percent
 from subtide.operators.engagement import SIGNUP_EVENT, is_early, without_types
 from subtide.operators.reshape import union_all
 from subtide.operators.skew import salted_join
+from subtide.sources.outputs import Update, read_output
 from subtide.sources.scratch import cached
-from subtide.sources.versions import Table
-from subtide.streaming.batches import BATCH_CLOCK, IS_FIRST_BATCH, start_batches, state_on_disk
+from subtide.streaming.batches import ARRIVALS, IS_NEW, start_batches, state_on_disk, with_sightings
 
 
-def funnel_table(spark: SparkSession, folder: str) -> Table:
+def funnel_table(spark: SparkSession, folder: str) -> DataFrame:
     """Events and exact distinct accounts per event type, and all_accounts of the whole stream."""
     counts = "events bigint, accounts bigint, pct_of_accounts double, all_accounts bigint"
-    return Table(spark, f"{folder}/event_funnel", columns=f"event_type string, {counts}")
+    return read_output(spark, f"{folder}/event_funnel", f"event_type string, {counts}")
 
 
-def daily_activity_table(spark: SparkSession, folder: str) -> Table:
+def daily_activity_table(spark: SparkSession, folder: str) -> DataFrame:
     """Events and exact distinct accounts per day."""
     columns = "event_date date, events bigint, active_accounts bigint"
-    return Table(spark, f"{folder}/daily_activity", columns=columns)
+    return read_output(spark, f"{folder}/daily_activity", columns)
 
 
-def activation_table(spark: SparkSession, folder: str) -> Table:
+def activation_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per known account: its first event besides signing up, and how many such came early."""
     facts = "first_event_ts timestamp_ntz, early_events bigint, active_first_14d int"
-    return Table(spark, f"{folder}/early_activation", "account_id", f"account_id string, {facts}")
+    return read_output(spark, f"{folder}/early_activation", f"account_id string, {facts}")
 
 
 def maintain_event_funnel(
     events: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``funnel_table`` current. The state is one entry per account and type that it used."""
-    table = funnel_table(events.sparkSession, folder)
+    spark, groups = events.sparkSession, ["is_overall", "event_type"]
 
-    def restate(changes: DataFrame, batch_id: int) -> None:
-        so_far = with_columns(table.read(), is_overall="false")
+    def restate(batch: DataFrame, update: Update) -> None:
+        so_far = with_columns(funnel_table(spark, folder), is_overall="false")
         merged = (
-            union_all([so_far, _increments(changes, ["is_overall", "event_type"])])
-            .groupBy("is_overall", "event_type")
-            .agg(*named(events="max(events)", accounts="sum(accounts)", known="max(all_accounts)"))
+            union_all([so_far, _increments(batch, groups)])
+            .groupBy(*groups)
+            .agg(*named(events="sum(events)", accounts="sum(accounts)", known="max(all_accounts)"))
         )
         everyone = "coalesce(max(known) OVER (), 0) + sum(IF(is_overall, accounts, 0)) OVER ()"
         share = f"{percent('accounts', 'all_accounts', 1)} AS pct_of_accounts"
         funnel = with_columns(merged, all_accounts=everyone).where("NOT is_overall")
-        table.replace(
-            funnel.selectExpr("event_type", "events", "accounts", share, "all_accounts"), batch_id
-        )
+        columns = ("event_type", "events", "accounts", share, "all_accounts")
+        update.replace("event_funnel", funnel.selectExpr(*columns))
 
-    groups = [["event_type", "account_id"], ["event_type"], ["account_id"]]
-    changes = _sightings(events, "event_type", groups)
-    with state_on_disk(events.sparkSession):
-        return start_batches(changes, folder, "update", restate, every)
+    twice = events.selectExpr(
+        "account_id", "stack(2, false, event_type, true, NULL) AS (is_overall, event_type)"
+    )
+    sightings = with_sightings(twice, [*groups, "account_id"])
+    with state_on_disk(spark):
+        return start_batches(sightings, folder, "update", restate, every)
 
 
 def maintain_daily_activity(
     events: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_activity_table`` current. The state is one entry per account and active day."""
-    table = daily_activity_table(events.sparkSession, folder)
+    spark = events.sparkSession
 
-    def restate(changes: DataFrame, batch_id: int) -> None:
-        days = table.read().union(_increments(changes, ["event_date"])).groupBy("event_date")
-        measures = named(events="max(events)", active_accounts="sum(active_accounts)")
-        table.replace(days.agg(*measures), batch_id)
+    def restate(batch: DataFrame, update: Update) -> None:
+        days = daily_activity_table(spark, folder).union(_increments(batch, ["event_date"]))
+        measures = named(events="sum(events)", active_accounts="sum(active_accounts)")
+        update.replace("daily_activity", days.groupBy("event_date").agg(*measures))
 
-    dated = with_columns(events.where("event_ts IS NOT NULL"), event_date="CAST(event_ts AS DATE)")
-    changes = _sightings(dated, "event_date", [["event_date", "account_id"], ["event_date"]])
-    with state_on_disk(events.sparkSession):
-        return start_batches(changes, folder, "update", restate, every)
+    dated = events.where("event_ts IS NOT NULL").selectExpr(
+        "CAST(event_ts AS DATE) AS event_date", "account_id"
+    )
+    with state_on_disk(spark):
+        return start_batches(with_sightings(dated, dated.columns), folder, "update", restate, every)
 
 
 def maintain_early_activation(
@@ -81,12 +83,11 @@ def maintain_early_activation(
 ) -> StreamingQuery:
     """Keep ``activation_table`` current.
 
-    The table is the only state. A batch rewrites just the rows of the accounts in it.
+    The table is the only state. A batch rewrites just the files that hold its accounts.
     """
-    table = activation_table(events.sparkSession, folder)
     signups = accounts.select("account_id", "signup_date")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, update: Update) -> None:
         dated = salted_join(batch, signups, ["account_id"], "inner", spread_by="event_id")
         arrived = dated.groupBy("account_id").agg(
             *named(first_event_ts="min(event_ts)", early_events=f"count_if({is_early('event_ts')})")
@@ -97,29 +98,19 @@ def maintain_early_activation(
             active_first_14d="IF(sum(early_events) > 0, 1, 0)",
         )
         with cached(arrived):
-            so_far = table.read().join(arrived, "account_id", "left_semi")
+            table = activation_table(events.sparkSession, folder)
+            so_far = table.join(arrived, "account_id", "left_semi")
             merged = union_all([arrived, so_far]).groupBy("account_id").agg(*measures)
-            table.upsert(merged, batch_id)
+            update.upsert("early_activation", merged, "account_id", arrived)
 
     return start_batches(without_types(events, [SIGNUP_EVENT]), folder, "append", upsert, every)
 
 
-def _sightings(events: DataFrame, key: str, groups: Sequence[Sequence[str]]) -> DataFrame:
-    """A stream of the groups that each batch changes, with their events so far.
-
-    Groups with an account_id remember which accounts have been seen; those without count events.
-    """
+def _increments(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key of a batch: its events, and the accounts that are new to it."""
     return (
-        with_columns(events, _batch_clock=BATCH_CLOCK)
-        .groupingSets(groups, key, "account_id")
-        .agg(*named(is_overall=f"grouping({key}) = 1", events="count(*)", is_new=IS_FIRST_BATCH))
-    )
-
-
-def _increments(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key that a batch changed: its events so far, and the accounts that are new to it."""
-    measures = named(
-        events="max(IF(account_id IS NULL, events, NULL))",
-        accounts="count_if(account_id IS NOT NULL AND is_new)",
+        sightings.groupBy(*keys, "account_id")
+        .agg(*named(events=ARRIVALS, is_new=IS_NEW))
+        .groupBy(*keys)
+        .agg(*named(events="sum(events)", accounts="count_if(is_new AND account_id IS NOT NULL)"))
     )
-    return changes.groupBy(*keys).agg(*measures)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from subtide.operators.revenue import monthly_bookings, mrr_series
-from subtide.sources.versions import Table
+from subtide.sources.outputs import Update, read_output
+from subtide.sources.scratch import cached
 from subtide.streaming.batches import start_batches
 
 
-def monthly_mrr_table(spark: SparkSession, folder: str) -> Table:
+def monthly_mrr_table(spark: SparkSession, folder: str) -> DataFrame:
     """Active, new and churned MRR per month."""
     amounts = "active_mrr decimal(22,2), new_mrr decimal(22,2), churned_mrr decimal(22,2)"
-    return Table(spark, f"{folder}/monthly_mrr", columns=f"month_start date, {amounts}")
+    return read_output(spark, f"{folder}/monthly_mrr", f"month_start date, {amounts}")
 
 
 def maintain_monthly_mrr(
@@ -21,9 +22,9 @@ def maintain_monthly_mrr(
 
     The state is one row of bookings per month, from which every batch restates the whole series.
     """
-    table = monthly_mrr_table(subscriptions.sparkSession, folder)
 
-    def restate(bookings: DataFrame, batch_id: int) -> None:
-        table.replace(mrr_series(bookings), batch_id)
+    def restate(bookings: DataFrame, update: Update) -> None:
+        with cached(bookings):
+            update.replace("monthly_mrr", mrr_series(bookings))
 
     return start_batches(monthly_bookings(subscriptions), folder, "complete", restate, every)

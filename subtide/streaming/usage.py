@@ -10,85 +10,74 @@ from subtide.operators.cleaning import dedupe_by_key, read_cells, type_records
 from subtide.operators.cleaning_audit import kept_rows, verdict
 from subtide.operators.skew import salted_join
 from subtide.schemas import FEATURE_USAGE
+from subtide.sources.outputs import Update, read_output
 from subtide.sources.scratch import cached
-from subtide.sources.versions import Table
-from subtide.streaming.batches import BATCH_CLOCK, IS_FIRST_BATCH, start_batches, state_on_disk
+from subtide.streaming.batches import ARRIVALS, IS_NEW, start_batches, state_on_disk, with_sightings
 
 
-def usage_table(spark: SparkSession, folder: str) -> Table:
+def usage_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean, typed usage records."""
-    return Table(spark, f"{folder}/feature_usage", columns=FEATURE_USAGE.ddl)
+    return read_output(spark, f"{folder}/feature_usage", FEATURE_USAGE.ddl)
 
 
-def daily_usage_table(spark: SparkSession, folder: str) -> Table:
+def daily_usage_table(spark: SparkSession, folder: str) -> DataFrame:
     """Records, uses and errors per day and feature."""
     sums = "usage_rows bigint, total_usage bigint, total_errors bigint"
     columns = f"usage_date date, feature_name string, {sums}"
-    return Table(spark, f"{folder}/daily_usage", columns=columns)
+    return read_output(spark, f"{folder}/daily_usage", columns)
 
 
-def removed_ids_table(spark: SparkSession, folder: str) -> Table:
-    """The ids that lost records: the first record's verdict, and all copies. A missing id is ''."""
-    columns = "usage_id string, verdict string, copies bigint"
-    return Table(spark, f"{folder}/removed_ids", "usage_id", columns)
+def removal_counts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records have been removed so far, by reason.
 
-
-def removal_counts_table(spark: SparkSession, folder: str) -> Table:
-    """How many records have been removed so far, by reason."""
-    return Table(spark, f"{folder}/removal_counts", columns="reason string, records bigint")
+    header_row and orphan mean what they do in the batch cleaning. The stream remembers ids but not
+    contents, so it has two reasons of its own for the rest: blank_id for every record without an
+    id, and repeated_id for every later record of an id, whether or not it is an exact copy.
+    """
+    return read_output(spark, f"{folder}/removal_counts", "reason string, records bigint")
 
 
 def maintain_usage(
     records: DataFrame, subscriptions: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append clean records to ``usage_table``, and keep the three other tables here current.
+    """Append clean records to ``usage_table``, and keep the two other tables here current.
 
     The first record of a usage_id decides, even if it is an orphan and however much later a repeat
     comes. So if batches arrive in line_no order, the table ends as the batch cleaning would make
-    it. ``subscriptions`` holds the subscription_id of every valid parent.
+    it. ``subscriptions`` holds the subscription_id of every valid parent. The state is one count
+    per id.
     """
     spark = records.sparkSession
-    clean, daily = usage_table(spark, folder), daily_usage_table(spark, folder)
-    removed, reasons = removed_ids_table(spark, folder), removal_counts_table(spark, folder)
     parents = subscriptions.selectExpr("subscription_id", "true AS survives")
 
-    def record_removals(audited: DataFrame, batch_id: int) -> None:
-        flawed = audited.where("verdict != 'kept' OR copies > 1")
-        key = "coalesce(usage_id, '') AS usage_id"
-        removed.upsert(flawed.selectExpr(key, "verdict", "copies"), batch_id)
-        reasons.replace(_removal_counts(removed.read()), batch_id)
-
-    def ingest(firsts: DataFrame, batch_id: int) -> None:
-        matched = salted_join(firsts, parents, ["subscription_id"], "left", spread_by="line_no")
-        typed = type_records(matched, FEATURE_USAGE)
-        with cached(with_columns(typed, verdict=verdict(FEATURE_USAGE))) as audited:
-            fresh = kept_rows(audited.where("is_new"), FEATURE_USAGE)
-            run_together(
-                firsts.sparkSession,
-                lambda: clean.append(fresh, batch_id),
-                lambda: record_removals(audited, batch_id),
-                lambda: daily.replace(_daily_totals(daily.read(), fresh), batch_id),
-            )
-
-    cells = with_columns(read_cells(records, FEATURE_USAGE.columns), _batch_clock=BATCH_CLOCK)
-    changes = dedupe_by_key(cells, ["usage_id"], copies="count(*)", is_new=IS_FIRST_BATCH)
+    def ingest(batch: DataFrame, update: Update) -> None:
+        with cached(dedupe_by_key(batch, ["usage_id"], copies=ARRIVALS, is_new=IS_NEW)) as firsts:
+            matched = salted_join(firsts, parents, ["subscription_id"], "left", spread_by="line_no")
+            typed = type_records(matched, FEATURE_USAGE)
+            with cached(with_columns(typed, verdict=verdict(FEATURE_USAGE))) as audited:
+                fresh = kept_rows(audited.where("is_new"), FEATURE_USAGE)
+                daily = _daily_totals(daily_usage_table(spark, folder), fresh)
+                removals = _removal_counts(removal_counts_table(spark, folder), audited)
+                run_together(
+                    batch.sparkSession,
+                    lambda: update.append("feature_usage", fresh),
+                    lambda: update.replace("daily_usage", daily),
+                    lambda: update.replace("removal_counts", removals),
+                )
+
+    cells = with_sightings(read_cells(records, FEATURE_USAGE.columns), ["usage_id"])
     with state_on_disk(spark):
-        return start_batches(changes, folder, "update", ingest, every)
+        return start_batches(cells, folder, "update", ingest, every)
 
 
-def _removal_counts(removed_ids: DataFrame) -> DataFrame:
-    """All header rows and records without an id count as such; other repeats are duplicates."""
-    is_repeatable = "verdict IN ('kept', 'orphan')"
+def _removal_counts(so_far: DataFrame, audited: DataFrame) -> DataFrame:
+    deciding = "IF(verdict IN ('kept', 'orphan'), IF(is_new, 1, 0), copies)"
     reasons = (
-        f"stack(2, verdict, IF({is_repeatable}, 1L, copies),"
-        f" 'duplicate_id', IF({is_repeatable}, copies - 1, 0L)) AS (reason, records)"
-    )
-    return (
-        removed_ids.selectExpr(reasons)
-        .where("reason != 'kept' AND records > 0")
-        .groupBy("reason")
-        .agg(*named(records="sum(records)"))
+        f"stack(2, IF(verdict = 'missing_id', 'blank_id', verdict), {deciding},"
+        f" 'repeated_id', copies - {deciding}) AS (reason, records)"
     )
+    removed = audited.selectExpr(reasons).where("reason != 'kept' AND records > 0")
+    return so_far.union(removed).groupBy("reason").agg(*named(records="sum(records)"))
 
 
 def _daily_totals(so_far: DataFrame, usage: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ from subtide.operators.cleaning import clean_table
 from subtide.plans import cleaning, cleaning_sql
 from subtide.schemas import ACCOUNTS, EXPORT_TABLES, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from subtide.sources.parquet import read_raw_tables
-from subtide.sources.versions import Output
-from subtide.sources.warehouse import Warehouse
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -105,10 +103,10 @@ def test_a_second_export_replaces_the_tables_and_the_log(spark, sample_dir, awkw
     cleaning.clean_export(spark, sample_dir, str(tmp_path))
     cleaning.clean_export(spark, awkward_dir, str(tmp_path))
     for spec in EXPORT_TABLES:
-        written = spark.read.parquet(Warehouse(spark, str(tmp_path)).table(spec).current())
+        written = spark.read.parquet(f"{tmp_path}/{spec.name}")
         assert dict(written.dtypes) == spec.columns
         assert_matches_sql(written, awkward_dir, cleaning_sql.CLEAN_TABLES[spec.name])
-    header, entries = csv_records(Output(spark, f"{tmp_path}/data_quality_log").current())
+    header, entries = csv_records(f"{tmp_path}/data_quality_log")
     assert header == ["table", "issue", "count"]
     logged = [(table, issue, int(count)) for table, issue, count in entries]
     assert_same_rows(logged, run_sql(awkward_dir, cleaning_sql.DATA_QUALITY_LOG)[1])
@@ -116,5 +114,5 @@ def test_a_second_export_replaces_the_tables_and_the_log(spark, sample_dir, awkw
 
 def test_an_empty_log_keeps_its_header(spark, empty_dir, tmp_path):
     cleaning.data_quality_log(spark, empty_dir, str(tmp_path))
-    log = Output(spark, f"{tmp_path}/data_quality_log").current()
+    log = f"{tmp_path}/data_quality_log"
     assert csv_records(log) == (["table", "issue", "count"], [])

@@ -136,6 +136,13 @@ def test_a_folder_delivered_again_replaces_its_rows_only(spark, tmp_path):
     }
 
 
+def test_a_refused_redelivery_keeps_the_earlier_rows(spark, tmp_path):
+    for files in (COMPLETE, {**COMPLETE, "tickets.csv": None}):
+        deliveries.ingest_files(frame(spark, "csv_files", folder_of("one", files)), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/accounts").count() == 2
+    assert tuples(spark.read.parquet(f"{tmp_path}/receipts"), "accepted") == [(False,)] * 5
+
+
 def test_folders_on_disk_are_ingested_and_told_what_they_lack(spark, tmp_path):
     for file in ODD_FILES:
         path = tmp_path / file["file_path"]
@@ -144,7 +151,7 @@ def test_folders_on_disk_are_ingested_and_told_what_they_lack(spark, tmp_path):
     output = str(tmp_path / "output")
     deliveries.ingest_csv_folders(spark, str(tmp_path / "inbox"), output, csv=True)
 
-    receipts = deliveries.read_receipts(spark, output)
+    receipts = deliveries.read_ingested(spark, output, "receipts")
     flawed = receipts.where("size(lacks) > 0 AND folder LIKE '%/no %'")
     assert sorted(tuples(flawed, "table_name", "lacks")) == [
         ("feature_usage", ["subscription_id"]),

@@ -11,7 +11,6 @@ from subtide.model.classifier import Boosting
 from subtide.plans import accounts_sql, cleaning_sql, end_to_end, reports, revenue_sql
 from subtide.schemas import EXPORT_TABLES
 from subtide.sources.csv_reports import read_report, write_report
-from subtide.sources.versions import Output
 from tests.helpers import assert_matches_sql, csv_records, run_sql, tuples, write_tables
 
 FEW_TREES = Boosting(trees=3)
@@ -29,7 +28,7 @@ def test_any_text_survives_a_report(spark, tmp_path):
 
 def test_reports_hold_their_rows_in_order(spark, sample_dir, tmp_path):
     measured = reports.export_reports(spark, sample_dir, str(tmp_path), boosting=FEW_TREES)
-    folder = Output(spark, f"{tmp_path}/reports").current()
+    folder = f"{tmp_path}/reports"
     files = {name: csv_records(f"{folder}/{name}") for (name,) in tuples(measured, "report")}
     assert len(files) == 15
     assert set(tuples(measured)) == {
@@ -55,7 +54,7 @@ def test_reports_left_out_of_a_rerun_do_not_linger(spark, awkward_dir, empty_dir
     rerun = reports.export_reports(spark, empty_dir, str(tmp_path), events=False)
     sizes = dict(tuples(rerun, "report", "row_count"))
     assert sizes == {**dict.fromkeys(reports.BUSINESS_REPORTS, 0), "kpis": 9}
-    current = Path(Output(spark, f"{tmp_path}/reports").current())
+    current = Path(f"{tmp_path}/reports")
     assert {path.name for path in current.iterdir()} == set(sizes)
 
 
@@ -84,7 +83,7 @@ def test_a_run_from_csv_recovers_from_a_stop(spark, awkward_dir, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reports, "fit_and_score", stop)
         run()
-    assert not Output(spark, f"{output}/reports").live_versions()
+    assert not list(Path(output).glob("reports")) + list(Path(output).glob("_staging*"))
 
     sizes = {(kind, name): count for kind, name, count in tuples(run())}
     kinds = [kind for kind, _ in sizes]
@@ -108,7 +107,7 @@ def test_a_run_can_skip_events_and_loading(spark, tmp_path, monkeypatch):
     _, outputs = csv_records(result)
     assert {name for _, name, _ in outputs} == {*reports.BUSINESS_REPORTS, "data_quality_log"}
     assert {path.name for path in output.iterdir()} == {"reports", "data_quality_log"}
-    _, [overview] = csv_records(Output(spark, f"{output}/reports").current() + "/account_360")
+    _, [overview] = csv_records(f"{output}/reports/account_360")
     assert "2024-03-04" in overview
 
 

@@ -13,7 +13,6 @@ from subtide.model.split import stratified_split
 from subtide.operators.accounts import account_activity
 from subtide.plans import cleaning_sql, risk
 from subtide.sources.parquet import read_tables
-from subtide.sources.versions import Output
 from tests.helpers import assert_same_rows, csv_records, make_tables, run_sql, tuples, write_tables
 
 FEW_TREES = Boosting(trees=3)
@@ -151,7 +150,7 @@ def test_neither_row_order_nor_held_out_labels_change_the_model(spark, sample_di
 
 def test_scores_and_their_quality_are_written(spark, awkward_dir, tmp_path):
     scores = risk.churn_risk_scores(spark, awkward_dir, str(tmp_path), FEW_TREES)
-    folder = Output(spark, f"{tmp_path}/risk_scores").current()
+    folder = f"{tmp_path}/risk_scores"
     header, records = csv_records(f"{folder}/risk_scores_all")
     assert header == scores.columns
     assert [record[0] for record in records] == [row.account_id for row in scores.collect()]

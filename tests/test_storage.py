@@ -1,72 +1,107 @@
-"""Versioned outputs and the shared scratch folder."""
+"""Outputs at fixed paths, and the shared scratch folder."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from subtide.sources import versions
-from subtide.sources.scratch import materialize, shared_folder
-from subtide.sources.versions import Output, Table
-from tests.helpers import tuples
+from subtide.sources.files import Folder
+from subtide.sources.outputs import Output, read_output
+from subtide.sources.scratch import Workspace, checkpoint, materialize, shared_folder
 
 
 def rows(spark, **values: int):
     listed = ", ".join(f"('{key}', {value})" for key, value in values.items())
-    return spark.sql(f"VALUES {listed} AS rows(key, value)")
+    return spark.sql(f"VALUES {listed} AS rows(key, value)").coalesce(1)
 
 
-def contents(table: Table) -> list[tuple]:
-    return sorted(tuples(table.read()))
+def contents(table: Path) -> list[tuple]:
+    """What a reader that knows nothing of this library finds."""
+    return sorted(tuple(row.values()) for row in pq.read_table(table).to_pylist())
 
 
-def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.replace(rows(spark, a=1))
-    with pytest.raises(Exception, match="stopped"):
-        table.replace(rows(spark, b=2).selectExpr("key", "int(raise_error('stopped')) AS value"))
-    assert contents(Table(spark, str(tmp_path))) == [("a", 1)]
-    table.replace(table.read().union(rows(spark, c=3)))
-    assert contents(table) == [("a", 1), ("c", 3)]
-
-
-def test_the_latest_upsert_of_a_key_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_PENDING_CHANGES", 2)
-    table = Table(spark, str(tmp_path / "a [table]"), key="key")
-    table.upsert(rows(spark, a=1, b=1, c=1))
-    table.upsert(rows(spark, b=2, c=2))
-    table.upsert(rows(spark, c=3, d=3))
-    assert contents(table) == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
-    table.upsert(rows(spark, a=4))
-    assert len(table.live_versions()) == 1
-    assert contents(table) == [("a", 4), ("b", 2), ("c", 3), ("d", 3)]
-
-
-def test_a_replayed_batch_is_skipped(spark, tmp_path):
-    for batch_id, value in ((0, 1), (1, 2), (1, 2)):
-        Table(spark, str(tmp_path)).append(rows(spark, a=value), batch_id)
-    assert contents(Table(spark, str(tmp_path))) == [("a", 1), ("a", 2)]
-
-
-def test_an_unwritten_table_is_empty_only_if_its_columns_are_declared(spark, tmp_path):
-    assert Table(spark, str(tmp_path), columns="key string").read().isEmpty()
-    with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path)).read()
+def test_a_failed_update_leaves_the_earlier_rows_and_nothing_else(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    with output.update() as update:
+        update.replace("table", rows(spark, a=1))
+    with pytest.raises(Exception, match="stopped"), output.update() as update:
+        update.replace("table", rows(spark, b=2))
+        update.replace("other", rows(spark, b=2).selectExpr("int(raise_error('stopped')) AS value"))
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    with output.update() as update:
+        update.replace("table", spark.read.parquet(f"{tmp_path}/table").union(rows(spark, c=3)))
+    assert contents(tmp_path / "table") == [("a", 1), ("c", 3)]
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    folder, files = tmp_path / "an [output]", []
+    for changes in ({"a": 1, "b": 1}, {"c": 2, "d": 2}, {"c": 3, "e": 3}):
+        with Output(spark, str(folder)).update() as update:
+            update.upsert("table", rows(spark, **changes), "key")
+        files.append({path.name for path in (folder / "table").iterdir()})
+    assert contents(folder / "table") == [("a", 1), ("b", 1), ("c", 3), ("d", 2), ("e", 3)]
+    assert files[1] & files[2] == files[0]
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_stop_between_any_two_renames_leaves_all_or_nothing(spark, tmp_path, monkeypatch, renames):
+    def write(value: int) -> None:
+        with Output(spark, str(tmp_path)).update() as update:
+            update.replace("replaced", rows(spark, a=value))
+            update.upsert("upserted", rows(spark, a=value), "key")
+
+    def stopping(folder: Folder, *names: str) -> None:
+        if next(done) == renames:
+            raise InterruptedError
+        move(folder, *names)
+
+    write(1)
+    move, done = Folder.move, itertools.count()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stopping)
+        write(2)
+    Output(spark, str(tmp_path))
+    expected = [("a", 2 if renames else 1)]
+    assert contents(tmp_path / "replaced") == contents(tmp_path / "upserted") == expected
+
+
+def test_an_unwritten_table_is_empty(spark, tmp_path):
+    assert read_output(spark, f"{tmp_path}/table", "key string").isEmpty()
 
 
 def test_pruning_spares_what_other_runs_wrote(spark, tmp_path):
-    def publish(output: Output) -> str:
-        with output.replacement() as folder:
-            Path(folder).mkdir()
-        return folder
-
-    from_earlier_run = publish(Output(spark, str(tmp_path)))
-    output = Output(spark, str(tmp_path))
-    oldest, previous, newest = (publish(output) for _ in range(3))
-    output.prune(keep=1)
-    assert not Path(oldest).exists()
-    assert output.obsolete() == [from_earlier_run, previous]
-    assert output.current() == newest
+    earlier_run, this_run = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
+    for value, output in enumerate([earlier_run, this_run, this_run, this_run]):
+        with output.update() as update:
+            update.replace("table", rows(spark, a=value))
+    this_run.prune(keep=1)
+    history = sorted(tmp_path.glob("_history/*/old/table"))
+    assert [contents(table) for table in history] == [[("a", 0)], [("a", 2)]]
+
+
+def test_a_workspace_keeps_only_the_latest_of_a_name_and_then_nothing(spark):
+    def is_there(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Workspace(spark, "test") as work:
+        first = work.store(rows(spark, a=1), "step")
+        second = work.store(first, "step")
+        assert is_there(second) and not is_there(first)
+    assert not is_there(second)
+
+
+def test_outputs_never_go_below_the_transient_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    plain = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    checkpoint(SimpleNamespace(sparkSession=plain, checkpoint=lambda: None))
+    assert chosen[-1].startswith(f"file:{tmp_path}/")
+    assert shared_folder(plain) == f"file:{tmp_path}"
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -82,10 +117,3 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder(session("local[4]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
-
-
-def test_a_table_takes_either_appends_or_upserts(spark, tmp_path):
-    with pytest.raises(ValueError, match="upsert instead"):
-        Table(spark, str(tmp_path), key="key").append(rows(spark, a=1))
-    with pytest.raises(ValueError, match="with a key"):
-        Table(spark, str(tmp_path)).upsert(rows(spark, a=1))
