@@ -9,10 +9,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtide.concurrency import map_together
 from subtide.functions import csv_text
 from subtide.functions.columns import labelled_rows, named, with_columns
 from subtide.schemas import EXPORT_TABLES, TableSpec
-from subtide.sources.files import literal_path
+from subtide.sources.files import Folder, find_hidden, literal_path
+from subtide.sources.outputs import no_rows
+from subtide.sources.scratch import scratch_folder
 
 _TEXT = csv_text.without_byte_order_mark("content")
 
@@ -20,14 +23,38 @@ _TEXT = csv_text.without_byte_order_mark("content")
 def read_files(spark: SparkSession, inbox: str) -> DataFrame:
     """The files anywhere below a folder, as (file_path, content). Only CSV files are opened.
 
-    Spark does not list files that are empty or whose names start with a dot or an underscore.
+    Subfolders whose names start with a dot or an underscore count as not delivered yet.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.load(literal_path(inbox))
     is_csv = "endswith(_metadata.file_name, '.csv')"
     opened = listed.where(is_csv).selectExpr("path", "CAST(content AS STRING)")
-    others = listed.where(f"NOT {is_csv}").selectExpr("path", "''")
-    return opened.union(others).toDF("file_path", "content")
+    # Empty files are listed but give no row, and an empty file may be the one to choose.
+    others = _paths(listed).join(opened, "path", "left_anti").selectExpr("path", "''")
+    return opened.union(others).union(_hidden_csv_files(spark, inbox)).toDF("file_path", "content")
+
+
+def _paths(listed: DataFrame) -> DataFrame:
+    """The listing that Spark has made for a reader, as a table."""
+    spark, java = listed.sparkSession, listed.sparkSession._jvm
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, java.org.apache.spark.sql.Encoders.STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([^/]+):///', '$1:/') AS path"
+    return DataFrame(uris.toDF(), spark).selectExpr(path)
+
+
+def _hidden_csv_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The CSV files that Spark's readers would pass over, read from copies under other names."""
+    paths = find_hidden(spark, inbox, ".csv")
+    if not paths:
+        return no_rows(spark, "path string, content string")
+    copies = Folder(spark, scratch_folder(spark, "csv-files"))
+    map_together(spark, lambda number: copies.add_copy(paths[number], str(number)), range(len(paths)))
+    originals = spark.createDataFrame(list(enumerate(paths)), "number int, path string")
+    contents = spark.read.load(literal_path(copies.path), "binaryFile").selectExpr(
+        "CAST(_metadata.file_name AS INT) AS number", "CAST(content AS STRING)"
+    )
+    return originals.join(contents, "number", "left").selectExpr("path", "coalesce(content, '')")
 
 
 def read_file_table(spark: SparkSession, data_dir: str) -> DataFrame:

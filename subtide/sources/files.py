@@ -17,6 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._root = self._hadoop_path(str(path))
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,6 +48,14 @@ class Folder:
         if self.has(new_name) or not self._system.rename(self._entry(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
+    def add_copy(self, file: str, name: str) -> str:
+        """Copy a file in, under a name that is not taken, and return the copy's path."""
+        source, settings = self._hadoop_path(file), self._system.getConf()
+        origin = source.getFileSystem(settings)
+        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(origin, source, self._system, self._entry(name), False, False, settings)
+        return f"{self.path}/{name}"
+
     def add_marker(self, name: str) -> None:
         """Create an empty file. Fails if the name is taken."""
         self._system.create(self._entry(name), False).close()
@@ -64,3 +73,18 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+def find_hidden(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """The files below a folder that Spark's readers pass over for their first character.
+
+    Hidden folders are not entered. The search takes two patterns per level of folders.
+    """
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    found, level = [], literal_path(folder)
+    while len(system.globStatus(path(f"{level}/*")) or ()):
+        matches = system.globStatus(path(f"{level}/[_.]*{ending}"))
+        found += [match.getPath().toString() for match in matches if match.isFile()]
+        level += "/[^_.]*"
+    return found

@@ -36,6 +36,8 @@ ODD_FILES = [
     *folder_of("no parent", {**COMPLETE, "features.csv": "usage_id\nu\n"}),
     *folder_of("empty file", {**COMPLETE, "churn.csv": ""}),
     *folder_of("twice", {**COMPLETE, "A churn account.csv": "churn_event_id,account_id\nc,a\n"}),
+    *folder_of("stale", {**COMPLETE, "tickets.csv": "", "tickets_old.csv": "ticket_id,account_id"}),
+    *folder_of("a+b 100%", {**COMPLETE, "_tickets.csv": "ticket_id,account_id\nt,a", ".x.csv": ""}),
     *folder_of("nested/unrelated", {"notes.csv": "a,b\n1,2\n"}),
 ]
 
@@ -151,6 +153,12 @@ def test_folders_on_disk_are_ingested_and_told_what_they_lack(spark, tmp_path):
     output = str(tmp_path / "output")
     deliveries.ingest_csv_folders(spark, str(tmp_path / "inbox"), output, csv=True)
 
+    gathered = write_tables(tmp_path / "gathered", csv_files=ODD_FILES)
+    for job in (deliveries.csv_schema_drift, deliveries.scan_csv_cells):
+        on_disk = tuples(job(spark, str(tmp_path / "inbox"), csv=True))
+        relative = [str(row).replace(f"file:{tmp_path}/", "") for row in on_disk]
+        assert sorted(relative) == sorted(map(str, tuples(job(spark, gathered))))
+
     receipts = deliveries.read_ingested(spark, output, "receipts")
     flawed = receipts.where("size(lacks) > 0 AND folder LIKE '%/no %'")
     assert sorted(tuples(flawed, "table_name", "lacks")) == [
