@@ -8,7 +8,6 @@ are possessive, so matching takes linear time and no stack, however long a field
 from subtide.functions.text import strip
 
 _QUOTED_PART = r'"(?:[^"]++|"")*+"'
-_UNCLOSED = r'"(?:[^"]++|"")*+\z'
 _FIELD = rf"(?:{_QUOTED_PART})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -28,11 +27,6 @@ def first_record(text: str) -> str:
     return f"regexp_substr({text}, r'{_RECORD}')"
 
 
-def ends_inside_quotes(line: str) -> str:
-    """Whether a line that starts a record leaves a quoted field open."""
-    return rf"""{line} RLIKE r'^(?:(?!{_UNCLOSED}){_FIELD},)*+{_UNCLOSED}'"""
-
-
 def split_fields(record: str) -> str:
     """The texts of a record's fields, as an array. Most hold no quote and are just split."""
     inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
@@ -43,9 +37,13 @@ def split_fields(record: str) -> str:
 
 
 def header_names(record: str) -> str:
-    """The column names in a header record: stripped, in lower case, spaces as underscores."""
-    normalised = f"replace(lower({strip('name')}), ' ', '_')"
-    return f"coalesce(transform({split_fields(record)}, name -> {normalised}), array())"
+    """The column names in a header record; none if it is null."""
+    return f"coalesce({as_names(split_fields(record))}, array())"
+
+
+def as_names(fields: str) -> str:
+    """An array of fields as column names: stripped, in lower case, spaces as underscores."""
+    return f"transform({fields}, name -> replace(lower({strip('name')}), ' ', '_'))"
 
 
 def column_positions(header: str, columns: str) -> str:

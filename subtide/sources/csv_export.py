@@ -1,20 +1,14 @@
-"""One export of five headed CSV files, however large.
-
-Spark's CSV reader either splits a file among tasks or lets quoted fields hold line breaks, but not
-both, and free-text feedback does hold them. So a file is read as lines, in parallel, and the few
-lines that belong together are joined again.
-"""
+"""One export of five headed CSV files, however large."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subtide.concurrency import map_together
 from subtide.functions import csv_text
-from subtide.functions.columns import named, with_columns
-from subtide.operators.ordering import number_rows
+from subtide.functions.columns import named
 from subtide.schemas import EXPORT_TABLES, Tables, TableSpec
-from subtide.sources.files import Folder, literal_path
-from subtide.sources.scratch import materialize
+from subtide.sources.csv_records import read_records
+from subtide.sources.files import Folder
+from subtide.sources.scratch import scratch_folder
 
 
 def read_csv_export(spark: SparkSession, export_dir: str) -> Tables:
@@ -36,102 +30,17 @@ def find_csv(spark: SparkSession, export_dir: str, keyword: str) -> str:
 def scan_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A table's file as a raw table: line_no, then the table's columns as unstripped text.
 
-    Header names match whatever their case, padding and order. Extra columns are dropped and absent
-    ones are null, but a file without its id columns is refused with a ValueError.
+    line_no counts the records after the header from 1. Header names match whatever their case,
+    padding and order. Extra columns are dropped and absent ones are null, but a file without its id
+    columns is refused with a ValueError.
     """
-    records = _records(_numbered_lines(spark, path), path)
-    names = csv_text.header_names("record")
-    first = records.orderBy("line_no").limit(1).selectExpr("line_no", names).first()
-    header_line, header = first or (0, [])
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        # Spark's readers pass over a file of such a name.
+        path = Folder(spark, scratch_folder(spark, "csv-file")).add_copy(path, f"{spec.name}.csv")
+    records = read_records(spark, path)
+    (header,) = records.where("line_no = 0").selectExpr(csv_text.as_names("fields")).first() or [[]]
     if absent := [name for name in spec.id_columns if name not in header]:
         raise ValueError(f"{path} has no column {' or '.join(absent)}.")
     positions = {name: header.index(name) + 1 if name in header else 0 for name in spec.columns}
     cells = {name: csv_text.cell("fields", str(position)) for name, position in positions.items()}
-    body = records.where(f"line_no > {header_line}")
-    split = with_columns(body, fields=csv_text.split_fields("record"))
-    # Cleaning reads the id columns several times, so the text is cut into columns once.
-    return materialize(split.select("line_no", *named(**cells)), spec.raw.name)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its line_no from 1, the block of the file it is in, and its use of quotes.
-
-    ``opens`` says that the line ends inside quotes if it starts outside them, and ``settles`` that
-    it would end the same way if it started inside. A line that does not settle either flips the
-    state (it opens) or leaves it alone.
-    """
-    opens = csv_text.ends_inside_quotes("value")
-    stays_open = csv_text.ends_inside_quotes("""concat('"', value)""")
-    has_quote = """contains(value, '"')"""
-    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-        "_metadata.file_block_start AS block",
-        "value AS line",
-        f"{has_quote} AND {opens} AS opens",
-        f"{has_quote} AND ({opens}) = ({stays_open}) AS settles",
-    )
-    return number_rows(lines, "block").withColumnRenamed("row_no", "line_no")
-
-
-def _records(lines: DataFrame, path: str) -> DataFrame:
-    """(line_no, record) for every record, without its line end."""
-    if not lines.where("opens").isEmpty():
-        lines = _join_continued_lines(lines, path)
-    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    return lines.selectExpr("line_no", f"{record} AS record").where("record != ''")
-
-
-def _join_continued_lines(lines: DataFrame, path: str) -> DataFrame:
-    """The lines, with those of one record joined under the line_no of the first."""
-    edges = _record_edges(lines).repartitionByRange("line_no").sortWithinPartitions("line_no")
-    numbered = number_rows(edges, "spark_partition_id()")
-    if numbered.count() % 2:
-        raise ValueError(f"{path} ends inside a quoted field.")
-    members = materialize(
-        numbered.groupBy(*named(pair="(row_no - 1) div 2"))
-        .agg(*named(first_line="min(line_no)", last_line="max(line_no)"))
-        .selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no"),
-        "continued-lines",
-    )
-    in_order = "array_sort(collect_list(struct(line_no, line))).line"
-    joined = materialize(
-        lines.join(members, "line_no")
-        .groupBy("first_line")
-        .agg(*named(line=rf"array_join({in_order}, '\n')")),
-        "joined-lines",
-    )
-    return lines.join(members, "line_no", "left_anti").select("line_no", "line").union(joined)
-
-
-def _record_edges(lines: DataFrame) -> DataFrame:
-    """The line_no of the first and of the last line of each record that has several.
-
-    Each block follows its own quotes, and then only needs to learn whether it starts inside one.
-    """
-    marks = lines.where("opens OR settles").select("block", "line_no", "opens", "settles")
-    in_block = _chained(marks, "PARTITION BY block ORDER BY line_no")
-    # One row per block of about 128 MB.
-    blocks = in_block.groupBy("block").agg(
-        *named(opens="max_by(open_after, line_no)", settles="any(settles)")
-    )
-    starts = _chained(blocks, "ORDER BY block").selectExpr("block", "open_before AS starts_open")
-    before = "open_before != (starts_open AND NOT settled_before)"
-    after = "open_after != (starts_open AND NOT settled_before AND NOT settles)"
-    placed = in_block.join(F.broadcast(starts), "block")
-    return placed.where(f"({before}) != ({after})").select("line_no")
-
-
-def _chained(parts: DataFrame, order: str) -> DataFrame:
-    """Follow the quotes through consecutive lines or blocks, supposing that they start outside.
-
-    Adds open_before and open_after, and settled_before: whether an earlier part has made that
-    supposition irrelevant.
-    """
-    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    counted = with_columns(parts, flips=f"count_if(opens) {so_far}")
-    forgotten = f"max(IF(settles, flips - CAST(opens AS INT), 0)) {so_far}"
-    after = with_columns(
-        counted,
-        open_after=f"(flips - {forgotten}) % 2 = 1",
-        settled_before=f"count_if(settles) {so_far} > CAST(settles AS INT)",
-    )
-    return with_columns(after, open_before=f"lag(open_after, 1, false) OVER ({order})")
+    return records.where("line_no > 0").select("line_no", *named(**cells))

@@ -7,16 +7,22 @@ import random
 import pytest
 
 from subtide.schemas import CHURN_EVENTS
+from subtide.sources import csv_records
 from subtide.sources.csv_export import find_csv, scan_csv
 from tests.helpers import settings, tuples
 
 HEADER = "churn_event_id,account_id,feedback_text\n"
 COLUMNS = ("churn_event_id", "account_id", "feedback_text")
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
+TINY_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "300",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.files.maxPartitionNum": "16",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def scan(spark, folder, text: str):
-    path = folder / "Churn [final].csv"
+    path = folder / "_Churn [final].csv"
     path.write_bytes(text.encode())
     with settings(spark, TINY_BLOCKS):
         return scan_csv(spark, str(path), CHURN_EVENTS).orderBy("line_no")
@@ -39,14 +45,14 @@ def test_records_that_cross_blocks_come_back_whole_and_in_order(spark, tmp_path,
     ]
 
 
-def test_line_numbers_are_those_of_the_file(spark, tmp_path):
+def test_records_are_numbered_from_1_without_empty_lines(spark, tmp_path):
     text = "\ufeff\n Account ID ,extra,CHURN_EVENT_ID\r\n" + "".join(
         f'"a, inc",x,{number}\r\n\r\n' for number in range(3, 200, 2)
     )
     records = scan(spark, tmp_path, text)
     assert dict(records.dtypes) == CHURN_EVENTS.raw.columns
     assert tuples(records, "line_no", *COLUMNS) == [
-        (number, str(number), "a, inc", None) for number in range(3, 200, 2)
+        (number // 2, str(number), "a, inc", None) for number in range(3, 200, 2)
     ]
 
 
@@ -63,6 +69,12 @@ def test_unusable_files_are_refused(spark, tmp_path, text, complaint):
         scan(spark, tmp_path, text)
 
 
+def test_the_text_between_two_stray_quotes_is_not_taken_for_a_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    with pytest.raises(ValueError, match="Record 2 .* stray quote"):
+        scan(spark, tmp_path, HEADER + '1,a,b\n2,a,"b\n' + "3,a,b\n" * 200 + '4,a,"b\n')
+
+
 def test_the_first_matching_name_is_chosen(spark, tmp_path):
     for name in ("churn.csv", "CRM_Churn.csv", "A_churn.CSV", "Accounts.csv"):
         (tmp_path / name).touch()
