@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from subtide.functions.columns import labelled_rows, named, with_columns
 from subtide.functions.dates import month_start
 from subtide.functions.numeric import percent
-from subtide.operators.skew import salted_join
 from subtide.schemas import Tables
 
 # 2^14 HyperLogLog registers take 8 kB and have a standard error of 0.8%, a sixth of 5%.
@@ -23,13 +22,18 @@ _ACCOUNT_SKETCH = f"hll_sketch_agg(xxhash64(account_id), {SKETCH_BITS})"
 
 
 def approx_feature_reach(tables: Tables) -> DataFrame:
-    """Usage rows and estimated accounts per feature, for each month, each year and 'all'."""
+    """Usage rows and estimated accounts per feature, for each month, each year and 'all'.
+
+    Usage names no account, so it is counted per subscription before it is joined to the owners.
+    """
     usage = tables["feature_usage"].where("feature_name IS NOT NULL")
     owners = tables["subscriptions"].select("subscription_id", "account_id")
     monthly = (
-        salted_join(usage, owners, ["subscription_id"], "inner", spread_by="usage_id")
-        .groupBy("feature_name", *named(month=month_start("usage_date")))
-        .agg(*named(usage_rows="count(*)", accounts=_ACCOUNT_SKETCH))
+        usage.groupBy("subscription_id", "feature_name", *named(month=month_start("usage_date")))
+        .agg(*named(usage_rows="count(*)"))
+        .join(owners, "subscription_id")
+        .groupBy("feature_name", "month")
+        .agg(*named(usage_rows="sum(usage_rows)", accounts=_ACCOUNT_SKETCH))
     )
     periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all'))"
     measures = named(
