@@ -36,8 +36,8 @@ def parse_number(text: str, kind: str) -> str:
     )
 
 
-def number_outside(text: str, kind: str, low: int, high: int | None = None) -> str:
-    """Whether the text is a readable number that lies outside the bounds before it is rounded.
+def number_outside(text: str, low: int, high: int | None = None) -> str:
+    """Whether the text is a number, of any size, that lies outside the bounds before rounding.
 
     The double notices magnitudes too small for the decimal, and the decimal notices digits too
     far behind the point for the double.
@@ -45,7 +45,8 @@ def number_outside(text: str, kind: str, low: int, high: int | None = None) -> s
     readings = (f"CAST({text} AS DOUBLE)", parse_number(text, "decimal(38,28)"))
     limits = [f"< {low}"] if high is None else [f"< {low}", f"> {high}"]
     beyond = " OR ".join(f"{reading} {limit}" for reading in readings for limit in limits)
-    return f"IF({parse_number(text, kind)} IS NULL, false, {beyond})"
+    is_number = f"{text} RLIKE r'{_PLAIN_NUMBER}|{_EXPONENT_NUMBER}'"
+    return f"IF({is_number}, coalesce({beyond}, false), false)"
 
 
 def parse_time(text: str, kind: str, formats: Sequence[str] = ()) -> str:

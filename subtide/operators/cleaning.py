@@ -59,9 +59,11 @@ CATEGORIES = {
 }
 
 
-def clean_tables(raw: Tables, specs: Sequence[TableSpec] = EXPORT_TABLES) -> Tables:
+def clean_tables(
+    raw: Tables, specs: Sequence[TableSpec] = EXPORT_TABLES, date_formats: Sequence[str] = ()
+) -> Tables:
     """The tables of an export, cleaned."""
-    return {spec.name: clean_table(raw, spec) for spec in specs}
+    return {spec.name: clean_table(raw, spec, date_formats) for spec in specs}
 
 
 def clean_table(raw: Tables, spec: TableSpec, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -170,12 +172,12 @@ def null_inverted_ranges(rows: DataFrame, period: Period) -> DataFrame:
     return with_columns(marked, **{period.end: f"IF(was_inverted, NULL, {period.end})"})
 
 
-def null_out_of_range(records: DataFrame, bounds: Bounds, kind: str) -> DataFrame:
+def null_out_of_range(records: DataFrame, bounds: Bounds) -> DataFrame:
     """Null a number outside its bounds, and note that in ``was_out_of_range``.
 
-    The column must still be text, because rounding it to ``kind`` would pull -0.001 up to 0.
+    The column must still be text, because rounding it would pull -0.001 up to 0.
     """
-    outside = number_outside(bounds.column, kind, bounds.low, bounds.high)
+    outside = number_outside(bounds.column, bounds.low, bounds.high)
     marked = with_columns(records, was_out_of_range=outside)
     return with_columns(marked, **{bounds.column: f"IF(was_out_of_range, NULL, {bounds.column})"})
 
@@ -185,7 +187,7 @@ def type_records(
 ) -> DataFrame:
     """Type, standardise and repair the normalised cells of a table. No record is dropped."""
     if bounds := BOUNDS.get(spec.name):
-        records = null_out_of_range(records, bounds, spec.columns[bounds.column])
+        records = null_out_of_range(records, bounds)
     typed = (
         records.transform(coerce_flags, spec.flags)
         .transform(coerce_numbers, spec.numbers)
@@ -204,12 +206,20 @@ def drop_orphans(
 
 
 def match_parents(
-    rows: DataFrame, raw: Tables, spec: TableSpec, how: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    raw: Tables,
+    spec: TableSpec,
+    how: str,
+    within: Sequence[str] = (),
+    parent_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Join the rows of a child table to the ``surviving_ids`` of its parent."""
+    """Join the rows of a child table to the ``surviving_ids`` of its parent.
+
+    A caller that has those already passes them as ``parent_ids``.
+    """
     return salted_join(
         rows,
-        surviving_ids(raw, spec.parent, within),
+        parent_ids or surviving_ids(raw, spec.parent, within),
         [*within, spec.parent.key],
         how,
         spread_by="line_no",

@@ -1,12 +1,14 @@
 """Cleaning the raw export, and showing what the cleaning did."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.concurrency import map_together, run_together
+from subtide.concurrency import run_together
 from subtide.operators import cleaning_audit as audit
 from subtide.operators.cleaning import clean_table
+from subtide.operators.cleaning_audit import audit_export, kept_tables
 from subtide.operators.quality import row_counts
 from subtide.operators.reshape import union_all
 from subtide.schemas import (
@@ -17,41 +19,49 @@ from subtide.schemas import (
     SUBSCRIPTIONS,
     SUPPORT_TICKETS,
     Tables,
-    TableSpec,
 )
 from subtide.sources.csv_export import read_csv_export
 from subtide.sources.csv_reports import read_report, write_report
-from subtide.sources.outputs import replacement
-from subtide.sources.parquet import read_raw_tables
+from subtide.sources.outputs import Output, Update
+from subtide.sources.parquet import read_raw_tables, read_tables
 from subtide.sources.scratch import materialize, output_folder
-from subtide.sources.warehouse import Warehouse
 
 QUALITY_LOG = "data_quality_log"
 
 
-def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_accounts(
+    spark: SparkSession, data_dir: str, csv: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One typed row per account, with its categories in their standard spelling."""
-    return clean_table(read_raw_tables(spark, data_dir), ACCOUNTS)
+    return clean_table(read_export(spark, data_dir, csv), ACCOUNTS, date_formats)
 
 
-def clean_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_subscriptions(
+    spark: SparkSession, data_dir: str, csv: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The typed subscriptions of known accounts, without negative MRR or ends before starts."""
-    return clean_table(read_raw_tables(spark, data_dir), SUBSCRIPTIONS)
+    return clean_table(read_export(spark, data_dir, csv), SUBSCRIPTIONS, date_formats)
 
 
-def clean_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_feature_usage(
+    spark: SparkSession, data_dir: str, csv: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The typed usage records of surviving subscriptions, without negative counts."""
-    return clean_table(read_raw_tables(spark, data_dir), FEATURE_USAGE)
+    return clean_table(read_export(spark, data_dir, csv), FEATURE_USAGE, date_formats)
 
 
-def clean_support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_support_tickets(
+    spark: SparkSession, data_dir: str, csv: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The typed tickets of known accounts, without impossible close times and scores."""
-    return clean_table(read_raw_tables(spark, data_dir), SUPPORT_TICKETS)
+    return clean_table(read_export(spark, data_dir, csv), SUPPORT_TICKETS, date_formats)
 
 
-def clean_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_churn_events(
+    spark: SparkSession, data_dir: str, csv: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The typed churn events of known accounts, with reason codes in lower case."""
-    return clean_table(read_raw_tables(spark, data_dir), CHURN_EVENTS)
+    return clean_table(read_export(spark, data_dir, csv), CHURN_EVENTS, date_formats)
 
 
 def clean_export(
@@ -63,39 +73,70 @@ def clean_export(
 ) -> DataFrame:
     """Write the five clean tables and the quality log, in place of earlier ones.
 
+    ``output`` can then be given to the analyses as their folder of tables.
+
     Returns, per table, the rows read, the rows removed by each rule and the rows written.
     """
     output = output_folder(spark, output, "clean-export")
     audited = audit_export(read_export(spark, data_dir, csv), date_formats=date_formats)
-    written, _ = run_together(
-        spark,
-        lambda: Warehouse(spark, output).load(kept_tables(audited)),
-        lambda: write_quality_log(audited, output),
-    )
+    with Output(spark, output).update() as update:
+        _stage_export(audited, update)
     tallies = union_all(audit.tally(audited[spec.name], spec) for spec in EXPORT_TABLES)
-    counted = row_counts(written).toDF("table_name", "rows_out")
+    counted = row_counts(read_tables(spark, output, EXPORT_TABLES)).toDF("table_name", "rows_out")
     return tallies.join(counted, "table_name").select(
         "table_name", "rows_in", *audit.REMOVALS, "rows_out"
     )
 
 
-def data_quality_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def audit_csv_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Clean five CSV files, and list every record that was dropped and every value that was lost.
+
+    Writes the clean tables, and as CSV the quality log, the unreadable counts and those findings.
+    """
+    output = output_folder(spark, output, "csv-audit")
+    raw = read_csv_export(spark, data_dir)
+    audited = audit_export(raw, date_formats=date_formats)
+    findings = materialize(audit.findings(raw, audited), "findings")
+    sheets = {
+        "findings": findings.orderBy("table_name", "record_no", "column_name"),
+        "unreadable_value_counts": _unreadable_counts(raw, date_formats).repartition(1),
+    }
+    with Output(spark, output).update() as update:
+        run_together(
+            spark,
+            partial(_stage_export, audited, update),
+            *(partial(write_report, rows, update.folder(name)) for name, rows in sheets.items()),
+        )
+    return findings
+
+
+def data_quality_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv: bool = False,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Write and return the log: each kind of problem that cleaning finds, with its count."""
-    raw = read_raw_tables(spark, data_dir)
-    audited = {spec.name: audit.audit_table(raw, spec) for spec in EXPORT_TABLES}
+    audited = audit_export(read_export(spark, data_dir, csv), date_formats=date_formats)
     return write_quality_log(audited, output_folder(spark, output, "quality-log"))
 
 
-def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record that cleaning removes, with the rule that removes it."""
-    raw = read_raw_tables(spark, data_dir)
-    return union_all(audit.rejected_rows(raw, spec) for spec in EXPORT_TABLES)
+def rejected_export_rows(spark: SparkSession, data_dir: str, csv: bool = False) -> DataFrame:
+    """Every raw record that cleaning removes, with the rule that removes it.
 
+    No record is removed for its dates, so their formats do not matter here.
+    """
+    return audit.rejected_rows(read_export(spark, data_dir, csv)).drop("parent_id")
 
-def unreadable_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def unreadable_value_counts(
+    spark: SparkSession, data_dir: str, csv: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """How many flags, numbers and dates typing silently turns into nulls, per column."""
-    raw = read_raw_tables(spark, data_dir)
-    return union_all(audit.unreadable_values(raw, spec) for spec in EXPORT_TABLES)
+    return _unreadable_counts(read_export(spark, data_dir, csv), date_formats)
 
 
 def read_export(spark: SparkSession, folder: str, csv: bool) -> Tables:
@@ -103,28 +144,29 @@ def read_export(spark: SparkSession, folder: str, csv: bool) -> Tables:
     return read_csv_export(spark, folder) if csv else read_raw_tables(spark, folder)
 
 
-def audit_export(
-    raw: Tables, within: Sequence[str] = (), date_formats: Sequence[str] = ()
-) -> Tables:
-    """Audit the five raw tables side by side, once, for all the outputs that follow from them."""
-
-    def audited(spec: TableSpec) -> tuple[str, DataFrame]:
-        rows = audit.audit_table(raw, spec, within, date_formats)
-        return spec.name, materialize(rows, f"audited-{spec.name}")
-
-    return dict(map_together(raw[ACCOUNTS.name].sparkSession, audited, EXPORT_TABLES))
-
-
-def kept_tables(audited: Tables, within: Sequence[str] = ()) -> Tables:
-    """The five clean tables in an audited export."""
-    return {spec.name: audit.kept_rows(audited[spec.name], spec, within) for spec in EXPORT_TABLES}
+def write_quality_log(audited: Tables, output: str) -> DataFrame:
+    """Replace the log at ``output``, and return it as written."""
+    spark = audited[ACCOUNTS.name].sparkSession
+    with Output(spark, output).update() as update:
+        stage_quality_log(audited, update)
+    columns = "table_name string, issue string, issue_count bigint"
+    return read_report(spark, f"{output}/{QUALITY_LOG}", columns)
+
+
+def stage_quality_log(audited: Tables, update: Update) -> None:
+    """Make the CSV log, headed table, issue, count, part of an update."""
+    # There are 31 kinds of issue, so the log is one small file.
+    entries = audit.quality_log(audited).toDF("table", "issue", "count").repartition(1)
+    write_report(entries.sortWithinPartitions("table", "issue"), update.folder(QUALITY_LOG))
+
+
+def _stage_export(audited: Tables, update: Update) -> None:
+    run_together(
+        audited[ACCOUNTS.name].sparkSession,
+        partial(stage_quality_log, audited, update),
+        *(partial(update.replace, name, rows) for name, rows in kept_tables(audited).items()),
+    )
 
 
-def write_quality_log(audited: Tables, output: str) -> DataFrame:
-    """Replace the CSV log, headed table, issue, count, and return it as written."""
-    log = audit.quality_log(audited)
-    with replacement(log.sparkSession, output, QUALITY_LOG) as path:
-        # There are 31 kinds of issue, so the log is one small file.
-        entries = log.toDF("table", "issue", "count").repartition(1)
-        write_report(entries.sortWithinPartitions("table", "issue"), path)
-    return read_report(log.sparkSession, f"{output}/{QUALITY_LOG}", log.schema)
+def _unreadable_counts(raw: Tables, date_formats: Sequence[str]) -> DataFrame:
+    return union_all(audit.unreadable_values(raw, spec, date_formats) for spec in EXPORT_TABLES)

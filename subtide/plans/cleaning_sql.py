@@ -58,8 +58,8 @@ def _is_inverted(spec: TableSpec, start: str, end: str) -> str:
     return f"{reading(spec, end)} < {reading(spec, start)}"
 
 
-def _is_outside(spec: TableSpec, name: str, test: str) -> str:
-    return f"{reading(spec, name)} IS NOT NULL AND try_cast({name} AS DOUBLE) {test}"
+def _is_outside(name: str, test: str) -> str:
+    return f"regexp_full_match({name}, '{_NUMBER}') AND try_cast({name} AS DOUBLE) {test}"
 
 
 # Per repaired column: when its value is set to null, and how the log words that.
@@ -68,14 +68,14 @@ REPAIRS = {
         _is_inverted(SUBSCRIPTIONS, "start_date", "end_date"),
         "end_date before start_date",
     ),
-    "mrr_amount": (_is_outside(SUBSCRIPTIONS, "mrr_amount", "< 0"), "negative MRR"),
-    "usage_count": (_is_outside(FEATURE_USAGE, "usage_count", "< 0"), "negative usage_count"),
+    "mrr_amount": (_is_outside("mrr_amount", "< 0"), "negative MRR"),
+    "usage_count": (_is_outside("usage_count", "< 0"), "negative usage_count"),
     "closed_at": (
         _is_inverted(SUPPORT_TICKETS, "submitted_at", "closed_at"),
         "closed before submitted",
     ),
     "satisfaction_score": (
-        _is_outside(SUPPORT_TICKETS, "satisfaction_score", "NOT BETWEEN 1 AND 5"),
+        _is_outside("satisfaction_score", "NOT BETWEEN 1 AND 5"),
         "CSAT outside 1-5",
     ),
 }
@@ -188,3 +188,29 @@ UNREADABLE_VALUE_COUNTS = " UNION ALL ".join(
     for name, kind in spec.columns.items()
     if kind != "string"
 )
+
+
+def _findings(spec: TableSpec) -> str:
+    """What is removed from a table or lost in it, with each record's place from 1."""
+    parent_key = spec.id_columns[-1]
+    cases = [
+        (spec.key, "fate", "fate NOT IN ('kept', 'orphan')"),
+        (parent_key, "fate", "fate = 'orphan'"),
+    ]
+    for name in (*spec.flags, *spec.numbers, *spec.times):
+        repaired = f"({REPAIRS[name][0]}) IS TRUE" if name in REPAIRS else "false"
+        repair = "inverted_range" if name in spec.times else "out_of_range"
+        is_lost = f"{name} IS NOT NULL AND ({repaired} OR ({reading(spec, name)}) IS NULL)"
+        cause = f"if({repaired}, '{repair}', 'unreadable')"
+        cases.append((name, cause, f"fate = 'kept' AND {is_lost}"))
+    listed = ", ".join(
+        f"if({applies}, {{'column_name': '{name}', 'finding': {cause}, 'cell': {name}}}, NULL)"
+        for name, cause, applies in cases
+    )
+    return f"""SELECT '{spec.name}' AS table_name, record_no, found.* FROM (
+        SELECT record_no, unnest([{listed}]) AS found
+        FROM (SELECT *, row_number() OVER (ORDER BY line_no) AS record_no FROM {fates(spec)})
+    ) WHERE found IS NOT NULL"""
+
+
+EXPORT_FINDINGS = " UNION ALL ".join(map(_findings, EXPORT_TABLES))

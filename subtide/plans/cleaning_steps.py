@@ -73,6 +73,8 @@ def null_inverted_ranges(
     spark: SparkSession, data_dir: str, spec: TableSpec = SUBSCRIPTIONS
 ) -> DataFrame:
     """The records with typed times, and was_inverted where an end before its start was nulled."""
+    if spec.name not in cleaning.PERIODS:
+        raise ValueError(f"Only {' and '.join(cleaning.PERIODS)} have a start and an end.")
     dated = coerce_dates(spark, data_dir, spec)
     return cleaning.null_inverted_ranges(dated, cleaning.PERIODS[spec.name])
 
@@ -81,9 +83,10 @@ def null_out_of_range(
     spark: SparkSession, data_dir: str, spec: TableSpec = SUBSCRIPTIONS
 ) -> DataFrame:
     """The records, with was_out_of_range where a number outside its bounds was nulled."""
-    bounds = cleaning.BOUNDS[spec.name]
+    if spec.name not in cleaning.BOUNDS:
+        raise ValueError(f"Only {', '.join(cleaning.BOUNDS)} have a number with bounds.")
     records = normalize_nulls(spark, data_dir, spec)
-    return cleaning.null_out_of_range(records, bounds, spec.columns[bounds.column])
+    return cleaning.null_out_of_range(records, cleaning.BOUNDS[spec.name])
 
 
 def drop_orphans(spark: SparkSession, data_dir: str, spec: TableSpec = SUBSCRIPTIONS) -> DataFrame:

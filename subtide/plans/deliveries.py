@@ -12,7 +12,7 @@ from subtide.functions.columns import with_columns
 from subtide.operators import cleaning_audit as audit
 from subtide.operators.lookups import lookup_table
 from subtide.operators.reshape import union_all
-from subtide.plans.cleaning import QUALITY_LOG, audit_export, kept_tables
+from subtide.plans.cleaning import QUALITY_LOG
 from subtide.schemas import EXPORT_TABLES, Tables
 from subtide.sources import deliveries
 from subtide.sources.files import literal_path
@@ -66,12 +66,12 @@ def ingest_files(files: DataFrame, output: str, date_formats: Sequence[str] = ()
         deliveries.read_records(files, screened.where("accepted")), "records", ["table_name"]
     )
     raw = {spec.name: deliveries.raw_table(records, spec) for spec in EXPORT_TABLES}
-    audited = audit_export(raw, _PER_FOLDER, date_formats)
+    audited = audit.audit_export(raw, _PER_FOLDER, date_formats)
 
     receipts = materialize(_receipts(screened, audited), "receipts")
     accepted = lookup_table(screened.where("accepted").select("folder").distinct(), "accepted")
     parts = {
-        **kept_tables(audited, _PER_FOLDER),
+        **audit.kept_tables(audited, _PER_FOLDER),
         QUALITY_LOG: audit.quality_log(audited, _PER_FOLDER),
     }
     with Output(spark, output).update() as update:

@@ -32,7 +32,7 @@ def test_each_record_falls_to_the_first_rule_that_applies(spark):
         {"seats": "2"},
     ]
     raw = make_export(spark, accounts=records)
-    assert dict(tuples(audit.rejected_rows(raw, ACCOUNTS), "line_no", "reason")) == {
+    assert dict(tuples(audit.rejected_rows(raw), "line_no", "reason")) == {
         2: "exact_duplicate",
         3: "duplicate_id",
         4: "header_row",

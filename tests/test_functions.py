@@ -124,12 +124,13 @@ def test_amounts_are_rounded_once(spark):
 
 def test_bounds_apply_before_rounding_and_only_to_readable_numbers(spark):
     scores = {
-        **dict.fromkeys(["0.96", "5.04", "5.00000000000000000001", "-1", "1e1"], True),
-        **dict.fromkeys(["1", "5", "50e-1", "good", "100", None], False),
+        **dict.fromkeys(["0.96", "5.04", "5.00000000000000000001", "-1", "1e1", "100"], True),
+        **dict.fromkeys(["1", "5", "50e-1", "good", None], False),
     }
-    assert_reads(spark, number_outside("text", "decimal(3,1)", 1, 5), scores)
+    assert_reads(spark, number_outside("text", 1, 5), scores)
     counts = {"-0.1": True, "-1e-200": True, "-0": False, "-0.0e5": False, "-12d": False}
-    assert_reads(spark, number_outside("text", "int", 0), counts)
+    counts |= {"-1e15": True, "1e15": False}
+    assert_reads(spark, number_outside("text", 0), counts)
 
 
 def test_times(spark):

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 import statistics
+from collections import Counter
 
 import pytest
 
@@ -14,6 +15,7 @@ from subtide.operators.ordering import exact_medians, running_totals, with_ntile
 from subtide.operators.skew import hot_keys, salted_join
 from subtide.plans import product, revenue
 from subtide.plans.reports import BUSINESS_REPORTS
+from subtide.sources import scratch
 from subtide.sources.parquet import read_tables
 from tests.helpers import AS_IF_LARGE, assert_same_rows, settings, tuples
 
@@ -113,6 +115,26 @@ def test_the_largest_tables_are_scanned_once(spark, sample_dir, capsys):
         assert plan_of(job(spark, sample_dir), capsys).count("ReadSchema") == 1
 
 
+def test_estimated_reach_scans_usage_once(spark, sample_dir, capsys):
+    assert plan_of(product.approx_feature_reach(spark, sample_dir), capsys).count("ReadSchema") == 2
+
+
+@pytest.mark.parametrize(("job", "scans"), [("clean_export", 2), ("rejected_export_rows", 1)])
+def test_cleaning_does_not_keep_reading_the_export(spark, sample_dir, capsys, monkeypatch, job, scans):
+    def explaining(rows, *more):
+        rows.explain("formatted")
+        return store(rows, *more)
+
+    store = scratch.store
+    monkeypatch.setattr(scratch, "store", explaining)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = plan_of(find_jobs()[job](spark, sample_dir), capsys)
+    # A scan that stands twice in one plan feeds one reused broadcast, and runs once.
+    per_plan = (set(re.findall(r"(raw_\w+)\.parquet]\s+(.*)", p)) for p in plans.split("== Physical"))
+    tables = Counter(table for found in per_plan for table, _ in found)
+    assert len(tables) == 5 and max(tables.values()) == scans
+
+
 def test_shared_facts_spare_the_reports_the_usage_table(spark, sample_dir, capsys):
     tables = with_shared_facts(read_tables(spark, sample_dir))
     for report in BUSINESS_REPORTS.values():
