@@ -2,11 +2,39 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
+from subtide.concurrency import run_together
 from subtide.functions.columns import with_columns
 from subtide.functions.dates import date_literal
-from subtide.operators.accounts import churn_facts, with_facts
+from subtide.model.classifier import Boosting, score_examples, train_churn_model
+from subtide.model.split import with_label
+from subtide.operators.accounts import account_activity, churn_facts, with_facts
 from subtide.operators.incremental import split_by_date
 from subtide.schemas import Tables
+from subtide.sources.scratch import materialize
+
+
+def forecast(
+    tables: Tables, cutoff: date, horizon_days: int, boosting: Boosting = Boosting()
+) -> DataFrame | None:
+    """Scored examples from a model that knows nothing from ``cutoff`` on; None if it has no churn.
+
+    The 'train' rows are the accounts one horizon before the cut-off, and the 'test' rows those at
+    the cut-off. Each is labelled by whether it churned in the horizon that followed.
+    """
+
+    def examples(day: date, split: str) -> DataFrame:
+        facts = account_activity(rewind(tables, day, horizon_days))
+        return materialize(with_columns(with_label(facts), split=f"'{split}'"), "examples")
+
+    past, present = run_together(
+        tables["accounts"].sparkSession,
+        lambda: examples(cutoff - timedelta(days=horizon_days), "train"),
+        lambda: examples(cutoff, "test"),
+    )
+    model = train_churn_model(past, boosting=boosting)
+    return None if model is None else score_examples(model, past.unionByName(present)).scored
 
 
 def rewind(tables: Tables, cutoff: date, horizon_days: int) -> Tables:

@@ -21,10 +21,11 @@ from subtide.operators import (
     support,
 )
 from subtide.operators.reshape import union_all
+from subtide.plans.risk import MODEL
 from subtide.schemas import Tables
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.files import Folder
-from subtide.sources.outputs import replacement
+from subtide.sources.outputs import Output, Update
 from subtide.sources.parquet import read_tables
 from subtide.sources.scratch import output_folder
 
@@ -73,19 +74,24 @@ def write_reports(
     The two event reports need ``events``, and the three model reports need accounts of both
     labels. A report that is left out is absent from the new set, never left over from the old.
     """
+    with Output(tables["accounts"].sparkSession, output).update() as update:
+        stage_reports(tables, update, events, boosting)
+    return f"{output}/{REPORTS}"
+
+
+def stage_reports(tables: Tables, update: Update, events: bool, boosting: Boosting) -> None:
+    """Make a new set of reports, and the model behind their scores, part of an update."""
     spark, tables = tables["accounts"].sparkSession, accounts.with_shared_facts(tables)
     reports = {**BUSINESS_REPORTS, **(EVENT_REPORTS if events else {})}
-    with replacement(spark, output, REPORTS) as folder:
 
-        def write(name: str, report: Callable[[Tables], DataFrame]) -> None:
-            write_report(report(tables), f"{folder}/{name}")
+    def write(name: str, report: Callable[[Tables], DataFrame]) -> None:
+        write_report(report(tables), f"{update.folder(REPORTS)}/{name}")
 
-        run_together(
-            spark,
-            lambda: _write_model_reports(tables, folder, boosting),
-            *(partial(write, name, report) for name, report in reports.items()),
-        )
-    return f"{output}/{REPORTS}"
+    run_together(
+        spark,
+        lambda: _stage_model_reports(tables, update, boosting),
+        *(partial(write, name, report) for name, report in reports.items()),
+    )
 
 
 def measure_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,15 +108,16 @@ def measure_reports(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map_together(spark, measure, Folder(spark, folder).names()))
 
 
-def _write_model_reports(tables: Tables, folder: str, boosting: Boosting) -> None:
+def _stage_model_reports(tables: Tables, update: Update, boosting: Boosting) -> None:
     fitted = fit_and_score(tables, boosting)
     if fitted is None:
         return
-    scores = evaluation.risk_scores(fitted.scored)
+    folder, scores = update.folder(REPORTS), evaluation.risk_scores(fitted.scored)
     summary = evaluation.model_summary(fitted.model.importances(), fitted.scored)
     run_together(
         scores.sparkSession,
         lambda: write_report(scores, f"{folder}/risk_scores_all"),
         lambda: write_report(scores.limit(SHORTLIST_ACCOUNTS), f"{folder}/risk_scores"),
         lambda: write_report(summary, f"{folder}/model_summary"),
+        lambda: fitted.model.save(update.folder(MODEL)),
     )

@@ -5,9 +5,10 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from subtide.model import classifier, evaluation, inputs
-from subtide.model.backtest import rewind
+from subtide.model.backtest import forecast, rewind
 from subtide.model.classifier import Boosting, ChurnModel
 from subtide.model.split import stratified_split
 from subtide.operators.accounts import account_activity
@@ -234,3 +235,42 @@ def test_one_label_gives_no_rows_but_the_same_columns(spark, tmp_path, job):
     without = job(spark, write_tables(tmp_path / "one", accounts=stayed))
     both = write_tables(tmp_path / "both", accounts=[*stayed, {"churn_flag": 1}])
     assert without.isEmpty() and without.dtypes == job(spark, both, boosting=FEW_TREES).dtypes
+
+
+def test_a_saved_model_answers_the_further_questions(spark, awkward_dir, tmp_path, monkeypatch):
+    fitted = classifier.fit_and_score(read_tables(spark, awkward_dir), FEW_TREES)
+    risk.churn_risk_scores(spark, awkward_dir, str(tmp_path), FEW_TREES)
+    monkeypatch.delattr(classifier, "train_churn_model")
+    scores = evaluation.risk_scores(fitted.scored)
+    answers = {
+        risk.holdout_auc: evaluation.holdout_report(fitted.scored),
+        risk.roc_points: evaluation.roc_points(fitted.scored),
+        risk.model_summary: evaluation.model_summary(fitted.model.importances(), fitted.scored),
+        risk.total_mrr_at_risk: evaluation.total_mrr_at_risk(scores),
+    }
+    for job, expected in answers.items():
+        saved = job(spark, awkward_dir, model=f"{tmp_path}/churn_model")
+        assert_same_rows(tuples(saved), tuples(expected))
+
+
+def test_thousands_of_levels_give_sparse_rows(spark):
+    accounts = [{"industry": f"{n:04d}", "country": "AB"[n % 2], "seats": 7} for n in range(3_000)]
+    facts = account_activity(make_tables(spark, accounts=accounts))
+    vectors = dict(tuples(inputs.InputLayout.learn(facts).with_vector(facts), "industry", "features"))
+    assert all(isinstance(vector, SparseVector) for vector in vectors.values())
+    assert vectors["0000"] == SparseVector(3_011, {0: 7})
+    assert vectors["0005"] == SparseVector(3_011, {0: 7, 15: 1, 3_010: 1})
+
+
+def test_churn_after_the_cutoff_changes_no_probability(spark, sample_dir):
+    tables, cutoff = dict(read_tables(spark, sample_dir)), date(2025, 7, 19)
+    unaware = {**tables, "churn_events": tables["churn_events"].where(f"churn_date < '{cutoff}'")}
+    known, blind = (
+        sorted(tuples(scored.where("split = 'test'"), "account_id", "churn_probability", "label"))
+        for scored in (forecast(each, cutoff, 180, FEW_TREES) for each in (tables, unaware))
+    )
+    assert [row[:2] for row in known] == [row[:2] for row in blind]
+    assert any(row[2] for row in known) and not any(row[2] for row in blind)
+    report = risk.churn_backtest(spark, sample_dir, boosting=FEW_TREES).first()
+    assert report.test_accounts == len(known)
+    assert report.test_auc == pytest.approx(pairwise_auc([row[1:] for row in known]))
