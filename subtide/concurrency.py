@@ -14,13 +14,15 @@ Result = TypeVar("Result")
 MAX_ACTIONS = 6
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int = MAX_ACTIONS
+) -> list[Result]:
     """Run the actions side by side and return their results in order.
 
     Executors left idle by the tail of one job then work on the next. Each action keeps the
     caller's job group and scheduler pool. The first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(MAX_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 

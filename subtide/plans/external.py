@@ -1,35 +1,88 @@
 """Loading the tables into a relational database outside Spark."""
 
-from contextlib import nullcontext
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.concurrency import map_together
-from subtide.operators import quality
+from subtide.functions.columns import with_columns
+from subtide.operators import quality, views
+from subtide.operators.accounts import with_shared_facts
 from subtide.operators.reshape import union_all
 from subtide.operators.skew import salted_join
-from subtide.plans.warehouse import all_six
-from subtide.schemas import ACCOUNTS, ALL_TABLES, EXPORT_TABLES, Tables, TableSpec, specs_of
+from subtide.plans import REPORTING_DATE
+from subtide.plans.cleaning import clean_export
+from subtide.plans.warehouse import CONTROL_COLUMNS, all_six
+from subtide.schemas import ACCOUNTS, ALL_TABLES, EXPORT_TABLES, PRODUCT_EVENTS, Tables, TableSpec
 from subtide.sources import jdbc
+from subtide.sources.outputs import replacement
 from subtide.sources.parquet import read_tables
+from subtide.sources.scratch import materialize, output_folder
 
 # The prefix of the session settings that name the database.
 JDBC_SETTINGS = "spark.subtide.jdbc."
 
+HELD_BACK = "held_back"
+
+_ACCOUNTS_WITH_CHURN_LOG = (
+    "(SELECT churn_flag, logged.account_id IS NOT NULL AS has_churn_event FROM accounts"
+    " LEFT JOIN (SELECT DISTINCT account_id FROM churn_events) logged"
+    " ON logged.account_id = accounts.account_id) checked"
+)
+
 
 def load_external_database(
-    spark: SparkSession, data_dir: str, target: jdbc.Database | None = None, events: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: jdbc.Database | None = None,
+    events: bool = True,
 ) -> DataFrame:
-    """Recreate the tables in a relational database and bulk-load them, parents first.
+    """Bulk-load the tables into a relational database, parents first, in place of earlier ones.
 
     The database is ``target``, or else the one in the settings spark.subtide.jdbc.url, .user and
     .password. With neither, a session on one machine rehearses the load on a throwaway database.
-    Rows that a foreign key would refuse are held back, and counted in the result.
+    Rows that a foreign key would refuse are written to ``output/held_back``, and counted.
     """
     tables = all_six(read_tables(spark, data_dir, ALL_TABLES if events else EXPORT_TABLES))
-    target = target or configured_database(spark)
-    with nullcontext(target) if target else jdbc.trial_database(spark) as database:
-        return load_database(tables, database)
+    admitted = admit(tables, output_folder(spark, output, "database-load"))
+    with _opened(spark, target) as database:
+        jdbc.replace_tables(database, {spec: admitted[spec.name] for spec in ALL_TABLES})
+        sizes = {n: jdbc.query(spark, database, f"SELECT COUNT(*) FROM {n}")[0] for n in admitted}
+    return union_all(
+        tables[name].selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS rows_in",
+            f"{loaded}L AS rows_loaded",
+            f"count(*) - {loaded}L AS rows_held_back",
+        )
+        for name, loaded in sizes.items()
+    )
+
+
+def run_export_into_database(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: jdbc.Database | None = None,
+    csv: bool = False,
+    date_formats: Sequence[str] = (),
+    events: bool = True,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Clean the export, and give a relational database its tables, views and quality checks.
+
+    The database is found as by ``load_external_database``. See ``publish_external``.
+    """
+    output = output_folder(spark, output, "database-run")
+    with _opened(spark, target) as database:
+        clean_export(spark, data_dir, output, csv, date_formats)
+        event_log = read_tables(spark, data_dir, [PRODUCT_EVENTS] if events else [])
+        tables = all_six({**read_tables(spark, output, EXPORT_TABLES), **event_log})
+        return publish_external(tables, database, output, as_of)
 
 
 def configured_database(spark: SparkSession) -> jdbc.Database | None:
@@ -41,30 +94,54 @@ def configured_database(spark: SparkSession) -> jdbc.Database | None:
     return jdbc.Database(url, {name: value for name, value in login.items() if value})
 
 
-def load_database(tables: Tables, database: jdbc.Database) -> DataFrame:
-    """Replace some tables in a database. Returns rows_in, rows_loaded and rows_held_back."""
-    spark, specs = tables["accounts"].sparkSession, specs_of(tables)
+def publish_external(tables: Tables, database: jdbc.Database, output: str, as_of: date) -> DataFrame:
+    """Replace the six tables and, stored as tables, the four views, all together.
+
+    Returns the kind, name, n and control_total of each and of each check, as the database finds.
+    """
+    spark, admitted = tables[ACCOUNTS.name].sparkSession, admit(tables, output)
+    loads = {spec: admitted[spec.name] for spec in ALL_TABLES}
+    defined = views.analytical_views(with_shared_facts(admitted), as_of)
+    stored = map_together(spark, lambda name: materialize(defined[name], name), defined)
+    loads |= {TableSpec(name, dict(rows.dtypes)): rows for name, rows in zip(defined, stored)}
+    jdbc.replace_tables(database, loads)
+
+    def measure(kind: str, name: str, rows: str, column: str | None = None) -> tuple:
+        control = f", COALESCE(SUM(CAST({column} AS DECIMAL(22, 2))), 0)" if column else ""
+        n, *total = jdbc.query(spark, database, f"SELECT COUNT(*){control} FROM {rows}")
+        return kind, name, int(n), Decimal(*total) if column else None
+
+    def failing(check: quality.Check) -> str:
+        rows = _ACCOUNTS_WITH_CHURN_LOG if check.table is ACCOUNTS else check.table.name
+        return f"{rows} WHERE {check.fails}"
+
+    measures = [
+        *(measure("table", name, name, CONTROL_COLUMNS.get(name)) for name in admitted),
+        *(measure("view", name, name, column) for name, column in views.CONTROL_COLUMNS.items()),
+        *(measure("check", check.name, failing(check)) for check in quality.CHECKS),
+    ]
+    columns = "kind string, name string, n bigint, control_total decimal(22,2)"
+    return spark.createDataFrame(measures, columns)
+
+
+def admit(tables: Tables, output: str) -> Tables:
+    """The rows that the foreign keys admit. The others go to ``output/held_back``, with a reason."""
     quality.require_keys(tables)
+    admitted, refused = {spec.name: tables[spec.name] for spec in ALL_TABLES}, {}
+    for spec in filter(jdbc.has_foreign_key, ALL_TABLES):
+        key = spec.parent.key
+        parents = admitted[spec.parent.name].selectExpr(key, "true AS has_parent")
+        matched = salted_join(tables[spec.name], parents, [key], "left", spread_by=spec.key)
+        matched = materialize(matched, f"admitted-{spec.name}")
+        admitted[spec.name] = matched.where("has_parent").select(*spec.columns)
+        orphans = matched.where("has_parent IS NULL").select(*spec.columns)
+        refused[spec.name] = with_columns(orphans, reason=f"'its {key} is not loaded'")
+    spark = tables[ACCOUNTS.name].sparkSession
+    with replacement(spark, output, HELD_BACK) as folder:
+        map_together(spark, lambda name: refused[name].write.parquet(f"{folder}/{name}"), refused)
+    return admitted
 
-    def define(spec: TableSpec) -> str:
-        text_bytes = jdbc.longest_texts(tables[spec.name], spec)
-        return jdbc.table_definition(spec, text_bytes, database.dialect)
-
-    def load_with_descendants(spec: TableSpec, parents: DataFrame | None = None) -> DataFrame:
-        rows = tables[spec.name]
-        if jdbc.has_foreign_key(spec):
-            key = [spec.parent.key]
-            rows = salted_join(rows, parents.select(key), key, "left_semi", spread_by=spec.key)
-        loaded = jdbc.load_table(rows, spec, database)
-        report = tables[spec.name].selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count(*) AS rows_in",
-            f"{loaded}L AS rows_loaded",
-            f"count(*) - {loaded}L AS rows_held_back",
-        )
-        children = [child for child in specs if child.parent is spec]
-        below = map_together(spark, lambda child: load_with_descendants(child, rows), children)
-        return union_all([report, *below])
 
-    jdbc.recreate_tables(spark, database, map_together(spark, define, specs))
-    return load_with_descendants(ACCOUNTS)
+def _opened(spark: SparkSession, target: jdbc.Database | None) -> AbstractContextManager:
+    target = target or configured_database(spark)
+    return nullcontext(target) if target else jdbc.trial_database(spark)
