@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.operators import churn, cohorts, reasons
+from subtide.operators import churn, cohorts, precursors, reasons
 from subtide.plans import REPORTING_DATE
 from subtide.sources.parquet import read_tables
 
@@ -99,3 +99,15 @@ def lifetime_by_plan(spark: SparkSession, data_dir: str, as_of: date = REPORTING
 def survival_by_plan(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The share of each plan's accounts that outlast each month, allowing for young accounts."""
     return cohorts.survival_by_plan(read_tables(spark, data_dir), as_of)
+
+
+def signals_before_churn(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Usage, errors and support in the three months before accounts left, and before they stayed."""
+    return precursors.signals_before_churn(read_tables(spark, data_dir), as_of)
+
+
+def cancellation_peak_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments cancelled more in the worst month than their size and their past predict."""
+    return precursors.cancellation_peak_drivers(read_tables(spark, data_dir))

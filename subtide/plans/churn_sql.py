@@ -4,6 +4,7 @@ from subtide.plans.accounts_sql import ACCOUNT_ACTIVITY
 from subtide.plans.common_sql import (
     ACCOUNT_VALUES,
     DATA_DATE,
+    OWNED_USAGE,
     TODAY,
     average,
     churn_pct,
@@ -213,3 +214,69 @@ SELECT
         AS surviving_pct
 FROM steps
 """
+
+SIGNALS_BEFORE_CHURN = f"""
+WITH observed AS (
+    SELECT account_id, (month = churn_month) IS TRUE AS churned, months_before,
+        month - to_months(months_before) AS earlier
+    FROM (
+        SELECT account_id, unnest(range(
+            date_trunc('month', signup_date) + INTERVAL 4 MONTH,
+            date_trunc('month', {TODAY}), INTERVAL 1 MONTH
+        )) AS month
+        FROM accounts
+    )
+    LEFT JOIN (
+        SELECT account_id, date_trunc('month', min(churn_date)) AS churn_month
+        FROM churn_events GROUP BY ALL
+    ) USING (account_id), (VALUES (1), (2), (3)) lags(months_before)
+    WHERE (month > churn_month) IS NOT TRUE
+)
+SELECT churned, months_before, count(*) AS observations,
+    coalesce(sum(uses), 0) / count(*) AS avg_usage,
+    coalesce(sum(errors), 0) / count(*) AS avg_errors,
+    coalesce(sum(tickets), 0) / count(*) AS avg_tickets,
+    100 * coalesce(sum(errors), 0) / nullif(sum(uses), 0) AS error_rate_pct,
+    sum(csat)::DOUBLE / nullif(sum(scored), 0) AS avg_csat
+FROM observed
+LEFT JOIN (
+    SELECT account_id, date_trunc('month', usage_date) AS earlier,
+        sum(usage_count) AS uses, sum(error_count) AS errors
+    FROM {OWNED_USAGE} GROUP BY ALL
+) USING (account_id, earlier)
+LEFT JOIN (
+    SELECT account_id, date_trunc('month', submitted_at) AS earlier, count(*) AS tickets,
+        sum(satisfaction_score) AS csat, count(satisfaction_score) AS scored
+    FROM support_tickets GROUP BY ALL
+) USING (account_id, earlier)
+GROUP BY ALL
+"""
+
+CANCELLATION_PEAK_DRIVERS = """
+WITH terms AS (
+    SELECT a.plan_tier, industry, referral_source, billing_frequency, mrr_amount,
+        date_trunc('month', start_date) AS started, date_trunc('month', end_date) AS ended
+    FROM subscriptions JOIN accounts a USING (account_id)
+    WHERE start_date <= coalesce(end_date, start_date)
+),
+worst AS (
+    SELECT ended AS peak FROM terms WHERE ended IS NOT NULL
+    GROUP BY ended ORDER BY count(*) DESC, ended LIMIT 1
+),
+exposures AS (
+    SELECT *, unnest(generate_series(started, least(ended, peak), INTERVAL 1 MONTH)) AS month
+    FROM terms, worst
+)
+SELECT dimension, segment, peak::DATE AS peak_month,
+    count(*) FILTER (month = peak) AS exposed,
+    count(*) FILTER (month = peak AND month = ended) AS cancelled,
+    coalesce(sum(mrr_amount) FILTER (month = peak AND month = ended), 0) AS cancelled_mrr,
+    exposed * count(*) FILTER (month < peak AND month = ended)
+        / nullif(count(*) FILTER (month < peak), 0) AS expected_cancelled
+FROM (
+    SELECT *, unnest(['plan_tier', 'industry', 'referral_source', 'billing_frequency']) AS dimension,
+        unnest([plan_tier, industry, referral_source, billing_frequency]) AS segment
+    FROM exposures
+)
+GROUP BY dimension, segment, peak HAVING exposed > 0
+"""

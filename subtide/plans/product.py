@@ -1,8 +1,10 @@
 """Use of the product: features, events and early activation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.operators import engagement, estimates, features
+from subtide.operators import adoption, engagement, estimates, features
 from subtide.sources.parquet import read_tables
 
 
@@ -49,3 +51,15 @@ def early_activation(spark: SparkSession, data_dir: str) -> DataFrame:
 def activation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by early activation, as exported."""
     return engagement.activation_report(read_tables(spark, data_dir))
+
+
+def activation_path(
+    spark: SparkSession, data_dir: str, path: Sequence[str] = adoption.ONBOARDING
+) -> DataFrame:
+    """Where accounts drop out of onboarding, how long each step takes, and how they churn."""
+    return adoption.activation_path(read_tables(spark, data_dir), path)
+
+
+def feature_co_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the same accounts use, how far beyond chance, and how those accounts churn."""
+    return adoption.feature_co_adoption(read_tables(spark, data_dir))

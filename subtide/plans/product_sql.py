@@ -1,5 +1,6 @@
 """DuckDB statements of the results of ``product``, and of the counts that its estimates aim at."""
 
+from subtide.operators.adoption import ONBOARDING
 from subtide.plans.common_sql import OWNED_USAGE, churn_pct, quotient
 
 FEATURE_ADOPTION = f"""
@@ -84,3 +85,44 @@ SELECT active_first_14d, count(*) AS accounts, {churn_pct(1)} FROM {_ACTIVATED}
 ACTIVATION_REPORT = f"""
 SELECT active_first_14d, count(churn_flag) AS accounts, {churn_pct()} FROM {_ACTIVATED} GROUP BY ALL
 """
+
+_STEPS = ", ".join(
+    f"""step_{step} AS (
+        SELECT account_id, churn_flag, reached AS since, min(event_ts) AS reached
+        FROM step_{step - 1} JOIN product_events USING (account_id)
+        WHERE event_type = '{event_type}' AND event_ts >= coalesce(reached, event_ts)
+        GROUP BY account_id, churn_flag, reached
+    )"""
+    for step, event_type in enumerate(ONBOARDING, 1)
+)
+_STEP_FIGURES = " UNION ALL ".join(
+    f"""SELECT {step} AS step, '{event_type}' AS event_type, count(*) AS accounts,
+        median((epoch_us(reached) - epoch_us(since)) / 3600e6) AS median_hours,
+        100 * avg(churn_flag) AS churn_pct
+    FROM step_{step}"""
+    for step, event_type in enumerate(ONBOARDING, 1)
+)
+
+ACTIVATION_PATH = f"""
+WITH step_0 AS (SELECT account_id, churn_flag, NULL::TIMESTAMP AS reached FROM accounts), {_STEPS}
+SELECT step, event_type, accounts,
+    100 * accounts / nullif(lag(accounts) OVER (ORDER BY step), 0) AS pct_of_previous,
+    median_hours, churn_pct
+FROM ({_STEP_FIGURES})
+"""
+
+FEATURE_CO_ADOPTION = f"""
+WITH used AS (
+    SELECT *, count(*) OVER (PARTITION BY feature_name) AS reach
+    FROM (
+        SELECT DISTINCT account_id, feature_name, churn_flag
+        FROM {OWNED_USAGE} JOIN accounts USING (account_id) WHERE feature_name IS NOT NULL
+    )
+)
+SELECT a.feature_name AS feature_a, b.feature_name AS feature_b, count(*) AS accounts_both,
+    a.reach AS accounts_a, b.reach AS accounts_b,
+    count(*) * (SELECT count(DISTINCT account_id) FROM used) / (a.reach * b.reach) AS lift,
+    100 * avg(a.churn_flag) AS churn_pct
+FROM used a JOIN used b ON a.account_id = b.account_id AND a.feature_name < b.feature_name
+GROUP BY a.feature_name, b.feature_name, a.reach, b.reach
+"""
