@@ -10,9 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from subtide import plans
+from subtide.schemas import EXPORT_TABLES, TableSpec
 from subtide.session import build_session
 from subtide.sources.csv_reports import write_report
 
+
+def export_table(name: str) -> TableSpec:
+    """The table of an export that a command line names."""
+    specs = {spec.name: spec for spec in EXPORT_TABLES}
+    if name not in specs:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(specs)}")
+    return specs[name]
+
+
 # The job parameters that have a command-line option: its spelling and its argparse settings.
 OPTIONS = {
     "output": ("--output", {"required": True, "help": "the folder that the job writes to"}),
@@ -24,6 +34,10 @@ OPTIONS = {
     "as_of": ("--as-of", {"type": date.fromisoformat, "help": "the day that counts as today"}),
     "since": ("--since", {"type": date.fromisoformat, "required": True, "help": "first new day"}),
     "through": ("--through", {"type": date.fromisoformat, "help": "a day of the last month"}),
+    "model": ("--model", {"help": "the folder of a saved churn model, instead of training one"}),
+    "spec": ("--table", {"type": export_table, "help": "the raw table to apply the rule to"}),
+    "path": ("--step", {"action": "append", "help": "an event type of the path, once per step"}),
+    "batch_files": ("--batch-files", {"type": int, "help": "the most files in one micro-batch"}),
     "k": ("--top", {"type": int, "help": "the length of the ranking"}),
 }
 

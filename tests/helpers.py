@@ -73,6 +73,19 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv_export(source_dir: str, folder: Path) -> str:
+    """The raw tables of a folder as five CSV files, beside its event log."""
+    folder.mkdir()
+    (folder / "product_events.parquet").symlink_to(f"{source_dir}/product_events.parquet")
+    for spec in EXPORT_TABLES:
+        records = pq.read_table(f"{source_dir}/{spec.raw.name}.parquet").sort_by("line_no")
+        with (folder / f"crm_{spec.name}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file)
+            writer.writerow(name.replace("_", " ").title() for name in spec.columns)
+            writer.writerows([row[name] for name in spec.columns] for row in records.to_pylist())
+    return str(folder)
+
+
 def statement_of(job) -> str | None:
     """The DuckDB statement that stands beside a job, if it has one."""
     module = f"{job.__module__}_sql"

@@ -1,17 +1,21 @@
 """The report files, the whole run and the command line."""
 
-import csv
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from subtide.__main__ import build_parser, find_jobs, main
 from subtide.model.classifier import Boosting
 from subtide.plans import accounts_sql, cleaning_sql, end_to_end, reports, revenue_sql
-from subtide.schemas import EXPORT_TABLES
 from subtide.sources.csv_reports import read_report, write_report
-from tests.helpers import assert_matches_sql, csv_records, run_sql, tuples, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    csv_records,
+    run_sql,
+    tuples,
+    write_csv_export,
+    write_tables,
+)
 
 FEW_TREES = Boosting(trees=3)
 
@@ -58,18 +62,6 @@ def test_reports_left_out_of_a_rerun_do_not_linger(spark, awkward_dir, empty_dir
     assert {path.name for path in current.iterdir()} == set(sizes)
 
 
-def write_csv_export(source_dir: str, folder: Path) -> str:
-    folder.mkdir()
-    (folder / "product_events.parquet").symlink_to(f"{source_dir}/product_events.parquet")
-    for spec in EXPORT_TABLES:
-        records = pq.read_table(f"{source_dir}/{spec.raw.name}.parquet").sort_by("line_no")
-        with (folder / f"crm_{spec.name}.csv").open("w", newline="", encoding="utf-8") as file:
-            writer = csv.writer(file)
-            writer.writerow(name.replace("_", " ").title() for name in spec.columns)
-            writer.writerows([row[name] for name in spec.columns] for row in records.to_pylist())
-    return str(folder)
-
-
 def test_a_run_from_csv_recovers_from_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     export_dir, output = write_csv_export(awkward_dir, tmp_path / "export"), str(tmp_path / "out")
 
