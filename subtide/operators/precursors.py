@@ -1,5 +1,6 @@
 """What comes before churn and cancellations."""
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ def signals_before_churn(tables: Tables, as_of: date, months: int = 3) -> DataFr
     )
     spans, lags = spans.where("first <= last"), f"explode(sequence(1, {months:d}))"
     left = "IF(churn_month = last, 1, 0)"
-    outcomes = f"stack(2, true, {left}, false, last - first + 1 - {left}) AS (churned, observations)"
+    stayed = f"last - first + 1 - {left}"
+    outcomes = f"stack(2, true, {left}, false, {stayed}) AS (churned, observations)"
     observations = with_columns(spans.selectExpr(outcomes), months_before=lags)
     activity = with_columns(
         with_columns(_monthly_activity(tables).join(spans, "account_id"), months_before=lags),
@@ -100,7 +102,7 @@ def cancellation_peak_drivers(tables: Tables) -> DataFrame:
 def _monthly_activity(tables: Tables) -> DataFrame:
     """Per account and month, one row of usage sums and one of ticket sums."""
     dated = with_columns(tables["feature_usage"], month=_month("usage_date"))
-    usage = account_usage({"feature_usage": dated, "subscriptions": tables["subscriptions"]}, "month")
+    usage = account_usage(ChainMap({"feature_usage": dated}, tables), "month")
     tickets = tables["support_tickets"].groupBy("account_id", *named(month=_month("submitted_at")))
     sums = named(
         tickets="count(*)", csat="sum(satisfaction_score)", scored="count(satisfaction_score)"

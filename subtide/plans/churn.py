@@ -104,7 +104,7 @@ def survival_by_plan(spark: SparkSession, data_dir: str, as_of: date = REPORTING
 def signals_before_churn(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Usage, errors and support in the three months before accounts left, and before they stayed."""
+    """Usage, errors and support in the three months before accounts left, or stayed."""
     return precursors.signals_before_churn(read_tables(spark, data_dir), as_of)
 
 

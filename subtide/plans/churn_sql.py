@@ -274,7 +274,8 @@ SELECT dimension, segment, peak::DATE AS peak_month,
     exposed * count(*) FILTER (month < peak AND month = ended)
         / nullif(count(*) FILTER (month < peak), 0) AS expected_cancelled
 FROM (
-    SELECT *, unnest(['plan_tier', 'industry', 'referral_source', 'billing_frequency']) AS dimension,
+    SELECT *,
+        unnest(['plan_tier', 'industry', 'referral_source', 'billing_frequency']) AS dimension,
         unnest([plan_tier, industry, referral_source, billing_frequency]) AS segment
     FROM exposures
 )

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,7 +76,8 @@ def ingest_files(files: DataFrame, output: str, date_formats: Sequence[str] = ()
         QUALITY_LOG: audit.quality_log(audited, _PER_FOLDER),
     }
     with Output(spark, output).update() as update:
-        map_together(spark, lambda name: update.upsert(name, parts[name], "folder", accepted), parts)
+        upsert = partial(update.upsert, key="folder", keys=accepted)
+        map_together(spark, lambda name: upsert(name, parts[name]), parts)
         update.upsert(RECEIPTS, receipts, "folder")
     return receipts
 

@@ -94,7 +94,9 @@ def configured_database(spark: SparkSession) -> jdbc.Database | None:
     return jdbc.Database(url, {name: value for name, value in login.items() if value})
 
 
-def publish_external(tables: Tables, database: jdbc.Database, output: str, as_of: date) -> DataFrame:
+def publish_external(
+    tables: Tables, database: jdbc.Database, output: str, as_of: date
+) -> DataFrame:
     """Replace the six tables and, stored as tables, the four views, all together.
 
     Returns the kind, name, n and control_total of each and of each check, as the database finds.
@@ -125,7 +127,7 @@ def publish_external(tables: Tables, database: jdbc.Database, output: str, as_of
 
 
 def admit(tables: Tables, output: str) -> Tables:
-    """The rows that the foreign keys admit. The others go to ``output/held_back``, with a reason."""
+    """The rows that the foreign keys admit. The rest go to ``output/held_back``, with a reason."""
     quality.require_keys(tables)
     admitted, refused = {spec.name: tables[spec.name] for spec in ALL_TABLES}, {}
     for spec in filter(jdbc.has_foreign_key, ALL_TABLES):

@@ -47,7 +47,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             inside, records = outcome.inside, records + outcome.records
     if inside:
         raise ValueError(f"{path} ends inside a quoted field.")
-    joined = lines.mapInArrow(partial(_join_lines, starts), "line_no long, cut_at long, text binary")
+    columns = "line_no long, cut_at long, text binary"
+    joined = lines.mapInArrow(partial(_join_lines, starts), columns)
     pieces = materialize(
         _split(joined, "IF(cut_at IS NULL, text, NULL)").selectExpr(
             "line_no", "fields", "cut_at", "IF(cut_at IS NULL, NULL, text) AS text"

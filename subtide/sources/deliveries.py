@@ -49,7 +49,7 @@ def _hidden_csv_files(spark: SparkSession, inbox: str) -> DataFrame:
     if not paths:
         return no_rows(spark, "path string, content string")
     copies = Folder(spark, scratch_folder(spark, "csv-files"))
-    map_together(spark, lambda number: copies.add_copy(paths[number], str(number)), range(len(paths)))
+    map_together(spark, lambda n: copies.add_copy(paths[n], str(n)), range(len(paths)))
     originals = spark.createDataFrame(list(enumerate(paths)), "number int, path string")
     contents = spark.read.load(literal_path(copies.path), "binaryFile").selectExpr(
         "CAST(_metadata.file_name AS INT) AS number", "CAST(content AS STRING)"

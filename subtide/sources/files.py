@@ -35,7 +35,7 @@ class Folder:
         return self._system.exists(self._entry(name))
 
     def names(self, below: str = "") -> list[str]:
-        """The entries directly inside, or inside a subfolder, by code point; none if it is absent."""
+        """The entries directly inside, or in a subfolder, by code point; none if it is absent."""
         folder = self._entry(below) if below else self._root
         if not self._system.isDirectory(folder):
             return []

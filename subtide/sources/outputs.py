@@ -67,7 +67,8 @@ class Update:
         table = f"{self._output}/{name}"
         if Folder(self._spark, table).exists():
             leaving = keys or lookup_table(rows.select(key).distinct(), "replaced-keys")
-            located = read_output(self._spark, table, rows.schema).select(key, "_metadata.file_name")
+            stored = read_output(self._spark, table, rows.schema)
+            located = stored.select(key, "_metadata.file_name")
             hit = located.join(leaving, key, "left_semi").select("file_name").distinct()
             if files := [row.file_name for row in hit.collect()]:
                 paths = (literal_path(f"{table}/{file}") for file in files)

@@ -53,8 +53,10 @@ def test_csv_files_are_scored_like_the_raw_tables(spark, awkward_dir, csv_dir, t
 def test_named_date_formats_count_as_readable(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_accounts=[{"account_id": "a", "signup_date": "3.4.2024"}])
     formats = {"date_formats": ["d.M.yyyy"]}
-    assert str(cleaning.clean_accounts(spark, data_dir, **formats).first().signup_date) == "2024-04-03"
-    assert cleaning.unreadable_value_counts(spark, data_dir, **formats).where("unreadable > 0").isEmpty()
+    account = cleaning.clean_accounts(spark, data_dir, **formats).first()
+    assert str(account.signup_date) == "2024-04-03"
+    counts = cleaning.unreadable_value_counts(spark, data_dir, **formats)
+    assert counts.where("unreadable > 0").isEmpty()
 
 
 def test_a_rule_that_a_table_lacks_is_refused_by_name(spark, empty_dir):
@@ -63,7 +65,7 @@ def test_a_rule_that_a_table_lacks_is_refused_by_name(spark, empty_dir):
             job(spark, empty_dir, ACCOUNTS)
 
 
-def test_the_sender_learns_of_every_dropped_record_and_lost_value(spark, awkward_dir, csv_dir, tmp_path):
+def test_the_sender_learns_of_all_that_is_lost(spark, awkward_dir, csv_dir, tmp_path):
     findings = cleaning.audit_csv_export(spark, csv_dir, str(tmp_path))
     assert_matches_sql(findings, awkward_dir, cleaning_sql.EXPORT_FINDINGS)
     assert len(set(tuples(findings, "finding"))) == 8
@@ -92,7 +94,9 @@ def test_the_nineteen_answers_are_those_of_the_written_tables(spark, awkward_dir
 
 def test_dashboards_find_only_the_latest_files(spark, awkward_dir, tmp_path, monkeypatch):
     def run() -> dict:
-        rows = refresh.refresh_dashboard_files(spark, awkward_dir, str(tmp_path), boosting=FEW_TREES)
+        rows = refresh.refresh_dashboard_files(
+            spark, awkward_dir, str(tmp_path), boosting=FEW_TREES
+        )
         return {row.report: row for row in rows.collect()}
 
     def files() -> dict[str, list]:
@@ -108,7 +112,8 @@ def test_dashboards_find_only_the_latest_files(spark, awkward_dir, tmp_path, mon
     }
     ids = "SELECT account_id FROM accounts"
     merged = f"{ids} UNION SELECT account_id FROM ({cleaning_sql.CLEAN_ACCOUNTS})"
-    assert first["account_360"][1:3] == tuple(len(run_sql(awkward_dir, q)[1]) for q in (ids, merged))
+    before, after = (len(run_sql(awkward_dir, statement)[1]) for statement in (ids, merged))
+    assert first["account_360"][1:3] == (before, after)
     assert first["data_quality_log"].rows_before is None is first["model_summary"].total_after
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

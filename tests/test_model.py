@@ -256,7 +256,8 @@ def test_a_saved_model_answers_the_further_questions(spark, awkward_dir, tmp_pat
 def test_thousands_of_levels_give_sparse_rows(spark):
     accounts = [{"industry": f"{n:04d}", "country": "AB"[n % 2], "seats": 7} for n in range(3_000)]
     facts = account_activity(make_tables(spark, accounts=accounts))
-    vectors = dict(tuples(inputs.InputLayout.learn(facts).with_vector(facts), "industry", "features"))
+    encoded = inputs.InputLayout.learn(facts).with_vector(facts)
+    vectors = dict(tuples(encoded, "industry", "features"))
     assert all(isinstance(vector, SparseVector) for vector in vectors.values())
     assert vectors["0000"] == SparseVector(3_011, {0: 7})
     assert vectors["0005"] == SparseVector(3_011, {0: 7, 15: 1, 3_010: 1})

@@ -120,7 +120,7 @@ def test_estimated_reach_scans_usage_once(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize(("job", "scans"), [("clean_export", 2), ("rejected_export_rows", 1)])
-def test_cleaning_does_not_keep_reading_the_export(spark, sample_dir, capsys, monkeypatch, job, scans):
+def test_cleaning_does_not_reread_the_export(spark, sample_dir, capsys, monkeypatch, job, scans):
     def explaining(rows, *more):
         rows.explain("formatted")
         return store(rows, *more)
@@ -130,7 +130,8 @@ def test_cleaning_does_not_keep_reading_the_export(spark, sample_dir, capsys, mo
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plans = plan_of(find_jobs()[job](spark, sample_dir), capsys)
     # A scan that stands twice in one plan feeds one reused broadcast, and runs once.
-    per_plan = (set(re.findall(r"(raw_\w+)\.parquet]\s+(.*)", p)) for p in plans.split("== Physical"))
+    scan = r"(raw_\w+)\.parquet]\s+(.*)"
+    per_plan = (set(re.findall(scan, plan)) for plan in plans.split("== Physical"))
     tables = Counter(table for found in per_plan for table, _ in found)
     assert len(tables) == 5 and max(tables.values()) == scans
 

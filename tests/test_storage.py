@@ -46,7 +46,7 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
 
 
 @pytest.mark.parametrize("renames", range(6))
-def test_a_stop_between_any_two_renames_leaves_all_or_nothing(spark, tmp_path, monkeypatch, renames):
+def test_a_stop_between_two_renames_leaves_all_or_nothing(spark, tmp_path, monkeypatch, renames):
     def write(value: int) -> None:
         with Output(spark, str(tmp_path)).update() as update:
             update.replace("replaced", rows(spark, a=value))

@@ -71,7 +71,7 @@ ANSWERS = {
     ],
     "lifetime_by_plan": [("Pro", 7.7, 3), ("Basic", 10.0, 1), (None, None, 1)],
     "activation_report": [(1, 2, 50.0), (0, 0, None)],
-    "csat_distribution": [("Poor", 1), ("Average", 1), ("Good", 2), ("Excellent", 1), ("Unscored", 1)],
+    "csat_distribution": dict(Poor=1, Average=1, Good=2, Excellent=1, Unscored=1).items(),
     "customer_kpis": [(5, 3, 1, 2, 200 / 3, 8.25)],
     "revenue_kpis": [(*map(Money, (53, 636, 178, 120, 58)), 53.0)],
     "churn_kpis": [(200 / 3, 2, Money(120), 4, Money("42.5"), 2)],
@@ -80,7 +80,11 @@ ANSWERS = {
         *(("month", *row) for row in [("2024-01", 1), ("2025-01", 1), ("2025-03", 2)]),
         *(("month_of_year", *row) for row in [("01", 2), ("03", 2)]),
     ],
-    "cancellation_trend": [("month", "2024-03", 1), ("month", "2025-03", 1), ("month_of_year", "03", 2)],
+    "cancellation_trend": [
+        ("month", "2024-03", 1),
+        ("month", "2025-03", 1),
+        ("month_of_year", "03", 2),
+    ],
     "current_mrr_by_month": [
         *(("month", p, Money(n)) for p, n in [("2024-01", 0), ("2025-01", 51), ("2025-03", -5)]),
         *(("month_of_year", p, Money(n)) for p, n in [("01", 51), ("03", -5)]),
