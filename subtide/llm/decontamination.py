@@ -58,7 +58,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits nothing."""
+    """The rows of ``docs``, with all their columns, in which ``find_contamination`` has no hit."""
     hit = unused_name(docs, "hit")
     findings = _findings(docs, benchmark, window).selectExpr(*ROW_KEY, f"true AS {hit}")
     return attach(docs, findings).where(f"{hit} IS NULL").drop(hit)

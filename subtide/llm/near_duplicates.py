@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from subtide.functions.columns import named, with_columns
 from subtide.llm import prefix_filter

@@ -102,7 +102,7 @@ def introduce(members: pa.Table, per_circle: int, blocks: Blocks) -> pa.Table:
 
 
 def request_scores(beams: pa.Table, steps: pa.Table, node_blocks: Blocks) -> pa.Table:
-    """For each beam and block, the ``links`` of its steps that are in the block but not the beam."""
+    """For each beam and block, the ``links`` of its steps that are in the block and new to it."""
     beams, steps = beams.sort_by("id"), steps.sort_by("id")
     (links,), (held,) = unpack(steps, "links"), unpack(beams, "nodes")
     walkers = steps["id"].to_numpy()[owners(steps, "links")]
@@ -126,7 +126,7 @@ def answer_requests(requests: pa.Table, block: pa.Table, beam_blocks: Blocks) ->
         block = block.sort_by("id")
         vectors = _matrix(block)
         places = np.split(block["id"].to_numpy().searchsorted(nodes), run_starts(rows)[1:])
-        products = (vectors.take(at, axis=0) @ query for at, query in zip(places, _matrix(requests)))
+        products = (vectors.take(at, 0) @ query for at, query in zip(places, _matrix(requests)))
         scores = np.concatenate(list(products))
     good = scores > requests["floor"].to_numpy()[rows]
     return beam_blocks.offers(requests["id"].to_numpy()[rows[good]], nodes[good], scores[good])

@@ -2,7 +2,7 @@
 
 A neighbour of a neighbour is likely a neighbour. Each pass joins every node's *circle*, those it
 lists and some that list it, to their vectors, and introduces the members to each other. A query
-then walks the graph: it keeps a beam of the best nodes so far and follows the links of the new ones.
+then walks the graph: it keeps a beam of the best nodes so far and follows the links of new ones.
 
 There is one graph over all vectors. Neither it nor they are broadcast or collected: a task holds
 one block of bounded size, and each pass and each hop is written to the shared folder.

@@ -28,7 +28,8 @@ HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 
 def label_qualities(labels: DataFrame) -> DataFrame:
     """Sampling weights from quality labels: good documents count double, poor ones a quarter."""
-    return labels.selectExpr("doc_id", "CASE quality WHEN 1 THEN 2D WHEN 0 THEN .25D END AS quality")
+    weight = "CASE quality WHEN 1 THEN 2D WHEN 0 THEN 0.25D END"
+    return labels.selectExpr("doc_id", f"{weight} AS quality")
 
 
 def standard_tokenizers(folder: str | None = None) -> list[str]:

@@ -39,7 +39,7 @@ def _number(digits: str, alphabet: str) -> int:
 
 
 def ends_in_crc32(token: str) -> bool:
-    """Whether the last six characters are the CRC-32, in base 62, of the random part before them."""
+    """Whether the last six characters are the CRC-32, in base 62, of the token's random part."""
     body = token.partition("_")[2]
     return zlib.crc32(body[:-6].encode()) == _number(body[-6:], BASE62)
 

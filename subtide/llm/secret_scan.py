@@ -23,7 +23,7 @@ _OFFSETS = ("start", "end", "value_start", "value_end")
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), *((name, pa.int32()) for name in _OFFSETS)]))
 _SPANS_DDL = f"array<struct<kind: string, {', '.join(f'{name}: int' for name in _OFFSETS)}>>"
 
-_FOLDING = bytes(range(256)).lower().translate(bytes.maketrans(string.hexdigits.encode(), b"0" * 22))
+_FOLDING = bytes.maketrans(string.hexdigits.encode(), b"0" * len(string.hexdigits)).lower()
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -72,7 +72,7 @@ class TokenLedger:
         """Apply a batch once. Returns False, and does nothing, if its id was committed before.
 
         ``counts``, from ``count_tokens``, inserts documents or revises what is known under the same
-        doc_id and tokenizer, source and language included. ``deleted`` (doc_id) ends documents under
+        doc_id and tokenizer, source and language too. ``deleted`` (doc_id) ends documents under
         all tokenizers, before the counts apply. Ids must rise, as those of ``foreachBatch`` do.
 
         Unknown and repeated deletions change nothing. Rows of one batch that share an id all count,
@@ -104,12 +104,13 @@ class TokenLedger:
     def entries(self) -> DataFrame:
         """All signed entries so far. Those of one document add up to its present count."""
         paths = self._batches().values()
-        return self._read(_ENTRIES, [f"{p}/{side}" for p in paths for side in ("added", "retracted")])
+        sides = [f"{path}/{side}" for path in paths for side in ("added", "retracted")]
+        return self._read(_ENTRIES, sides)
 
     def _write_batch(self, path: str, counts: DataFrame | None, deleted: DataFrame | None) -> None:
         if counts is None:
             counts = self._read(_ENTRIES, [])
-        typed = ("CAST(doc_id AS BIGINT)", *_DIMENSIONS, "1L AS documents", "CAST(tokens AS BIGINT)")
+        typed = ("CAST(doc_id AS BIGINT)", *_DIMENSIONS, "1L AS documents", "CAST(tokens AS LONG)")
         added = store(counts.selectExpr(*typed), f"{path}/added")
         retracted = store(self._retractions(added, deleted), f"{path}/retracted")
         changes = [self.totals(), added.drop("doc_id"), retracted.drop("doc_id")]

@@ -41,7 +41,9 @@ def fit_classifier(
     text count once. With no toxic example, every score is low.
     """
     known = _known_labels(labels).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    clean, toxic = (known.where(f"toxic = {c}").orderBy("draw").limit(max_rows // 2) for c in (0, 1))
+    clean, toxic = (
+        known.where(f"toxic = {label}").orderBy("draw").limit(max_rows // 2) for label in (0, 1)
+    )
     sample = materialize(
         docs.selectExpr("doc_id", "text")
         .join(lookup_table(clean.union(toxic), "sampled-labels"), "doc_id")

@@ -47,7 +47,8 @@ def compared_in_pairs(texts: dict[int, str | None]) -> list[tuple]:
 
 def crowded_texts() -> dict[int, str | None]:
     """Texts that share buckets in crowds, with similarities on both sides of the threshold."""
-    chance, boilerplate, original, scroll = random.Random(5), prose(1, 60), prose(2, 90), prose(3, 500)
+    chance = random.Random(5)
+    boilerplate, original, scroll = prose(1, 60), prose(2, 90), prose(3, 500)
     texts = [boilerplate + prose(100 + n, chance.randint(4, 40)) for n in range(120)]
     for _ in range(150):
         edits = set(chance.sample(range(90), chance.randint(1, 4)))
@@ -55,7 +56,8 @@ def crowded_texts() -> dict[int, str | None]:
     texts += [scroll[start : start + 74] for start in range(0, 400, 10)]
     texts += [prose(4, 74), prose(4, 85)[11:], prose(5, 70_000), prose(5, 69_000)]
     joined = [" ".join(words) for words in texts]
-    joined += [None, None, "", " \n", "Two Words", "two\twords ", "two", "É x", "é x", "a " * 9, "a " * 5]
+    joined += [None, None, "", " \n", "Two Words", "two\twords ", "two", "É x", "é x"]
+    joined += ["a " * 9, "a " * 5]
     return dict(zip(chance.sample(range(-50, 1000), len(joined)), joined))
 
 

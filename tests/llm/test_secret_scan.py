@@ -13,10 +13,10 @@ from subtide.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import assert_keeps_columns, documents, sample_rows, text_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 PIECES = [
-    *("password", "PassWd", "secret", "ſecret", "toKen", "TOKEN", "api_key", "ApiKey", "AKIA", "akia"),
+    *"password PassWd secret ſecret toKen TOKEN api_key ApiKey AKIA akia".split(),
     *("=", ":", " ", '"', "'", "\n", "😀", "é", "0123abcd", "DEADBEEF", "f", "EXAMPLE", "x/y-z"),
 ]
 
@@ -32,7 +32,8 @@ def searched(text: str) -> list[tuple[str, int, int]]:
 
 
 def spelled(number: int, alphabet: str, width: int) -> str:
-    return "".join(alphabet[number // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(width)))
 
 
 @settings(max_examples=500, deadline=None)
@@ -53,14 +54,15 @@ def test_a_format_counts_only_with_its_checksum():
         return [secret[0] for secret in Scanner(RULES).scan(text)]
 
     assert kinds(f"{token} {wallet} {block}") == ["crc_token", "wallet_key", "private_key"]
-    assert kinds(f"{token.replace('Made', 'Mode')} {wallet[:50]}{wallet[:49:-1]} {block[:-9]}") == []
+    assert not kinds(f"{token.replace('Made', 'Mode')} {wallet[:50]}{wallet[:49:-1]} {block[:-9]}")
 
 
 def test_odd_rows_are_scanned_and_redacted(spark):
     leak, long = f"😀 token = '{'ab12' * 5}' end", text_of(1, 200_000)
     rows = [(1, leak), (1, leak), (None, "plain"), (2, None), (3, ""), (4, f"{long} {'f' * 16}")]
     docs = documents(spark, rows)
-    found = tuples(find_secrets(docs), "doc_id", "transform(secrets, s -> (s.kind, s.start, s.end))")
+    spans = "transform(secrets, s -> (s.kind, s.start, s.end))"
+    found = tuples(find_secrets(docs), "doc_id", spans)
     assert_same_rows(found, [(doc_id, searched(text or "")) for doc_id, text in rows])
 
     redacted = redact_secrets(docs)
@@ -77,6 +79,7 @@ def test_the_job_reports_the_plain_matches(spark, sample_dir):
         spans = searched(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc["doc_id"], *counts, digest, listed))
     assert any(row[1] for row in expected)
     assert_same_rows(tuples(queries.document_secrets(spark, sample_dir)), expected)
