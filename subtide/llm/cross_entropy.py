@@ -4,13 +4,13 @@ Two bigram models share one vocabulary and one smoothing: one of the target docu
 whole corpus. A document scores the mean, over its tokens, of its loss under the first less its loss
 under the second. The lower that is, the more it resembles the target.
 
-Every bigram of every document is counted. The counts grow with the corpus, so they are cut into
-blocks by hash and never broadcast; each document's bigrams travel to their block instead. The few
-most frequent bigrams are known to all tasks and go to any block, so none of them is a hot key.
+Every bigram of every document is counted. A bounded number of the most frequent is broadcast and
+scored on the spot, so none of them is a hot key. The others grow with the corpus: their counts are
+cut into blocks by hash, and each document's rare bigrams travel to their block.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,27 +18,28 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from subtide.functions.columns import named
+from subtide.functions.columns import named, with_columns
 from subtide.llm.corpus import SAFE_TEXT
-from subtide.llm.packing import pack, unpack
+from subtide.llm.packing import as_lists, pack, unpack
 from subtide.llm.words import hash_terms, run_starts, scramble, small_batches
 from subtide.sources.scratch import Workspace, materialize, release_shuffles
 
 MAX_VOCABULARY = 1_000_000
+MAX_BROADCAST_BIGRAMS = 1_000_000
 BIGRAM_WEIGHT = 0.3
 TOKENS_PER_BLOCK = 2_000_000
 
-_BATCH_BYTES = 6 << 20
-_MAX_FREQUENT_BIGRAMS = 1_000_000
+_BATCH_BYTES = 4 << 20
+# Parquet is read thousands of rows at a time, so stored rows are kept short.
+_BIGRAMS_PER_STORED_ROW = 128
 # The two tokens that are not words. The boundary also serves as its own hash.
 _BOUNDARY, _UNKNOWN = 0, 1
 _COUNTS = ("target", "background")
-_BIGRAMS = (
-    "block bigint, previous array<int>, word array<int>,"
-    " target array<{0}>, background array<{0}>"
-)
-_LOSSES = "block bigint, doc_id array<bigint>, n_tokens array<int>, " + ", ".join(
-    f"{name} array<float>" for name in _COUNTS
+_SUMS = ("n_tokens", "target_bits", "background_bits")
+_BIGRAMS = "previous array<int>, word array<int>, target array<{0}>, background array<{0}>"
+_LOSSES = (
+    "doc_id array<bigint>, n_tokens array<int>, target_bits array<float>,"
+    " background_bits array<float>"
 )
 
 
@@ -47,6 +48,7 @@ def score_documents(
     is_target: str = "is_target",
     max_vocabulary: int = MAX_VOCABULARY,
     bigram_weight: float = BIGRAM_WEIGHT,
+    max_broadcast_bigrams: int = MAX_BROADCAST_BIGRAMS,
     tokens_per_block: int = TOKENS_PER_BLOCK,
 ) -> DataFrame:
     """One row per doc_id of ``docs`` (integer doc_id, text and the boolean ``is_target``).
@@ -58,7 +60,8 @@ def score_documents(
     takes to stay within ``max_vocabulary``; words that tie stay or go together, and all others are
     counted as one unknown word. A token's probability is ``bigram_weight`` times its share of what
     follows the token before, plus the rest times its add-one share of all tokens. A document's own
-    occurrences of a bigram are left out of that first share, so it cannot vouch for itself.
+    occurrences of a bigram are left out of that first share, so it cannot vouch for itself. The
+    last two parameters bound the memory of a task and do not change the scores.
 
     Texts without words, null ones too, have 0 tokens and null figures; long ones are used whole. A
     null ``is_target`` is false. Repeated rows all count, and rows that share an id are averaged
@@ -72,30 +75,29 @@ def score_documents(
     spark = docs.sparkSession
     with Workspace(spark, "language-models") as work:
         models = _fit_unigrams(texts, max_vocabulary, bigram_weight, tokens_per_block, work)
-        stored = _BIGRAMS.format("bigint")
-        counted = texts.mapInArrow(models.count_bigrams, stored).groupBy("block")
-        bigrams = work.store(counted.applyInArrow(_merge_counts, stored), "bigrams")
+        counted = texts.mapInArrow(models.count_bigrams, f"block bigint, {_BIGRAMS.format('int')}")
+        merged = counted.groupBy("block").applyInArrow(
+            _merge_counts, f"block bigint, {_BIGRAMS.format('bigint')}"
+        )
+        bigrams = work.store(merged, "bigrams")
         release_shuffles(spark)
-        models = models.knowing_frequent(bigrams)
-        sums = (
+        models = models.knowing_frequent(bigrams, max_broadcast_bigrams)
+        listed = f"block bigint, {_BIGRAMS.format('int')}, holder array<bigint>, {_LOSSES}"
+        scores = (
             texts.where("doc_id IS NOT NULL")
-            .mapInArrow(models.list_bigrams, f"{_BIGRAMS.format('int')}, doc_id array<bigint>")
+            .mapInArrow(models.score_frequent, listed)
             .groupBy("block")
             .cogroup(bigrams.groupBy("block"))
-            .applyInArrow(models.look_up_losses, _LOSSES)
+            .applyInArrow(
+                lambda rare, known: models.score_rare(rare, known), f"block bigint, {_LOSSES}"
+            )
             .groupBy("block")
             .applyInArrow(
-                _add_losses, "doc_id bigint, n_tokens bigint, target double, background double"
+                _mean_losses,
+                "doc_id bigint, n_tokens bigint, target_bits double, background_bits double",
             )
         )
-        scores = texts.select("doc_id").dropna().distinct().join(sums, "doc_id", "left")
-        means = named(
-            n_tokens="coalesce(n_tokens, 0)",
-            target_bits="target / n_tokens",
-            background_bits="background / n_tokens",
-            score="(target - background) / n_tokens",
-        )
-        return materialize(scores.select("doc_id", *means), "cross-entropy")
+        return materialize(with_columns(scores, score="target_bits - background_bits"), "lm-scores")
 
 
 @dataclass(frozen=True)
@@ -113,13 +115,10 @@ class _Models:
     bigram_weight: float
     frequent: Broadcast | None = None
 
-    def knowing_frequent(self, bigrams: DataFrame) -> "_Models":
-        """With the bigrams above a share of all tokens that only a bounded number can reach."""
-        rows = (
-            bigrams.selectExpr("inline(arrays_zip(previous, word, target, background))")
-            .where(f"background > {max(self.tokens // _MAX_FREQUENT_BIGRAMS, self.blocks)}")
-            .toArrow()
-        )
+    def knowing_frequent(self, bigrams: DataFrame, limit: int) -> "_Models":
+        """With the most frequent bigrams, ``limit`` at most."""
+        listed = bigrams.selectExpr("inline(arrays_zip(previous, word, target, background))")
+        rows = listed.where(_most_frequent(listed, "background", limit)).toArrow()
         previous, word, *counts = (column.to_numpy() for column in rows.columns)
         table = _total_by(_key(previous, word), np.array(counts))
         return replace(self, frequent=bigrams.sparkSession.sparkContext.broadcast(table))
@@ -128,46 +127,48 @@ class _Models:
         for batch in small_batches(batches, _BATCH_BYTES):
             keys, rows = self._bigrams(batch)
             keys, counts = _count(keys, _in_target(batch)[rows])
-            yield _pack_bigrams(self._block_of(keys), keys, counts)
+            yield pack(self._block_of(keys), **_bigram_columns(keys, counts.astype(np.int32)))
 
-    def list_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's distinct bigrams, with what it added to their counts."""
+    def score_frequent(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's losses on frequent bigrams, and its rare ones with its own counts."""
+        known, counts = self.frequent.value
         for batch in small_batches(batches, _BATCH_BYTES):
             keys, rows = self._bigrams(batch)
             order = np.argsort(keys, kind="stable")
             starts = run_starts(keys[order], rows[order])
-            own = np.diff(starts, append=len(keys)).astype(np.int32)
+            times = np.diff(starts, append=len(keys)).astype(np.int32)
             keys, rows = keys[order[starts]], rows[order[starts]]
-            doc_ids = batch["doc_id"].to_numpy()[rows]
-            known_everywhere = _position(self.frequent.value[0], keys) >= 0
-            blocks = self._block_of(np.where(known_everywhere, doc_ids, keys))
-            yield _pack_bigrams(blocks, keys, [own * _in_target(batch)[rows], own], doc_id=doc_ids)
-
-    @property
-    def look_up_losses(self):
-        """The step that gives each document its losses on the bigrams of one block."""
-
-        def step(listed: pa.Table, block: pa.Table) -> pa.Table:
-            keys, own = _unpack_bigrams(listed)
-            counts = np.zeros(own.shape, np.int64)
-            for known, totals in (_unpack_bigrams(block), self.frequent.value):
-                at = _position(known, keys)
-                counts[:, at >= 0] = totals[:, at[at >= 0]]
-            bits = [own[1] * self._bits(m, keys, counts[m], own[m]) for m in range(len(_COUNTS))]
-            doc_ids, sums = _total_by(*unpack(listed, "doc_id"), np.array([own[1], *bits]))
-            losses = dict(zip(_COUNTS, sums[1:].astype(np.float32)))
-            packed = pack(
-                self._block_of(doc_ids), doc_id=doc_ids, n_tokens=sums[0].astype(np.int32), **losses
-            )
-            return pa.table(packed)
-
-        return step
-
-    def _bits(self, model: int, keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        unigrams = self.unigrams.value[model]
-        following = (counts - own) / np.maximum(unigrams[keys >> 32] - own, 1)
-        anywhere = (unigrams[keys & 0xFFFFFFFF] + 1) / (unigrams.sum() + len(unigrams))
-        return -np.log2(self.bigram_weight * following + (1 - self.bigram_weight) * anywhere)
+            own, at = np.array([times * _in_target(batch)[rows], times]), _position(known, keys)
+            doc_ids, rare = batch["doc_id"].to_numpy(), at < 0
+            losses = self._losses(keys[~rare], counts[:, at[~rare]], own[:, ~rare])
+            sums = [np.bincount(rows[~rare], each, batch.num_rows) for each in losses]
+            listed = _bigram_columns(keys[rare], own[:, rare])
+            asked = pack(self._block_of(keys[rare]), **listed, holder=doc_ids[rows[rare]])
+            both = [pa.table(asked), self._pack_losses(doc_ids, sums)]
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+    def score_rare(self, listed: pa.Table, block: pa.Table) -> pa.Table:
+        """The losses on the bigrams of one block, added to those that came with them."""
+        (keys, own), (known, totals) = _unpack_bigrams(listed), _total_by(*_unpack_bigrams(block))
+        counts, at = own.astype(np.int64), _position(known, keys)
+        counts[:, at >= 0] = totals[:, at[at >= 0]]
+        losses = np.hstack([self._losses(keys, counts, own), unpack(listed, *_SUMS)])
+        doc_ids = np.concatenate(unpack(listed, "holder", "doc_id"))
+        return self._pack_losses(*_total_by(doc_ids, losses))
+
+    def _losses(self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+        """For a document's bigrams: their tokens, and the bits that those take under each model."""
+        losses = [own[1]]
+        for unigrams, in_all, mine in zip(self.unigrams.value, counts, own):
+            following = (in_all - mine) / np.maximum(unigrams[keys >> 32] - mine, 1)
+            anywhere = (unigrams[keys & 0xFFFFFFFF] + 1) / (unigrams.sum() + len(unigrams))
+            chance = self.bigram_weight * following + (1 - self.bigram_weight) * anywhere
+            losses.append(own[1] * -np.log2(chance))
+        return losses
+
+    def _pack_losses(self, doc_ids: np.ndarray, sums: Sequence[np.ndarray]) -> pa.Table:
+        typed = map(np.ndarray.astype, sums, (np.int32, np.float32, np.float32))
+        return pa.table(pack(self._block_of(doc_ids), doc_id=doc_ids, **dict(zip(_SUMS, typed))))
 
     def _bigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The key of each token with the one before it, and the row that it stands in."""
@@ -193,14 +194,11 @@ def _fit_unigrams(
     sums = named(target="sum(target)", background="sum(background)")
     counted = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
     words = work.store(counted.groupBy("word").agg(*sums), "words")
-    # Counts that add up to n take fewer than sqrt(2n) + 1 different values.
-    by_count = words.groupBy(*named(times="target")).agg(*sums, *named(n="count(*)")).toArrow()
-    times, *totals, n = (c.to_numpy() for c in by_count.sort_by([("times", "descending")]).columns)
-    too_rare = times[np.cumsum(n) > max_vocabulary].max(initial=1)
-    kept = words.where(f"target > {too_rare} OR word = {_BOUNDARY}").toArrow()
+    common = _most_frequent(words, "target", max_vocabulary)
+    kept = words.where(f"{common} OR word = {_BOUNDARY}").toArrow()
     hashes, *counts = (np.append(column.to_numpy(), 0) for column in kept.columns)
     hashes, counts = _total_by(hashes.view(np.uint64), np.array(counts))
-    totals = np.sum(totals, axis=1)
+    totals = np.array([total or 0 for total in words.agg(*sums).first()])
     unigrams = np.insert(counts, _UNKNOWN, totals - counts.sum(axis=1), axis=1)
     context, tokens = texts.sparkSession.sparkContext, int(totals[1])
     blocks = max(math.ceil(tokens / tokens_per_block), 4 * context.defaultParallelism)
@@ -208,6 +206,14 @@ def _fit_unigrams(
     return _Models(*shared, tokens, blocks, bigram_weight)
 
 
+def _most_frequent(rows: DataFrame, count: str, limit: int) -> str:
+    """A condition for the rows with the highest counts above 1, and for ``limit`` at most."""
+    # Counts that add up to n take fewer than sqrt(2n) + 1 different values.
+    histogram = rows.groupBy(count).count().toArrow().sort_by([(count, "descending")])
+    times, n = (column.to_numpy() for column in histogram.columns)
+    return f"{count} > {times[np.cumsum(n) > limit].max(initial=1)}"
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         hashes, rows = _tokens(batch)
@@ -216,15 +222,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_counts(block: pa.Table) -> pa.Table:
+    """A bigram that occurs once is not stored: its count is that of its own document."""
     keys, counts = _total_by(*_unpack_bigrams(block))
-    return pa.table(_pack_bigrams(np.full(len(keys), block["block"][0].as_py()), keys, counts))
+    repeated = counts[1] > 1
+    starts = np.arange(0, repeated.sum(), _BIGRAMS_PER_STORED_ROW)
+    columns = _bigram_columns(keys[repeated], counts[:, repeated])
+    rows = {name: as_lists(values, starts) for name, values in columns.items()}
+    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **rows})
 
 
-def _add_losses(block: pa.Table) -> pa.Table:
-    doc_ids, *parts = unpack(block, "doc_id", "n_tokens", *_COUNTS)
+def _mean_losses(block: pa.Table) -> pa.Table:
+    doc_ids, *parts = unpack(block, "doc_id", *_SUMS)
     doc_ids, (tokens, *bits) = _total_by(doc_ids, np.array(parts, np.float64))
-    losses = dict(zip(_COUNTS, bits))
-    return pa.table({"doc_id": doc_ids, "n_tokens": tokens.astype(np.int64), **losses})
+    means = (pa.array(each / np.maximum(tokens, 1), mask=tokens == 0) for each in bits)
+    return pa.table([doc_ids, tokens.astype(np.int64), *means], ["doc_id", *_SUMS])
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -267,9 +278,9 @@ def _key(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return previous.astype(np.int64) << 32 | word
 
 
-def _pack_bigrams(blocks: np.ndarray, keys: np.ndarray, counts, **more) -> pa.RecordBatch:
+def _bigram_columns(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     halves = {"previous": (keys >> 32).astype(np.int32), "word": keys.astype(np.int32)}
-    return pack(blocks, **halves, **dict(zip(_COUNTS, counts)), **more)
+    return {**halves, **dict(zip(_COUNTS, counts))}
 
 
 def _unpack_bigrams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -64,6 +64,13 @@ def test_the_job_matches_plain_models_and_prefers_good_documents(spark, sample_d
     assert statistics.median(good) < statistics.median(poor)
 
 
+def test_scores_are_the_same_when_most_bigrams_are_looked_up_in_blocks(spark, sample_dir):
+    docs = sample_rows(sample_dir, "documents")[:400]
+    rows = [(doc["doc_id"], doc["text"], doc["lang"] == "en") for doc in docs]
+    result = score_documents(spark.createDataFrame(rows, COLUMNS), max_broadcast_bigrams=100)
+    assert_scores(result, scored_plainly(rows))
+
+
 @pytest.mark.parametrize(("max_vocabulary", "least"), [(100, 2), (3, 4)])
 def test_odd_rows(spark, max_vocabulary, least):
     rows = [
@@ -77,7 +84,8 @@ def test_odd_rows(spark, max_vocabulary, least):
         (6, "the cat " * 40_000 + text_of(1, 20_000), False),
     ]
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
-    result = score_documents(docs, max_vocabulary=max_vocabulary, tokens_per_block=2_000)
+    as_if_large = {"max_broadcast_bigrams": 3, "tokens_per_block": 2_000}
+    result = score_documents(docs, max_vocabulary=max_vocabulary, **as_if_large)
     assert_scores(result, scored_plainly(rows, least))
 
 
