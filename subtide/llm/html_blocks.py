@@ -89,7 +89,9 @@ class _BlockReader(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         if tag == "a":
             self._in_link = "href" in attributes
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+        # The id of a heading repeats its words, whatever they are.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(attributes[name] for name in naming if name in attributes)
         names = names and _WORD_JOINT.sub("-", names).lower()
         unread = (
             tag in UNREAD

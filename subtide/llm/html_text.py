@@ -24,6 +24,7 @@ THRESHOLD = 0.45
 # The share of a score that smoothing carries out of a container, and into a generic box.
 _OUTWARD = 0.4
 _INTO_BOX = 0.6
+_STORY_SHARE = 0.2
 # Sentence punctuation of Latin, Arabic, Devanagari and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؟।、。，；：！？]")
 
@@ -56,6 +57,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     fused = _fused_ratios(blocks)
     if not fused:
         return ""
+    fused = _favour_story(page.paths, fused)
     smoothed, cut = _smooth(page.paths, fused), threshold * max(fused.values())
     return "\n".join(text for path, text in blocks if smoothed[path] >= cut)
 
@@ -90,10 +92,30 @@ def _fused_ratios(blocks: list[tuple[TagPath, str]]) -> dict[TagPath, float]:
             count[path] += 1
             length[path] += len(text)
             marks[path] += len(_PUNCTUATION.findall(text))
-    fused = {path: math.sqrt(length[path] * (marks[path] + 1) / count[path]) for path in count}
-    if any(path.in_article for path in fused):
-        return {path: score * (1 if path.in_article else _OUTWARD) for path, score in fused.items()}
-    return fused
+    return {path: math.sqrt(length[path] * (marks[path] + 1) / count[path]) for path in count}
+
+
+def _favour_story(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Lower the scores outside the story, against comments and teasers that nothing marks.
+
+    The story is the nearest container of the headline that holds a fair share of the best score,
+    or else the page. Within that, it is the ``<article>`` elements if they hold such a share. A
+    path that is clearly stronger than the story still stays, since the headline may mislead.
+    """
+    fair, below = _STORY_SHARE * max(fused.values()), defaultdict(float)
+    for path in reversed(paths[1:]):
+        below[path] = max(below[path], fused.get(path, 0) * (path.tag != "h1"))
+        below[path.parent] = max(below[path.parent], below[path])
+    container = max((path for path in fused if path.tag == "h1"), key=fused.get, default=paths[0])
+    while container.parent and below[container] < fair:
+        container = container.parent
+    story = {container}
+    for path in paths:
+        if path.parent in story:
+            story.add(path)
+    if any(path.in_article and below[path] >= fair for path in story):
+        story = {path for path in story if path.in_article}
+    return {path: score * (1 if path in story else _OUTWARD) for path, score in fused.items()}
 
 
 def _smooth(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
