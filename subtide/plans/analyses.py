@@ -18,6 +18,7 @@ from subtide.sources.files import literal_path
 from subtide.sources.outputs import replacement
 from subtide.sources.parquet import read_tables
 from subtide.sources.scratch import output_folder
+from subtide.sources.warehouse import Warehouse
 
 ANALYSES = "analyses"
 
@@ -37,7 +38,7 @@ def analyse_cleaned_export(
     output = output_folder(spark, output, "analyses")
     clean_export(spark, data_dir, output, csv, date_formats)
     events = read_tables(spark, data_dir, [PRODUCT_EVENTS])
-    tables = with_shared_facts({**read_tables(spark, output, EXPORT_TABLES), **events})
+    tables = with_shared_facts({**Warehouse(spark, output).read(EXPORT_TABLES), **events})
     questions = _questions(as_of)
     with replacement(spark, output, ANALYSES) as folder:
 

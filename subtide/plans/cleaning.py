@@ -23,8 +23,9 @@ from subtide.schemas import (
 from subtide.sources.csv_export import read_csv_export
 from subtide.sources.csv_reports import read_report, write_report
 from subtide.sources.outputs import Output, Update
-from subtide.sources.parquet import read_raw_tables, read_tables
+from subtide.sources.parquet import read_raw_tables
 from subtide.sources.scratch import materialize, output_folder
+from subtide.sources.warehouse import Warehouse
 
 QUALITY_LOG = "data_quality_log"
 
@@ -82,7 +83,8 @@ def clean_export(
     with Output(spark, output).update() as update:
         _stage_export(audited, update)
     tallies = union_all(audit.tally(audited[spec.name], spec) for spec in EXPORT_TABLES)
-    counted = row_counts(read_tables(spark, output, EXPORT_TABLES)).toDF("table_name", "rows_out")
+    written = Warehouse(spark, output).read(EXPORT_TABLES)
+    counted = row_counts(written).toDF("table_name", "rows_out")
     return tallies.join(counted, "table_name").select(
         "table_name", "rows_in", *audit.REMOVALS, "rows_out"
     )

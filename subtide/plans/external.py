@@ -21,6 +21,7 @@ from subtide.sources import jdbc
 from subtide.sources.outputs import replacement
 from subtide.sources.parquet import read_tables
 from subtide.sources.scratch import materialize, output_folder
+from subtide.sources.warehouse import Warehouse
 
 # The prefix of the session settings that name the database.
 JDBC_SETTINGS = "spark.subtide.jdbc."
@@ -81,7 +82,7 @@ def run_export_into_database(
     with _opened(spark, target) as database:
         clean_export(spark, data_dir, output, csv, date_formats)
         event_log = read_tables(spark, data_dir, [PRODUCT_EVENTS] if events else [])
-        tables = all_six({**read_tables(spark, output, EXPORT_TABLES), **event_log})
+        tables = all_six({**Warehouse(spark, output).read(EXPORT_TABLES), **event_log})
         return publish_external(tables, database, output, as_of)
 
 
