@@ -133,7 +133,8 @@ def answer_requests(requests: pa.Table, block: pa.Table, beam_blocks: Blocks) ->
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return unpack(rows, "vector")[0].reshape(rows.num_rows, -1)
+    """The vectors, limited so that no inner product overflows single precision."""
+    return unpack(rows, "vector")[0].clip(-1e15, 1e15).reshape(rows.num_rows, -1)
 
 
 def _ranks(ordered: np.ndarray) -> np.ndarray:
