@@ -5,6 +5,9 @@ first common shingle in either of them, so similar sets must meet early in that
 only one component holds go first, as no other can share them. Boilerplate goes last, so documents
 that share only boilerplate never meet.
 
+Sets that do meet are compared by bitmaps before their texts are fetched. Each shingle flips one bit
+of its set's bitmap, so two sets differ in at least as many shingles as their bitmaps do in bits.
+
 Sets are (doc_id, component, size, shingles), and the similarity is ``percent`` / 100.
 """
 
@@ -14,11 +17,15 @@ from pyspark.sql import functions as F
 from subtide.functions.columns import named, with_columns
 from subtide.operators.lookups import lookup_table
 
+_BITMAP_WORDS = 8
+_SET = "doc_id, component, size, rest, shareable, bitmap"
+
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles at which a set can first meet a partner from another component.
 
-    ``rest`` counts the set's shingles from this one to its last.
+    ``rest`` counts the set's shingles from this one to its last. ``shareable`` counts those that
+    other components hold too, and ``bitmap`` is made of them.
     """
     postings = sets.selectExpr("doc_id", "component", "size", "explode(shingles) AS shingle")
     shared = (
@@ -27,12 +34,17 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .where("mixed")
         .drop("mixed")
     )
+    whole_set = "OVER (PARTITION BY doc_id)"
     rest = "row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, shingle)"
-    return (
-        with_columns(postings.join(lookup_table(shared, "shared-shingles"), "shingle"), rest=rest)
-        .where(f"100L * rest >= {percent:d} * size")
-        .drop("holders")
+    word, bit = f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(shingle & 63))"
+    words = (f"bit_xor(IF({word} = {n}, {bit}, 0)) {whole_set}" for n in range(_BITMAP_WORDS))
+    ranked = with_columns(
+        postings.join(lookup_table(shared, "shared-shingles"), "shingle"),
+        rest=rest,
+        shareable=f"count(*) {whole_set}",
+        bitmap=f"array({', '.join(words)})",
     )
+    return ranked.where(f"100L * rest >= {percent:d} * size").drop("holders")
 
 
 def pivot_candidates(early: DataFrame, percent: int) -> DataFrame:
@@ -40,9 +52,9 @@ def pivot_candidates(early: DataFrame, percent: int) -> DataFrame:
 
     They are few, and where many sets are alike they join most of them.
     """
-    pivot = "max(struct(rest / size AS share, -doc_id AS tie, doc_id, component, size, rest))"
+    pivot = f"max(struct(rest / size AS share, -doc_id AS tie, {_SET}))"
     pivots = _as_smaller(early, percent).groupBy("shingle").agg(*named(other=pivot))
-    return _pairs(early.join(lookup_table(pivots, "pivots"), "shingle").where(_may_link(percent)))
+    return _pairs(early.join(lookup_table(pivots, "pivots"), "shingle"), percent)
 
 
 def all_candidates(early: DataFrame, percent: int) -> DataFrame:
@@ -59,14 +71,12 @@ def all_candidates(early: DataFrame, percent: int) -> DataFrame:
     )
     reached = (
         early.join(lookup_table(bounds, "component-bounds"), "shingle")
-        .where(f"{_may_link(percent)} AND other.size <= size")
+        .where(f"{_may_link('least(rest, other.rest)', percent)} AND other.size <= size")
         .withColumn("target", F.col("other.component"))
         .drop("other")
     )
-    members = smaller.selectExpr(
-        "shingle", "component AS target", "struct(doc_id, component, size, rest) AS other"
-    )
-    return _pairs(reached.join(members, ["shingle", "target"]).where(_may_link(percent)))
+    members = smaller.selectExpr("shingle", "component AS target", f"struct({_SET}) AS other")
+    return _pairs(reached.join(members, ["shingle", "target"]), percent)
 
 
 def _as_smaller(early: DataFrame, percent: int) -> DataFrame:
@@ -74,11 +84,16 @@ def _as_smaller(early: DataFrame, percent: int) -> DataFrame:
     return early.where(f"{100 + percent:d}L * rest >= {2 * percent:d} * size")
 
 
-def _may_link(percent: int) -> str:
-    overlap = f"{100 + percent:d}L * least(rest, other.rest) >= {percent:d} * (size + other.size)"
-    return f"component != other.component AND {overlap}"
+def _may_link(most_shared: str, percent: int) -> str:
+    enough = f"{100 + percent:d}L * {most_shared} >= {percent:d} * (size + other.size)"
+    return f"component != other.component AND {enough}"
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    ends = "doc_id, other.doc_id"
-    return met.selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b").distinct()
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    bits = " + ".join(f"bit_count(bitmap[{n}] ^ other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    most_shared = f"least(rest, other.rest, (shareable + other.shareable - ({bits})) div 2)"
+    return (
+        met.where(_may_link(most_shared, percent))
+        .selectExpr("least(doc_id, other.doc_id) AS a", "greatest(doc_id, other.doc_id) AS b")
+        .distinct()
+    )

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from subtide.llm import queries, queries_sql, superminhash
+from subtide.llm import near_duplicates, queries, queries_sql, superminhash
 from subtide.llm.components import connected_components
 from subtide.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from subtide.operators import lookups
@@ -72,6 +72,24 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, broadcasts):
     assert_same_rows(found, compared_in_pairs(texts))
 
 
+def test_a_crowd_of_near_misses_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    chance, texts, verified, verify = random.Random(2), {}, [], near_duplicates._verified
+    for doc_id in range(400):
+        words = prose(1, 130)
+        for at in chance.sample(range(130), 3):
+            words[at] = f"edit{doc_id}"
+        texts[doc_id] = " ".join(words)
+
+    def counting(pairs, *more):
+        verified.append(pairs.count())
+        return verify(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    groups = find_near_duplicates(documents(spark, texts.items()))
+    assert_same_rows(tuples(groups.drop("text_hash", "rows")), compared_in_pairs(texts))
+    assert sum(verified) < 20 * len(texts)
+
+
 def test_the_job_matches_its_statement(spark, sample_dir):
     groups = queries.near_duplicate_groups(spark, sample_dir)
     assert_matches_sql(groups, sample_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
