@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from subtide.functions.columns import named, with_columns
 from subtide.llm.corpus import SAFE_TEXT
@@ -41,6 +41,7 @@ _LOSSES = (
     "doc_id array<bigint>, n_tokens array<int>, target_bits array<float>,"
     " background_bits array<float>"
 )
+_SCORES = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double"
 
 
 def score_documents(
@@ -76,27 +77,22 @@ def score_documents(
     with Workspace(spark, "language-models") as work:
         models = _fit_unigrams(texts, max_vocabulary, bigram_weight, tokens_per_block, work)
         counted = texts.mapInArrow(models.count_bigrams, f"block bigint, {_BIGRAMS.format('int')}")
-        merged = counted.groupBy("block").applyInArrow(
+        merged = models.by_block(counted).applyInArrow(
             _merge_counts, f"block bigint, {_BIGRAMS.format('bigint')}"
         )
         bigrams = work.store(merged, "bigrams")
-        release_shuffles(spark)
         models = models.knowing_frequent(bigrams, max_broadcast_bigrams)
-        listed = f"block bigint, {_BIGRAMS.format('int')}, holder array<bigint>, {_LOSSES}"
-        scores = (
-            texts.where("doc_id IS NOT NULL")
-            .mapInArrow(models.score_frequent, listed)
-            .groupBy("block")
-            .cogroup(bigrams.groupBy("block"))
+        release_shuffles(spark)
+        columns = f"block bigint, {_BIGRAMS.format('int')}, holder array<bigint>, {_LOSSES}"
+        listed = texts.where("doc_id IS NOT NULL").mapInArrow(models.score_frequent, columns)
+        losses = (
+            models.by_block(listed)
+            .cogroup(models.by_block(bigrams))
             .applyInArrow(
                 lambda rare, known: models.score_rare(rare, known), f"block bigint, {_LOSSES}"
             )
-            .groupBy("block")
-            .applyInArrow(
-                _mean_losses,
-                "doc_id bigint, n_tokens bigint, target_bits double, background_bits double",
-            )
         )
+        scores = models.by_block(losses).applyInArrow(_mean_losses, _SCORES)
         return materialize(with_columns(scores, score="target_bits - background_bits"), "lm-scores")
 
 
@@ -115,6 +111,11 @@ class _Models:
     bigram_weight: float
     frequent: Broadcast | None = None
 
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        """The rows of each block, in a task of their own."""
+        numbered = with_columns(rows, block="CAST(block AS INT)")
+        return numbered.repartitionById(self.blocks, "block").groupBy("block")
+
     def knowing_frequent(self, bigrams: DataFrame, limit: int) -> "_Models":
         """With the most frequent bigrams, ``limit`` at most."""
         listed = bigrams.selectExpr("inline(arrays_zip(previous, word, target, background))")
@@ -144,7 +145,7 @@ class _Models:
             sums = [np.bincount(rows[~rare], each, batch.num_rows) for each in losses]
             listed = _bigram_columns(keys[rare], own[:, rare])
             asked = pack(self._block_of(keys[rare]), **listed, holder=doc_ids[rows[rare]])
-            both = [pa.table(asked), self._pack_losses(doc_ids, sums)]
+            both = [pa.table(asked), self._pack_losses(*_total_by(doc_ids, np.array(sums)))]
             yield from pa.concat_tables(both, promote_options="default").to_batches()
 
     def score_rare(self, listed: pa.Table, block: pa.Table) -> pa.Table:
@@ -228,7 +229,7 @@ def _merge_counts(block: pa.Table) -> pa.Table:
     starts = np.arange(0, repeated.sum(), _BIGRAMS_PER_STORED_ROW)
     columns = _bigram_columns(keys[repeated], counts[:, repeated])
     rows = {name: as_lists(values, starts) for name, values in columns.items()}
-    return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **rows})
+    return pa.table({"block": np.full(len(starts), block["block"][0].as_py()), **rows})
 
 
 def _mean_losses(block: pa.Table) -> pa.Table:
