@@ -8,6 +8,10 @@ from subtide.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
 
+# A broadcast is built in the application's own heap, beside others; a small heap lowers the bound.
+_HEAP_BYTES_PER_ROW = 4_096
+_TOO_SMALL_TO_COUNT_BYTES = 128 << 10
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if both its files and its rows are within the bounds.
@@ -16,7 +20,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     can then split the other side's hot keys.
     """
     file_bytes = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    small = file_bytes <= MAX_BROADCAST_FILE_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    heap = stored.sparkSession._jvm.Runtime.getRuntime().maxMemory()
+    most_rows = min(MAX_BROADCAST_ROWS, heap // _HEAP_BYTES_PER_ROW)
+    if file_bytes > MAX_BROADCAST_FILE_BYTES:
+        return stored
+    small = file_bytes <= _TOO_SMALL_TO_COUNT_BYTES or stored.count() <= most_rows
     return F.broadcast(stored) if small else stored
 
 
