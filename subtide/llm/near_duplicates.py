@@ -94,6 +94,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         distinct = sketches.where("size > 0 AND doc_id = component")
         members = work.store(_bucket_members(distinct), "members")
         texts = work.store(_texts_of(docs, members), "texts")
+        release_shuffles(docs.sparkSession)
         grouped = sketches.select("doc_id", "size", "component", "text_hash", "rows")
         for merges in _merge_steps(members, texts, similarity, work):
             grouped = relabel(grouped, merges)

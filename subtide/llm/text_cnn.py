@@ -5,6 +5,7 @@ vocabulary and two words almost never share all their rows. Filters of several w
 the vectors, each keeps its strongest response, and a logistic unit turns those into a score.
 """
 
+import io
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -35,6 +36,16 @@ class TextCnn(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "TextCnn":
+        return cls(**np.load(io.BytesIO(saved)))
+
+    def to_bytes(self) -> bytes:
+        """The content of an ``.npz`` file. It is small, since most rows of the table are zero."""
+        saved = io.BytesIO()
+        np.savez_compressed(saved, **self._asdict())
+        return saved.getvalue()
+
     def score(self, words: np.ndarray) -> float:
         """From 0 to 1. A text without words has no response, and gets the score of the bias."""
         return self._probability(self._pool(words)[0])
@@ -92,14 +103,14 @@ def train(texts: Sequence[np.ndarray], labels: Sequence[int], seed: int = 0) ->
 def _first_guess(
     texts: Sequence[np.ndarray], labels: Sequence[int], random: np.random.Generator
 ) -> TextCnn:
-    """Random weights, except that the first dimension starts as each word's ``_blame``.
+    """Random filters, and word vectors that are zero but for each word's ``_blame``.
 
-    From random weights alone a rare word seldom wins the pooling, so it would seldom be learned.
+    With a random vector a rare word would seldom win the pooling, and so seldom be learned.
     """
-    table = random.standard_normal((1 << TABLE_BITS, DIMENSIONS), np.float32) * np.float32(0.01)
+    table = np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32)
     words, blame = _blame(texts, labels)
     for rows in _table_rows(words):
-        np.add.at(table[:, 0], rows, np.tanh(10 * blame) / HASHES)
+        np.add.at(table[:, 0], rows, np.tanh(10 * blame).round(2) / HASHES)
     filters = random.normal(0, 0.1, _TAPS.shape) * _TAPS
     filters[:, 0] += 1
     weights = (filters, -random.uniform(0.3, 0.7, _FILTERS), np.full(_FILTERS, 0.5), [-3])

@@ -1,11 +1,12 @@
 """Scoring documents for toxicity, and rejecting them by a threshold per language.
 
-The classifier, a ``TextCnn``, is fitted on a bounded sample of labelled documents and broadcast.
-Every whole text is then scored where it is read. A score depends on the text alone; the language
-only decides which threshold it is held against.
+The classifier, a ``TextCnn``, is fitted by one task on a bounded sample of labelled documents, and
+broadcast. Every whole text is then scored where it is read. A score depends on the text alone; the
+language only decides which threshold it is held against.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ from subtide.llm.corpus import SAFE_TEXT, unused_name
 from subtide.llm.text_cnn import TextCnn, train
 from subtide.llm.words import hash_terms, small_batches
 from subtide.operators.lookups import lookup_table
-from subtide.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
@@ -44,24 +44,20 @@ def fit_classifier(
     clean, toxic = (
         known.where(f"toxic = {label}").orderBy("draw").limit(max_rows // 2) for label in (0, 1)
     )
-    sample = materialize(
-        docs.selectExpr("doc_id", "text")
+    fitted = (
+        docs.select("doc_id", "text")
         .join(lookup_table(clean.union(toxic), "sampled-labels"), "doc_id")
         .selectExpr("draw", "toxic", f"{SAFE_TEXT} AS text")
-        .mapInArrow(_examples, "draw bigint, toxic int, words binary"),
-        "toxicity-sample",
+        .mapInArrow(_examples, "draw bigint, toxic int, words binary")
+        .groupBy("toxic", "words")
+        .agg(*named(draw="min(draw)"))
+        .repartition(1)
+        .sortWithinPartitions("draw", "words")
+        .mapInArrow(partial(_fit, max_words, seed), "weights binary")
+        .collect()
     )
-    sizes = sample.groupBy("toxic", "draw").agg(*named(size="sum(length(words) div 4)"))
-    room, fitting = [max_words // 2, max_words // 2], []
-    for label, draw, size in sorted(sizes.collect()):
-        if size <= room[label]:
-            room[label] -= size
-            fitting.append(draw)
-    chosen = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
-    rows = sample.join(F.broadcast(chosen), "draw").select("words", "toxic").distinct().toArrow()
-    examples = sorted(zip(rows["words"].to_pylist(), rows["toxic"].to_pylist()))
-    texts = [np.frombuffer(words, np.uint32) for words, _ in examples]
-    return train(texts, [label for _, label in examples], seed)
+    # Spark runs no task for a sample that it knows to be empty.
+    return TextCnn.from_bytes(fitted[0].weights) if fitted else train([], [], seed)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -148,12 +144,34 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("words", words)
 
 
+def _fit(max_words: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model = train(*_within_budget(batches, max_words), seed)
+    yield pa.record_batch({"weights": [model.to_bytes()]})
+
+
+def _within_budget(
+    batches: Iterator[pa.RecordBatch], max_words: int
+) -> tuple[list[np.ndarray], list[int]]:
+    """The texts that fit into their class's half of ``max_words``, and their labels."""
+    room, texts, labels = [max_words // 2, max_words // 2], [], []
+    for batch in batches:
+        for label, encoded in zip(batch["toxic"].to_pylist(), batch["words"]):
+            words = np.frombuffer(encoded.as_py(), np.uint32)
+            if len(words) <= room[label]:
+                room[label] -= len(words)
+                texts.append(words)
+                labels.append(label)
+    return texts, labels
+
+
 def _score(docs: DataFrame, model: TextCnn) -> Column:
-    weights = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    weights = docs.sparkSession.sparkContext.broadcast(model.to_bytes())
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        scores = map(TextCnn(*weights.value).score, _encode(pa.record_batch({"text": texts})))
-        return pa.array(scores, pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        network = TextCnn.from_bytes(weights.value)
+        for texts in batches:
+            scores = map(network.score, _encode(pa.record_batch({"text": texts})))
+            yield pa.array(scores, pa.float64())
 
     return score(F.expr(SAFE_TEXT))

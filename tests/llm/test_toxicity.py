@@ -60,11 +60,15 @@ def test_the_fit_does_not_depend_on_the_partitions(labelled, model):
 
 
 def test_the_sample_keeps_to_its_bounds(labelled, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, seed: (texts, labels))
-    _, labels = toxicity.fit_classifier(*labelled, max_rows=20)
+    def describing(texts, labels, seed) -> text_cnn.TextCnn:
+        """A stand-in for a model, which carries the sample's labels and lengths out of the task."""
+        return text_cnn.TextCnn(labels, [len(text) for text in texts], [], [], [])
+
+    monkeypatch.setattr(toxicity, "train", describing)
+    labels, *_ = toxicity.fit_classifier(*labelled, max_rows=20)
     assert sorted(labels) == [0] * 10 + [1] * 10
-    texts, _ = toxicity.fit_classifier(*labelled, max_words=500)
-    assert 400 < sum(map(len, texts)) <= 500
+    _, lengths, *_ = toxicity.fit_classifier(*labelled, max_words=500)
+    assert 400 < sum(lengths) <= 500
 
 
 def test_wide_filters_learn_word_order():
