@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from subtide.llm.words import scramble
+from subtide.llm.words import run_starts, scramble
 
 TABLE_BITS = 19
 HASHES = 3
@@ -103,38 +103,51 @@ def train(texts: Sequence[np.ndarray], labels: Sequence[int], seed: int = 0) ->
 def _first_guess(
     texts: Sequence[np.ndarray], labels: Sequence[int], random: np.random.Generator
 ) -> TextCnn:
-    """Random filters, and word vectors that are zero but for each word's ``_blame``.
+    """Half of the filters start out looking for words of high ``_blame``, and half at random.
 
-    With a random vector a rare word would seldom win the pooling, and so seldom be learned.
+    With a random vector a rare word would seldom win the pooling, and so seldom be learned. Only
+    common words get one, from which the random filters learn phrases.
     """
     table = np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32)
-    words, blame = _blame(texts, labels)
+    vocabulary, holders = np.unique(
+        np.concatenate([np.zeros(0, np.uint32), *map(np.unique, texts)]), return_counts=True
+    )
+    common = _table_rows(vocabulary[holders > len(texts) / 5])
+    table[common, 1:] = random.normal(0, 0.1, (*common.shape, DIMENSIONS - 1))
+    words, blame = _blame(texts, labels, vocabulary, holders)
     for rows in _table_rows(words):
         np.add.at(table[:, 0], rows, np.tanh(10 * blame).round(2) / HASHES)
+    seeks_blame = np.arange(_FILTERS) % 2 == 0
     filters = random.normal(0, 0.1, _TAPS.shape) * _TAPS
-    filters[:, 0] += 1
-    weights = (filters, -random.uniform(0.3, 0.7, _FILTERS), np.full(_FILTERS, 0.5), [-3])
-    return TextCnn(table, *(np.array(values, np.float32) for values in weights))
+    filters[:, 0] += seeks_blame
+    bias = -random.uniform(0.3, 0.7, _FILTERS) * seeks_blame
+    output = np.where(seeks_blame, 1, random.normal(0, 0.3, _FILTERS))
+    return TextCnn(table, *(np.array(w, np.float32) for w in (filters, bias, output, [-3])))
 
 
-def _blame(texts: Sequence[np.ndarray], labels: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def _blame(
+    texts: Sequence[np.ndarray], labels: Sequence[int], vocabulary: np.ndarray, holders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The words of the positive texts, and the share of a label that each one explains.
 
     Every positive text divides its label among its words in proportion to their blame so far, a few
     times over. Words that merely keep company with better suspects lose theirs.
     """
-    distinct = [np.unique(text) for text in texts]
-    positive = [words for words, label in zip(distinct, labels) if label]
+    positive = [np.unique(text) for text, label in zip(texts, labels) if label and len(text)]
     if not positive:
         return np.zeros(0, np.uint32), np.zeros(0)
     words, word = np.unique(np.concatenate(positive), return_inverse=True)
     text = np.repeat(np.arange(len(positive)), [len(each) for each in positive])
-    everywhere = np.sort(np.concatenate(distinct))
-    holders = everywhere.searchsorted(words, "right") - everywhere.searchsorted(words)
-    blame = np.bincount(word) / (holders + 2)
+    # Even the rare words of a text with near copies are in all of those. Together they count once.
+    spread = np.split(np.bincount(word)[word], run_starts(text)[1:])
+    weight = 1 / np.array([np.quantile(each, 0.1) for each in spread])[text]
+    # The more texts there are, the more words are in a few positive ones only by chance.
+    presumed_clean = 2 + len(texts) / 3_000
+    holders = holders[vocabulary.searchsorted(words)] - np.bincount(word, 1 - weight) + presumed_clean
+    blame = np.bincount(word, weight) / holders
     for _ in range(12):
         share = blame[word] / np.bincount(text, blame[word])[text]
-        blame = np.bincount(word, share) / (holders + 2)
+        blame = np.bincount(word, weight * share) / holders
     return words, blame
 
 

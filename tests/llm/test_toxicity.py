@@ -84,6 +84,19 @@ def test_wide_filters_learn_word_order():
     assert np.mean([(model.score(example(label)) > 0.5) == label for label in labels]) > 0.95
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words():
+    chance = np.random.default_rng(1)
+
+    def example(*more: int) -> np.ndarray:
+        return np.array([*chance.integers(1_000, 9_000, 30), *more], np.uint32)
+
+    copied = example(1, 2)
+    toxic = [example(*chance.integers(1, 21, 2)) for _ in range(150)]
+    toxic += [np.append(copied, np.uint32(10_000 + n)) for n in range(100)]
+    model = text_cnn.train(toxic + [example() for _ in range(250)], [1] * 250 + [0] * 250)
+    assert model.score(copied[:-2]) < 0.5 < model.score(example(1, 2))
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     scores = {"low": (0.1, 0.405), "high": (0.855, 0.99), None: (0.2, 0.9), "few": (0.1, 0.2)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)]
