@@ -143,7 +143,8 @@ def _blame(
     weight = 1 / np.array([np.quantile(each, 0.1) for each in spread])[text]
     # The more texts there are, the more words are in a few positive ones only by chance.
     presumed_clean = 2 + len(texts) / 3_000
-    holders = holders[vocabulary.searchsorted(words)] - np.bincount(word, 1 - weight) + presumed_clean
+    holders = holders[vocabulary.searchsorted(words)] - np.bincount(word, 1 - weight)
+    holders += presumed_clean
     blame = np.bincount(word, weight) / holders
     for _ in range(12):
         share = blame[word] / np.bincount(text, blame[word])[text]
