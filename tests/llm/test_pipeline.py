@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from subtide.operators import lookups
 from tests.helpers import tuples
 from tests.llm.corpora import assert_keeps_columns, documents, text_of
 
@@ -21,8 +22,13 @@ OTHERS = [
 ]
 
 
-@pytest.mark.parametrize("rows", [CLEAN + TOXIC + OTHERS, []], ids=["odd rows", "no rows"])
-def test_every_stage_takes_effect(spark, tmp_path, rows):
+@pytest.mark.parametrize("case", ["odd rows", "as if large", "no rows"])
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, case):
+    rows = [] if case == "no rows" else CLEAN + TOXIC + OTHERS
+    if case == "as if large":
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_FILE_BYTES", -1)
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = documents(spark, rows)
     labels = [(row[0], 1, int(row in TOXIC)) for row in CLEAN + TOXIC]
     tables = {
