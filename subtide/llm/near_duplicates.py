@@ -30,7 +30,7 @@ from subtide.llm.words import small_batches
 from subtide.operators.lookups import broadcast_if_small, lookup_table
 from subtide.sources.scratch import Workspace, materialize, release_shuffles
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 _SKETCH = "doc_id bigint, text_hash bigint, size bigint, fingerprint binary, buckets array<bigint>"
 _SETS = "doc_id bigint, component bigint, size bigint, shingles array<bigint>"
 

@@ -24,7 +24,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_WORDS = 12_000_000
 MIN_CALIBRATION_ROWS = 20
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def fit_classifier(

@@ -18,6 +18,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterato
         starts = run_starts((np.cumsum(sizes) - sizes) // text_bytes)
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would hold on to the peak of this one.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_words(texts: pa.Array) -> list[np.ndarray]:
