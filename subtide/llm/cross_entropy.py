@@ -113,7 +113,7 @@ class _Models:
 
     def by_block(self, rows: DataFrame) -> GroupedData:
         """The rows of each block, in a task of their own."""
-        numbered = with_columns(rows, block="CAST(block AS INT)")
+        numbered = rows.withColumn("block", rows["block"].cast("int"))
         return numbered.repartitionById(self.blocks, "block").groupBy("block")
 
     def knowing_frequent(self, bigrams: DataFrame, limit: int) -> "_Models":

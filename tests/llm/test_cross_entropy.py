@@ -3,12 +3,15 @@
 import math
 import re
 import statistics
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark import cloudpickle
 
-from subtide.llm import queries
+from subtide.llm import cross_entropy, queries
 from subtide.llm.cross_entropy import BIGRAM_WEIGHT, score_documents
 from tests.helpers import tuples
 from tests.llm.corpora import sample_rows, text_of, with_clashing_columns
@@ -92,3 +95,8 @@ def test_odd_rows(spark, max_vocabulary, least):
 @pytest.mark.parametrize("rows", [[], [(1, None, True)], [(1, "no target", False)]], ids=str)
 def test_tables_without_words_or_target(spark, rows):
     assert_scores(score_documents(spark.createDataFrame(rows, COLUMNS)), scored_plainly(rows))
+
+
+def test_the_models_load_where_the_package_is_not_installed(tmp_path):
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(cross_entropy._Models), cwd=tmp_path, check=True)
