@@ -18,6 +18,14 @@ def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def zero_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace nulls by 0 in the given columns."""
     return with_columns(rows, **{name: f"coalesce({name}, 0)" for name in columns})

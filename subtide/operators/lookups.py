@@ -13,19 +13,23 @@ _HEAP_BYTES_PER_ROW = 4_096
 _TOO_SMALL_TO_COUNT_BYTES = 128 << 10
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether both the files and the rows of a stored table are within the bounds."""
+    file_bytes = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    heap = stored.sparkSession._jvm.Runtime.getRuntime().maxMemory()
+    most_rows = min(MAX_BROADCAST_ROWS, heap // _HEAP_BYTES_PER_ROW)
+    if file_bytes > MAX_BROADCAST_FILE_BYTES:
+        return False
+    return file_bytes <= _TOO_SMALL_TO_COUNT_BYTES or stored.count() <= most_rows
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if both its files and its rows are within the bounds.
+    """Mark a stored table for broadcast if it ``fits_broadcast``.
 
     A larger table is joined by a shuffle. As it is read straight from files, adaptive execution
     can then split the other side's hot keys.
     """
-    file_bytes = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    heap = stored.sparkSession._jvm.Runtime.getRuntime().maxMemory()
-    most_rows = min(MAX_BROADCAST_ROWS, heap // _HEAP_BYTES_PER_ROW)
-    if file_bytes > MAX_BROADCAST_FILE_BYTES:
-        return stored
-    small = file_bytes <= _TOO_SMALL_TO_COUNT_BYTES or stored.count() <= most_rows
-    return F.broadcast(stored) if small else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
