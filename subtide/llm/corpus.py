@@ -5,8 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtide.operators.lookups import lookup_table
+from subtide.functions.columns import unused_name
+from subtide.llm.id_sets import narrow_to
+from subtide.operators.lookups import fits_broadcast
 from subtide.sources.files import literal_path
+from subtide.sources.scratch import materialize
 
 # What Python workers get: never null, and never bytes that they cannot decode.
 SAFE_TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -30,14 +33,25 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     """Add to ``docs`` the columns of ``findings``, which has one row at most per ``ROW_KEY``.
 
     They replace any columns of the same names. While the findings are few, no text is shuffled.
+    Beyond that a text moves only if the caller goes on to use it, and an inner join first sheds
+    the documents whose id has no finding.
     """
     added = [name for name in findings.columns if name not in ROW_KEY]
-    same_row = "_doc.doc_id <=> _found.doc_id AND xxhash64(_doc.text) = _found.text_hash"
+    findings = materialize(findings, "findings")
+    if fits_broadcast(findings):
+        findings = F.broadcast(findings)
+    elif how == "inner":
+        docs = narrow_to(docs, findings)
+    # Hashed in the join's condition instead, every text would travel through the shuffle.
+    own_hash = unused_name(docs, "own_text_hash")
+    same_row = f"_doc.doc_id <=> _found.doc_id AND _doc.{own_hash} = _found.text_hash"
     return (
         docs.drop(*added)
+        .withColumn(own_hash, F.xxhash64("text"))
         .alias("_doc")
-        .join(lookup_table(findings, "findings").alias("_found"), F.expr(same_row), how)
+        .join(findings.alias("_found"), F.expr(same_row), how)
         .select("_doc.*", *(f"_found.{name}" for name in added))
+        .drop(own_hash)
     )
 
 
@@ -52,11 +66,3 @@ def with_text(docs: DataFrame, new_text: str, columns: list[str]) -> DataFrame:
         changes["n_chars"] = F.coalesce(F.length(new_text).cast(kind), "n_chars")
     extra = [name for name in docs.columns if name not in columns]
     return docs.withColumns(changes).drop(*extra)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.functions.columns import named, with_columns
-from subtide.llm.corpus import AS_ROW_KEY, ROW_KEY, attach, unused_name, with_text
+from subtide.functions.columns import named, unused_name, with_columns
+from subtide.llm.corpus import AS_ROW_KEY, ROW_KEY, attach, with_text
 from subtide.llm.windows import number_islands, window_words, word_windows
 from subtide.sources.scratch import materialize
 

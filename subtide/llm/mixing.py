@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.functions.columns import named, with_columns
-from subtide.llm.corpus import WORD_COUNT, unused_name
+from subtide.functions.columns import named, unused_name, with_columns
+from subtide.llm.corpus import WORD_COUNT
 from subtide.operators.lookups import lookup_table
 from subtide.operators.ordering import running_totals
 from subtide.sources.scratch import materialize

@@ -24,6 +24,7 @@ from subtide.functions.columns import named, with_columns
 from subtide.llm import prefix_filter
 from subtide.llm.components import connected_components, relabel
 from subtide.llm.corpus import AS_ROW_KEY, ROW_KEY, SAFE_TEXT, attach
+from subtide.llm.id_sets import drop_listed
 from subtide.llm.packing import as_lists
 from subtide.llm.superminhash import band_buckets, shingle_sets, signatures
 from subtide.llm.words import small_batches
@@ -111,9 +112,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without an id all stay.
     """
     groups = find_near_duplicates(docs, similarity)
-    not_simply_kept = groups.where("NOT kept OR rows > 1").select("doc_id")
-    others = lookup_table(not_simply_kept, "dropped-copies")
-    kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    kept = drop_listed(docs, groups.where("NOT kept OR rows > 1"))
     repeated = groups.where("kept AND rows > 1").select(*ROW_KEY)
     if repeated.isEmpty():
         return kept

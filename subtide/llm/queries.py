@@ -10,6 +10,7 @@ from subtide.llm.corpus import read_table
 from subtide.llm.cross_entropy import score_documents
 from subtide.llm.decontamination import find_contamination
 from subtide.llm.html_text import extract_main_text
+from subtide.llm.id_sets import mark_listed
 from subtide.llm.licenses import find_licenses
 from subtide.llm.mixing import plan_mix
 from subtide.llm.near_duplicates import find_near_duplicates
@@ -17,7 +18,6 @@ from subtide.llm.neighbours import build_graph, search
 from subtide.llm.secret_rules import BASE_RULES
 from subtide.llm.secret_scan import find_secrets
 from subtide.llm.token_counts import WHITESPACE, TokenLedger, count_tokens
-from subtide.operators.lookups import lookup_table
 from subtide.sources.scratch import output_folder
 
 # Sources take these weights in turn, in the order of their names.
@@ -139,6 +139,5 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good; the lower, the more."""
     good = read_table(spark, data_dir, "labels").where("quality = 1")
-    target = lookup_table(good.selectExpr("doc_id", "true AS is_target").distinct(), "target-ids")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_documents(docs.join(target, "doc_id", "left"))
+    return score_documents(mark_listed(docs, good, "is_target"))

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.llm.corpus import SAFE_TEXT, unused_name, with_text
+from subtide.functions.columns import unused_name
+from subtide.llm.corpus import SAFE_TEXT, with_text
 from subtide.llm.secret_rules import RULES, Rule
 
 REDACTED = "[REDACTED]"

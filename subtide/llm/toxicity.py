@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.functions.columns import named, with_columns
-from subtide.llm.corpus import SAFE_TEXT, unused_name
+from subtide.functions.columns import named, unused_name, with_columns
+from subtide.llm.corpus import SAFE_TEXT
+from subtide.llm.id_sets import keep_listed
 from subtide.llm.text_cnn import TextCnn, train
 from subtide.llm.words import hash_terms, small_batches
 from subtide.operators.lookups import lookup_table
@@ -105,8 +106,8 @@ def fit_and_calibrate(docs: DataFrame, labels: DataFrame) -> tuple[TextCnn, Data
     """A model from four fifths of the labels, and thresholds from all of the other fifth."""
     for_thresholds = F.expr("pmod(xxhash64('calibration', doc_id), 5) = 0")
     model = fit_classifier(docs, labels.where(~for_thresholds))
-    unseen = lookup_table(_known_labels(labels.where(for_thresholds)), "calibration-labels")
-    labelled = docs.select("doc_id", "lang", "text").join(unseen, "doc_id", "left_semi")
+    unseen = _known_labels(labels.where(for_thresholds))
+    labelled = keep_listed(docs.select("doc_id", "lang", "text"), unseen)
     return model, calibrate_thresholds(score_toxicity(labelled, model), unseen)
 
 
