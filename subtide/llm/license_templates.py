@@ -37,6 +37,7 @@ NAMES = {
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
@@ -60,12 +61,13 @@ loss of use, data, or profits; or business interruption) however caused and on a
 liability, whether in contract, strict liability, or tort (including negligence or otherwise)
 arising in any way out of the use of this software, even if advised of the possibility of such
 damage."""
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either version
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software Foundation, either version
 {} of the License, or (at your option) any later version."""
 
 # The short licences in full, the standard file headers of the long ones, and the plain reservation.
 TEXTS = {
+    "AGPL-3.0": _GNU_HEADER.format("Affero General", 3),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -74,11 +76,13 @@ WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
 language governing permissions and limitations under the License.""",
     "BSD-2-Clause": f"{_BSD_TERMS} {_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_TERMS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
-    "GPL-2.0": _GPL_HEADER.format(2),
-    "GPL-3.0": _GPL_HEADER.format(3),
+    "GPL-2.0": _GNU_HEADER.format("General", 2),
+    "GPL-3.0": _GNU_HEADER.format("General", 3),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies.""",
+    "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
+    "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without

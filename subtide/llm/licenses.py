@@ -5,8 +5,9 @@ punctuation do not matter. A passage matches a template if the Dice coefficient
 word bigrams, twice the shared ones over the sum of both sizes, reaches a threshold.
 
 A notice is a tiny part of its document, so passages are located first. Three words that stand at
-one place in a template say where that template would begin and end in the document. Each passage
-is then compared with the templates that its size leaves possible.
+one place in a template say where that template would begin and end in the document. A long text
+may have been cut short, so the stretch from its first such anchor to its last is a passage too.
+Each passage is then compared with the templates that its size leaves possible.
 """
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from subtide.sources.scratch import materialize
 MIN_DICE_PERCENT = 80
 
 _ANCHOR_WORDS = 3
+# A shorter template is a notice, and a notice that is cut short may have lost the licence's name.
+_FULL_TEXT_WORDS = 50
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0) AS words"
 _BIGRAMS = (
     "array_distinct(zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1),"
@@ -75,16 +78,21 @@ def _passages(docs: DataFrame, templates: DataFrame) -> DataFrame:
     )
     # Words put in or left out shift the origin a little; another occurrence shifts it a lot.
     within = (*ROW_KEY, "template", "length")
+    whole, cut = "struct(start, end)", f"struct(first AS start, last + {_ANCHOR_WORDS} AS end)"
+    stretches = f"IF(length >= {_FULL_TEXT_WORDS}, array({whole}, {cut}), array({whole}))"
     places = (
-        number_islands(hits.repartition(*ROW_KEY), within, "origin", "origin + 1 + length div 4")
+        number_islands(hits.repartition(*ROW_KEY), within, "origin", "origin + 1 + length div 3")
         .groupBy(*within, "island")
         .agg(
             *named(
-                start="greatest(min_by(origin, first), 0)", end="max_by(origin, last) + length"
+                start="greatest(min_by(origin, first), 0)",
+                end="max_by(origin, last) + length",
+                first="min(first)",
+                last="max(last)",
             )
         )
         .groupBy(*ROW_KEY)
-        .agg(*named(places="collect_set(struct(start, end))"))
+        .agg(*named(places=f"array_distinct(flatten(collect_set({stretches})))"))
     )
     return (
         attach(docs, places, "inner")

@@ -69,3 +69,23 @@ def test_own_templates_ties_and_empty_tables(spark):
     assert tuples(find_licenses(docs, templates), "licenses") == [([(1, 7, "A", 1.0)],)]
     assert tuples(find_licenses(docs, templates.limit(0)), "licenses") == [([],)]
     assert find_licenses(documents(spark, []), templates).collect() == []
+
+
+def test_shortened_texts_are_found_amid_other_text(spark):
+    words = TEXTS["MIT"].split()
+    cut = len(words) * 3 // 10
+    versions = [words[:-cut], words[cut:], words[:50] + words[50 + cut :]]
+    passages = [" ".join(version) for version in versions]
+    rows = [(n, f"{text_of(n, 200)} {text} {text_of(9, 200)}") for n, text in enumerate(passages)]
+    found = tuples(find_licenses(documents(spark, rows)), "doc_id", "inline(licenses)")
+    scores = [dice(bigrams(text), bigrams(TEXTS["MIT"])) for text in passages]
+    assert min(scores) >= 0.8
+    expected = [(n, "MIT", score) for n, score in enumerate(scores)]
+    assert_same_rows([(row[0], *row[3:]) for row in found], expected)
+
+
+def test_the_headers_of_the_gnu_licences_are_told_apart(spark):
+    names = {"GPL-3.0": "General", "LGPL-3.0": "Lesser General", "AGPL-3.0": "Affero General"}
+    headers = [TEXTS["GPL-3.0"].replace("General", name) for name in names.values()]
+    found = find_licenses(documents(spark, enumerate(headers))).orderBy("doc_id")
+    assert tuples(found, "licenses.license") == [([spdx],) for spdx in names]
