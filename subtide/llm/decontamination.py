@@ -26,6 +26,7 @@ _BREAKS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isaln
 _WORD, _BREAK = f"[^{_BREAKS}]+", f"[{_BREAKS}]*"
 _FOLDED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_FOLDED}, r'{_WORD}', 0) AS words"
+_PHRASE = f"concat_ws(' ', {window_words('width')})"
 
 
 def find_contamination(
@@ -118,7 +119,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         width=f"least(size(words), {window:d})",
     )
     return (
-        with_columns(word_windows(items, "width"), phrase=_phrase("width"))
+        with_columns(word_windows(items, "width"), phrase=_PHRASE)
         .groupBy("window_hash", "width", "phrase")
         .agg(*named(items="sort_array(collect_set(item_id))"))
     )
@@ -126,16 +127,17 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _hits(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     """The verified occurrences of ``windows``, whose size the caller has checked."""
-    words = docs.selectExpr(*AS_ROW_KEY, _WORDS).withColumn("tried", F.explode(F.lit(widths)))
+    probes = word_windows(docs.selectExpr(*AS_ROW_KEY, _WORDS), min(widths))
+    if len(widths) > 1:
+        # A longer window is tried only where one of that width could begin, not at every word.
+        opening = f"xxhash64(slice(split(phrase, ' '), 1, {min(widths):d}))"
+        openings = windows.select(*named(window_hash=opening, tried="width")).distinct()
+        begun = probes.join(F.broadcast(openings), "window_hash")
+        probes = with_columns(begun, window_hash=f"xxhash64({window_words('tried')})")
     return (
-        word_windows(words, "tried")
-        .join(F.broadcast(windows), "window_hash")
+        probes.join(F.broadcast(windows), "window_hash")
         # An equality would become part of the join key, and be spelled out for every window.
-        .where(f"array_contains(array(phrase), {_phrase('tried')})")
+        .where(f"array_contains(array(phrase), {_PHRASE})")
         .selectExpr(*ROW_KEY, "start", "start + width AS end", "items")
         .distinct()
     )
-
-
-def _phrase(width: str) -> str:
-    return f"concat_ws(' ', {window_words(width)})"

@@ -30,6 +30,7 @@ DOCS = [
     (5, "the same id with a clean text"),
     (None, "a nameless item here"),
     (None, "clean"),
+    (6, "an opening that the text cuts short: what is the"),
     (7, None),
     (8, ""),
     (9, f"{text_of(1, 60_000)} {QUESTION}"),
