@@ -25,10 +25,12 @@ from subtide.sources.scratch import store
 
 # The tokenizer that needs no file: a token is a run of anything but ASCII white space.
 WHITESPACE = "whitespace"
+BALANCE_EVERY = 32
 
 _DIMENSIONS = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 _ENTRIES = f"doc_id bigint, {_TOTALS}"
+_SIDES = ("added", "retracted")
 _COMMIT_MARKER = re.compile(r"_(batch-(\d+)-[0-9a-f]+)\.done")
 
 # How byte-level BPE vocabularies cut text into pieces before merging.
@@ -38,7 +40,7 @@ _LONG_BLANK = re.compile(r"(?<!\s)\s{100000,}")
 _BLANK_STEP = 100_000
 
 
-def count_tokens(docs: DataFrame, tokenizers: Sequence[str]) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizers: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """doc_id, source, lang, tokenizer and tokens, for each row of ``docs`` and each tokenizer.
 
     A tokenizer is ``WHITESPACE`` or the local path of a ``.tiktoken``, ``.json`` or ``.model``
@@ -46,13 +48,14 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[str]) -> DataFrame:
     changed file never adds to the totals of the old one. Special tokens are ordinary text.
 
     Null and empty texts have 0 tokens, and texts of any length are counted whole. Repeated rows are
-    each counted. Null ids, sources and languages stay null. Other columns are ignored.
+    each counted. Null ids, sources and languages stay null. Other columns are ignored, but for
+    those named in ``keep``.
     """
     counts = []
     for tokenizer in dict.fromkeys(tokenizers):
         version, tokens = _counter(docs.sparkSession, tokenizer)
         counts.append(F.struct(F.lit(version).alias("tokenizer"), tokens.alias("tokens")))
-    return docs.select("doc_id", "source", "lang", F.inline(F.array(*counts)))
+    return docs.select("doc_id", "source", "lang", *keep, F.inline(F.array(*counts)))
 
 
 class TokenLedger:
@@ -60,11 +63,19 @@ class TokenLedger:
 
     A batch is written under a name of its own and counts from the moment that its marker exists.
     So a stopped commit changes nothing, and may be repeated. It takes one writer at a time.
+
+    Every ``balance_every`` batches, one also holds the present count of each document. Commits read
+    that balance and the batches since, so their cost does not grow with the ledger's history.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, balance_every: int = BALANCE_EVERY):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._balance_every = balance_every
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch of this id has been committed."""
+        return batch_id in self._batches()
 
     def commit(
         self, batch_id: int, counts: DataFrame | None = None, deleted: DataFrame | None = None
@@ -103,22 +114,37 @@ class TokenLedger:
 
     def entries(self) -> DataFrame:
         """All signed entries so far. Those of one document add up to its present count."""
-        paths = self._batches().values()
-        sides = [f"{path}/{side}" for path in paths for side in ("added", "retracted")]
-        return self._read(_ENTRIES, sides)
+        names = self._batches().values()
+        return self._read(_ENTRIES, [f"{name}/{side}" for name in names for side in _SIDES])
 
     def _write_batch(self, path: str, counts: DataFrame | None, deleted: DataFrame | None) -> None:
         if counts is None:
             counts = self._read(_ENTRIES, [])
         typed = ("CAST(doc_id AS BIGINT)", *_DIMENSIONS, "1L AS documents", "CAST(tokens AS LONG)")
         added = store(counts.selectExpr(*typed), f"{path}/added")
-        retracted = store(self._retractions(added, deleted), f"{path}/retracted")
+        earlier, unbalanced = self._since_balance()
+        retracted = store(self._retractions(earlier, added, deleted), f"{path}/retracted")
         changes = [self.totals(), added.drop("doc_id"), retracted.drop("doc_id")]
         _net(reduce(DataFrame.unionByName, changes), _DIMENSIONS).write.parquet(f"{path}/totals")
-
-    def _retractions(self, added: DataFrame, deleted: DataFrame | None) -> DataFrame:
-        """The negated present counts of what a batch revises or deletes."""
-        entries = self.entries()
+        if unbalanced + 1 >= self._balance_every:
+            entries = reduce(DataFrame.unionByName, [earlier, added, retracted])
+            _net(entries, ("doc_id", *_DIMENSIONS)).write.parquet(f"{path}/balance")
+
+    def _since_balance(self) -> tuple[DataFrame, int]:
+        """The last balance together with the entries of the batches after it, and their number."""
+        balance, later = [], []
+        for _, name in sorted(self._batches().items(), reverse=True):
+            if self._folder.has(f"{name}/balance"):
+                balance.append(f"{name}/balance")
+                break
+            later.append(name)
+        tables = balance + [f"{name}/{side}" for name in later for side in _SIDES]
+        return self._read(_ENTRIES, tables), len(later)
+
+    def _retractions(
+        self, entries: DataFrame, added: DataFrame, deleted: DataFrame | None
+    ) -> DataFrame:
+        """The negated present counts, by ``entries``, of what a batch revises or deletes."""
         if not self._batches():
             return entries
         touched = added.selectExpr("doc_id AS id", "tokenizer AS only")
@@ -134,10 +160,11 @@ class TokenLedger:
 
     def _batches(self) -> dict[int, str]:
         markers = filter(None, map(_COMMIT_MARKER.fullmatch, self._folder.names()))
-        return {int(marker[2]): f"{self._folder.path}/{marker[1]}" for marker in markers}
+        return {int(marker[2]): marker[1] for marker in markers}
 
-    def _read(self, schema: str, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(literal_path, paths))
+    def _read(self, schema: str, tables: list[str]) -> DataFrame:
+        paths = (literal_path(f"{self._folder.path}/{table}") for table in tables)
+        return self._spark.read.schema(schema).parquet(*paths)
 
 
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,6 +46,21 @@ def test_endless_blanks_and_words_are_counted(spark):
     assert counts[1] == 1_200_001 and 0 < counts[2] <= 100_000
 
 
+def test_commits_after_a_balance_read_no_earlier_batch(spark, tmp_path, monkeypatch):
+    stays = [(1, "a b", "en", "web"), (None, "no id", None, None)]
+    history = [[*stays, (2, "c", "en", "web"), (3, "d", "en", "web")], [(2, "c c", "de", "web")]]
+    last = [(2, "c c c", "fr", "web"), (3, "", "en", "news")]
+    ledger = TokenLedger(spark, str(tmp_path), balance_every=2)
+    for batch_id, rows in enumerate(history):
+        ledger.commit(batch_id, count_tokens(documents(spark, rows), [WHITESPACE]))
+
+    tables, read = [], ledger._read
+    monkeypatch.setattr(ledger, "_read", lambda kind, some: tables.extend(some) or read(kind, some))
+    ledger.commit(2, count_tokens(documents(spark, last), [WHITESPACE]))
+    assert sorted(table.rpartition("/")[2] for table in tables) == ["balance", "totals"]
+    assert_same_rows(tuples(ledger.totals()), recounted(stays + last))
+
+
 def test_changes_leave_the_totals_of_the_surviving_documents(spark, tmp_path):
     def counts(rows: list[tuple]):
         return count_tokens(documents(spark, rows), [WHITESPACE])
