@@ -8,7 +8,9 @@
 ``licenses``         licence texts and notices, by their Dice coefficient with templates
 ``cross_entropy``    how much a document resembles a target corpus
 ``neighbours``       nearest vectors, by NN-descent and greedy graph search
+``neighbour_recall`` that search, widened until it reaches a measured recall
 ``token_counts``     token totals that are kept current by signed changes
+``token_feed``       those totals, kept from a batch or a stream of changed documents
 ``mixing``           a training mix with a target weight for each source
 ``queries``          each of the above as a job over a folder of tables
 

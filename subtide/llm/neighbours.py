@@ -11,7 +11,7 @@ one block of bounded size, and each pass and each hop is written to the shared f
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import named, with_columns
@@ -26,6 +26,7 @@ from subtide.llm.neighbour_lists import (
     request_scores,
     take_offers,
 )
+from subtide.sources.files import literal_path
 from subtide.sources.scratch import Workspace, materialize, release_shuffles
 
 DEGREE = 40
@@ -50,6 +51,18 @@ class NeighbourGraph:
     dimensions: int
     blocks: Blocks
 
+    def save(self, path: str) -> None:
+        """Write the graph to a new folder, so that later applications need not build it again."""
+        self.vectors.write.parquet(f"{path}/vectors")
+        self.nodes.write.parquet(f"{path}/nodes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NeighbourGraph":
+        """A graph that ``save`` wrote."""
+        folder = literal_path(path)
+        vectors, nodes = (spark.read.parquet(f"{folder}/{name}") for name in ("vectors", "nodes"))
+        return cls(vectors, nodes, *_layout(vectors))
+
 
 def build_graph(
     embeddings: DataFrame, degree: int = DEGREE, min_change: float = 0.2, max_passes: int = 20
@@ -64,10 +77,8 @@ def build_graph(
     """
     spark = embeddings.sparkSession
     vectors = materialize(_usable(embeddings), "vectors")
-    lengths = vectors.groupBy(*named(length="size(embedding)")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    dimensions, blocks = _layout(vectors)
     vectors = vectors.where(f"size(embedding) = {dimensions}")
-    blocks = _blocks(vectors, count * max(dimensions, 64) / _FLOATS_PER_BLOCK)
     with Workspace(spark, "neighbour-graph") as work:
         distinct = vectors.groupBy("embedding").agg(*named(id="min(id)"))
         lists = work.store(empty_lists(distinct), "lists")
@@ -91,12 +102,12 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = B
     The score is the inner product of the original vectors in double precision. Ranks run from 1,
     and ties go to the lesser vec_id. The row with the query's own id is never returned. A walk
     starts at the node that equals the query, if there is one, and ends when a hop brings nothing
-    new into its best 2k. A wider ``beam`` finds more. Queries are screened as in ``build_graph``.
+    new into the best fifth of its beam, or its best 2k. A wider ``beam`` finds more, and
+    ``neighbour_recall`` chooses one by measuring. Queries are screened as in ``build_graph``.
     """
     spark, beam = queries.sparkSession, max(beam, 2 * k + 1)
     with Workspace(spark, "neighbour-search") as work:
-        usable = _usable(queries).where(f"size(embedding) = {graph.dimensions}")
-        queries = work.store(usable, "queries")
+        queries = work.store(usable_queries(graph, queries), "queries")
         blocks = _blocks(queries, queries.count() * beam / _BEAM_NODES_PER_BLOCK)
         beams = empty_lists(queries)
         steps, ended = _entry_steps(graph, beams), []
@@ -104,7 +115,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = B
             offers = _hop(graph, beams, steps, beam, blocks)
             beams = work.store(take_offers(beams, offers, blocks, beam), f"hop-{len(ended)}")
             release_shuffles(spark)
-            moving = F.expr(f"array_contains(slice(fresh, 1, {2 * k:d}), true)")
+            moving = F.expr(f"array_contains(slice(fresh, 1, {max(2 * k, beam // 5):d}), true)")
             ended.append(beams.where(~moving))
             beams = beams.where(moving)
             steps = beams.selectExpr("id", "explode(filter(nodes, (_, at) -> fresh[at])) AS node")
@@ -113,6 +124,11 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = B
         return materialize(_rank_exactly(graph, queries, ended[0], k), "neighbours")
 
 
+def usable_queries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """(id, embedding) of the queries that ``search`` answers."""
+    return _usable(queries).where(f"size(embedding) = {graph.dimensions}")
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     return (
@@ -123,6 +139,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _layout(vectors: DataFrame) -> tuple[int, Blocks]:
+    """The most common length of the vectors, and enough blocks for those of that length."""
+    lengths = vectors.groupBy(*named(length="size(embedding)")).count()
+    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    return dimensions, _blocks(vectors, count * max(dimensions, 64) / _FLOATS_PER_BLOCK)
+
+
 def _blocks(rows: DataFrame, needed: float) -> Blocks:
     return Blocks(max(math.ceil(needed), 4 * rows.sparkSession.sparkContext.defaultParallelism))
 

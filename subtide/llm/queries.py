@@ -14,7 +14,8 @@ from subtide.llm.id_sets import mark_listed
 from subtide.llm.licenses import find_licenses
 from subtide.llm.mixing import plan_mix
 from subtide.llm.near_duplicates import find_near_duplicates
-from subtide.llm.neighbours import build_graph, search
+from subtide.llm.neighbour_recall import search_to_recall
+from subtide.llm.neighbours import build_graph
 from subtide.llm.secret_rules import BASE_RULES
 from subtide.llm.secret_scan import find_secrets
 from subtide.llm.token_counts import WHITESPACE, TokenLedger, count_tokens
@@ -76,7 +77,8 @@ def nearest_embeddings(
 ) -> DataFrame:
     """The nearest of all embeddings for each one whose id is a multiple of ``query_every``."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return search(build_graph(embeddings), embeddings.where(f"vec_id % {query_every:d} = 0"), k)
+    asked = embeddings.where(f"vec_id % {query_every:d} = 0")
+    return search_to_recall(build_graph(embeddings), asked, k).neighbours
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
