@@ -7,14 +7,19 @@ under the second. The lower that is, the more it resembles the target.
 Every bigram of every document is counted. A bounded number of the most frequent is broadcast and
 scored on the spot, so none of them is a hot key. The others grow with the corpus: their counts are
 cut into blocks by hash, and each document's rare bigrams travel to their block.
+
+The vocabulary grows with the corpus too. Once it outgrows a broadcast, only its most frequent words
+are broadcast, and a join gives each text the numbers and counts of the others that it holds.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 
@@ -24,7 +29,8 @@ from subtide.llm.packing import as_lists, pack, unpack
 from subtide.llm.words import hash_terms, run_starts, scramble, small_batches
 from subtide.sources.scratch import Workspace, materialize, release_shuffles
 
-MAX_VOCABULARY = 1_000_000
+MIN_TARGET_COUNT = 2
+MAX_BROADCAST_WORDS = 1_000_000
 MAX_BROADCAST_BIGRAMS = 1_000_000
 BIGRAM_WEIGHT = 0.3
 TOKENS_PER_BLOCK = 2_000_000
@@ -41,13 +47,15 @@ _LOSSES = (
     "doc_id array<bigint>, n_tokens array<int>, target_bits array<float>,"
     " background_bits array<float>"
 )
+_RARE_COUNTS = ("rare_number", "rare_target", "rare_background")
+_RARE_WORDS = ", ".join(f"{name} array<bigint>" for name in _RARE_COUNTS)
 _SCORES = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double"
 
 
 def score_documents(
     docs: DataFrame,
     is_target: str = "is_target",
-    max_vocabulary: int = MAX_VOCABULARY,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
     bigram_weight: float = BIGRAM_WEIGHT,
     max_broadcast_bigrams: int = MAX_BROADCAST_BIGRAMS,
     tokens_per_block: int = TOKENS_PER_BLOCK,
@@ -57,12 +65,12 @@ def score_documents(
     Returns doc_id, n_tokens, target_bits and background_bits (the mean losses per token) and score
     (their difference). Tokens are the lower-cased runs of letters and digits, and the text's end.
 
-    The vocabulary is the words that the target holds at least twice, or as much more often as it
-    takes to stay within ``max_vocabulary``; words that tie stay or go together, and all others are
-    counted as one unknown word. A token's probability is ``bigram_weight`` times its share of what
-    follows the token before, plus the rest times its add-one share of all tokens. A document's own
-    occurrences of a bigram are left out of that first share, so it cannot vouch for itself. The
-    last two parameters bound the memory of a task and do not change the scores.
+    The vocabulary is all words that the target holds at least twice, however many those are; the
+    others are counted as one unknown word. A token's probability is ``bigram_weight`` times its
+    share of what follows the token before, plus the rest times its add-one share of all tokens. A
+    document's own occurrences of a bigram are left out of that first share, so it cannot vouch for
+    itself. The two broadcast bounds and ``tokens_per_block`` limit the memory of a task and do not
+    change the scores.
 
     Texts without words, null ones too, have 0 tokens and null figures; long ones are used whole. A
     null ``is_target`` is false. Repeated rows all count, and rows that share an id are averaged
@@ -75,7 +83,9 @@ def score_documents(
     )
     spark = docs.sparkSession
     with Workspace(spark, "language-models") as work:
-        models = _fit_unigrams(texts, max_vocabulary, bigram_weight, tokens_per_block, work)
+        models, texts = _fit_unigrams(
+            texts, max_broadcast_words, bigram_weight, tokens_per_block, work
+        )
         counted = texts.mapInArrow(models.count_bigrams, f"block bigint, {_BIGRAMS.format('int')}")
         merged = models.by_block(counted).applyInArrow(
             _merge_counts, f"block bigint, {_BIGRAMS.format('bigint')}"
@@ -84,7 +94,9 @@ def score_documents(
         models = models.knowing_frequent(bigrams, max_broadcast_bigrams)
         release_shuffles(spark)
         columns = f"block bigint, {_BIGRAMS.format('int')}, holder array<bigint>, {_LOSSES}"
-        listed = texts.where("doc_id IS NOT NULL").mapInArrow(models.score_frequent, columns)
+        listed = texts.where("doc_id IS NOT NULL").mapInArrow(
+            models.score_frequent, f"{columns}, {_RARE_WORDS}"
+        )
         losses = (
             models.by_block(listed)
             .cogroup(models.by_block(bigrams))
@@ -101,12 +113,14 @@ class _Models:
     """The bounded parts of both models, which all tasks hold, and the steps that need them.
 
     A bigram's key is its two token numbers in one integer. Counts come as two rows: those in the
-    target and those in the background.
+    target and those in the background. Rare words, the part of the vocabulary that is not
+    broadcast, are numbered after the others; a table of them has their numbers above their counts.
     """
 
     vocabulary: Broadcast
     unigrams: Broadcast
-    tokens: int
+    totals: np.ndarray
+    distinct_tokens: int
     blocks: int
     bigram_weight: float
     frequent: Broadcast | None = None
@@ -141,32 +155,51 @@ class _Models:
             keys, rows = keys[order[starts]], rows[order[starts]]
             own, at = np.array([times * _in_target(batch)[rows], times]), _position(known, keys)
             doc_ids, rare = batch["doc_id"].to_numpy(), at < 0
-            losses = self._losses(keys[~rare], counts[:, at[~rare]], own[:, ~rare])
+            words = _distinct(_rare_words(batch)[1:])
+            losses = self._losses(keys[~rare], counts[:, at[~rare]], own[:, ~rare], words)
             sums = [np.bincount(rows[~rare], each, batch.num_rows) for each in losses]
             listed = _bigram_columns(keys[rare], own[:, rare])
             asked = pack(self._block_of(keys[rare]), **listed, holder=doc_ids[rows[rare]])
-            both = [pa.table(asked), self._pack_losses(*_total_by(doc_ids, np.array(sums)))]
-            yield from pa.concat_tables(both, promote_options="default").to_batches()
+            scored = self._pack_losses(*_total_by(doc_ids, np.array(sums)))
+            parts = [pa.table(asked), scored, self._pack_rare_words(keys[rare], words)]
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
     def score_rare(self, listed: pa.Table, block: pa.Table) -> pa.Table:
         """The losses on the bigrams of one block, added to those that came with them."""
         (keys, own), (known, totals) = _unpack_bigrams(listed), _total_by(*_unpack_bigrams(block))
         counts, at = own.astype(np.int64), _position(known, keys)
         counts[:, at >= 0] = totals[:, at[at >= 0]]
-        losses = np.hstack([self._losses(keys, counts, own), unpack(listed, *_SUMS)])
+        words = _distinct(np.array(unpack(listed, *_RARE_COUNTS)))
+        losses = np.hstack([self._losses(keys, counts, own, words), unpack(listed, *_SUMS)])
         doc_ids = np.concatenate(unpack(listed, "holder", "doc_id"))
         return self._pack_losses(*_total_by(doc_ids, losses))
 
-    def _losses(self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    def _losses(
+        self, keys: np.ndarray, counts: np.ndarray, own: np.ndarray, rare_words: np.ndarray
+    ) -> list[np.ndarray]:
         """For a document's bigrams: their tokens, and the bits that those take under each model."""
         losses = [own[1]]
-        for unigrams, in_all, mine in zip(self.unigrams.value, counts, own):
-            following = (in_all - mine) / np.maximum(unigrams[keys >> 32] - mine, 1)
-            anywhere = (unigrams[keys & 0xFFFFFFFF] + 1) / (unigrams.sum() + len(unigrams))
+        for model, (total, in_all, mine) in enumerate(zip(self.totals, counts, own)):
+            times = partial(self._unigram_counts, model, rare_words)
+            following = (in_all - mine) / np.maximum(times(keys >> 32) - mine, 1)
+            anywhere = (times(keys & 0xFFFFFFFF) + 1) / (total + self.distinct_tokens)
             chance = self.bigram_weight * following + (1 - self.bigram_weight) * anywhere
             losses.append(own[1] * -np.log2(chance))
         return losses
 
+    def _unigram_counts(self, model: int, rare_words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        frequent = self.unigrams.value[model]
+        counts, rare = frequent.take(tokens, mode="clip"), tokens >= len(frequent)
+        counts[rare] = rare_words[1 + model, rare_words[0].searchsorted(tokens[rare])]
+        return counts
+
+    def _pack_rare_words(self, keys: np.ndarray, rare_words: np.ndarray) -> pa.Table:
+        """The counts of the rare words in some bigrams, for the blocks that those travel to."""
+        tokens = np.array([keys >> 32, keys & 0xFFFFFFFF])
+        half, bigram = np.nonzero(tokens >= self.unigrams.value.shape[1])
+        needed = rare_words[:, rare_words[0].searchsorted(tokens[half, bigram])]
+        return pa.table(pack(self._block_of(keys[bigram]), **dict(zip(_RARE_COUNTS, needed))))
+
     def _pack_losses(self, doc_ids: np.ndarray, sums: Sequence[np.ndarray]) -> pa.Table:
         typed = map(np.ndarray.astype, sums, (np.int32, np.float32, np.float32))
         return pa.table(pack(self._block_of(doc_ids), doc_id=doc_ids, **dict(zip(_SUMS, typed))))
@@ -177,6 +210,9 @@ class _Models:
         coded = pa.array(hashes).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
         numbers = _position(self.vocabulary.value, distinct) + _UNKNOWN + 1
+        rare_hashes, rare_numbers = _distinct(_rare_words(batch)[:2])
+        at = _position(rare_hashes, distinct.view(np.int64))
+        numbers[at >= 0] = rare_numbers[at[at >= 0]]
         tokens = np.where(distinct == _BOUNDARY, _BOUNDARY, numbers)[coded.indices.to_numpy()]
         # Every text ends in a boundary, which is thus also what the next text begins after.
         return _key(np.roll(tokens, 1), tokens), rows
@@ -187,24 +223,94 @@ class _Models:
 
 def _fit_unigrams(
     texts: DataFrame,
-    max_vocabulary: int,
+    max_broadcast_words: int,
     bigram_weight: float,
     tokens_per_block: int,
     work: Workspace,
-) -> _Models:
+) -> tuple[_Models, DataFrame]:
+    """The models without their bigrams, and the texts with the words that are not broadcast."""
     sums = named(target="sum(target)", background="sum(background)")
     counted = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
     words = work.store(counted.groupBy("word").agg(*sums), "words")
-    common = _most_frequent(words, "target", max_vocabulary)
-    kept = words.where(f"{common} OR word = {_BOUNDARY}").toArrow()
+    known = f"target >= {MIN_TARGET_COUNT} AND word != {_BOUNDARY}"
+    unknown = f"target < {MIN_TARGET_COUNT} AND word != {_BOUNDARY}"
+    size, *sizes = words.selectExpr(
+        f"count_if({known})",
+        *(f"sum({count}) FILTER (WHERE {rows})" for rows in ("true", unknown) for count in _COUNTS),
+    ).first()
+    totals, unknowns = np.reshape([each or 0 for each in sizes], (2, 2))
+    fits = size <= max_broadcast_words
+    frequent = known if fits else _most_frequent(words, "background", max_broadcast_words)
+    frequent = f"({frequent} OR word = {_BOUNDARY})"
+    kept = words.where(frequent).toArrow()
     hashes, *counts = (np.append(column.to_numpy(), 0) for column in kept.columns)
     hashes, counts = _total_by(hashes.view(np.uint64), np.array(counts))
-    totals = np.array([total or 0 for total in words.agg(*sums).first()])
-    unigrams = np.insert(counts, _UNKNOWN, totals - counts.sum(axis=1), axis=1)
-    context, tokens = texts.sparkSession.sparkContext, int(totals[1])
-    blocks = max(math.ceil(tokens / tokens_per_block), 4 * context.defaultParallelism)
-    shared = context.broadcast(hashes[1:]), context.broadcast(unigrams)
-    return _Models(*shared, tokens, blocks, bigram_weight)
+    numbered = (counts[0] >= MIN_TARGET_COUNT) | (hashes == _BOUNDARY)
+    unigrams = np.insert(counts.compress(numbered, axis=1), _UNKNOWN, unknowns, axis=1)
+    context = texts.sparkSession.sparkContext
+    blocks = max(math.ceil(totals[1] / tokens_per_block), 4 * context.defaultParallelism)
+    if not fits:
+        rare = _number_words(words.where(f"{known} AND NOT {frequent}"), unigrams.shape[1], blocks)
+        texts = _with_rare_words(texts, rare, context.broadcast(hashes), work)
+        release_shuffles(texts.sparkSession)
+    shared = context.broadcast(hashes[numbered][1:]), context.broadcast(unigrams)
+    return _Models(*shared, totals, size + _UNKNOWN + 1, blocks, bigram_weight), texts
+
+
+def _number_words(words: DataFrame, first: int, blocks: int) -> DataFrame:
+    """Add a ``number`` of its own to each word. Blocks take turns, so none waits for another."""
+    block = f"pmod(word, {blocks})"
+    rank = f"row_number() OVER (PARTITION BY {block} ORDER BY word) - 1L"
+    too_many = "raise_error('The vocabulary does not fit 32-bit token numbers.')"
+    numbered = with_columns(words, number=f"{first} + ({rank}) * {blocks} + {block}")
+    return with_columns(numbered, number=f"coalesce(try_cast(number AS INT), {too_many})")
+
+
+def _with_rare_words(
+    texts: DataFrame, rare: DataFrame, frequent: Broadcast, work: Workspace
+) -> DataFrame:
+    """Add ``rare_words``: the rows of ``rare`` for the words that each text holds.
+
+    The ``frequent`` words, unknown ones too, are not looked up, so none of them is a hot key. Texts
+    whose keys collide only bring along words that they do not need.
+    """
+    keyed = with_columns(texts, text_key="xxhash64(doc_id, text)")
+    held = (
+        keyed.mapInArrow(partial(_list_other_words, frequent), "text_key bigint, word bigint")
+        .join(rare.hint("merge"), "word")
+        .repartition("text_key")
+        .groupBy("text_key")
+        .agg(*named(rare_words="collect_set(struct(word, number, target, background))"))
+    )
+    held = work.store(held, "texts")
+    release_shuffles(texts.sparkSession)
+    return work.store(keyed.join(held.hint("merge"), "text_key", "left").drop("text_key"), "texts")
+
+
+def _list_other_words(
+    frequent: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _BATCH_BYTES):
+        hashes, rows = _tokens(batch)
+        coded = pa.array(hashes).dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        other = (_position(frequent.value, distinct) < 0)[codes]
+        pairs = np.unique(_key(rows[other], codes[other]))
+        words = distinct[pairs & 0xFFFFFFFF].view(np.int64)
+        yield pa.record_batch({"text_key": batch["text_key"].take(pairs >> 32), "word": words})
+
+
+def _rare_words(batch: pa.RecordBatch) -> np.ndarray:
+    """The hashes, numbers and counts of the words that came with a batch, as four rows."""
+    if "rare_words" not in batch.column_names:
+        return np.empty((4, 0), np.int64)
+    fields = pc.list_flatten(batch["rare_words"]).flatten()
+    return np.array([field.to_numpy() for field in fields], np.int64)
+
+
+def _distinct(table: np.ndarray) -> np.ndarray:
+    """One column for each value of the first row, in order."""
+    return table.take(np.unique(table[0], return_index=True)[1], axis=1)
 
 
 def _most_frequent(rows: DataFrame, count: str, limit: int) -> str:

@@ -74,8 +74,17 @@ def test_scores_are_the_same_when_most_bigrams_are_looked_up_in_blocks(spark, sa
     assert_scores(result, scored_plainly(rows))
 
 
-@pytest.mark.parametrize(("max_vocabulary", "least"), [(100, 2), (3, 4)])
-def test_odd_rows(spark, max_vocabulary, least):
+@pytest.mark.parametrize("max_broadcast_words", [0, 50])
+def test_words_beyond_the_broadcast_keep_their_counts(spark, sample_dir, max_broadcast_words):
+    docs = sample_rows(sample_dir, "documents")[:400]
+    rows = [(doc["doc_id"], doc["text"], doc["lang"] == "en") for doc in docs]
+    table = spark.createDataFrame(rows, COLUMNS)
+    result = score_documents(table, "is_target", max_broadcast_words, max_broadcast_bigrams=100)
+    assert_scores(result, scored_plainly(rows))
+
+
+@pytest.mark.parametrize("max_broadcast_words", [100, 3])
+def test_odd_rows(spark, max_broadcast_words):
     rows = [
         *[(1, "The cat sat; the CAT ran.", True)] * 2,
         (None, "the dog sat — naïve dog", True),
@@ -88,8 +97,8 @@ def test_odd_rows(spark, max_vocabulary, least):
     ]
     docs = with_clashing_columns(spark.createDataFrame(rows, COLUMNS))
     as_if_large = {"max_broadcast_bigrams": 3, "tokens_per_block": 2_000}
-    result = score_documents(docs, max_vocabulary=max_vocabulary, **as_if_large)
-    assert_scores(result, scored_plainly(rows, least))
+    result = score_documents(docs, max_broadcast_words=max_broadcast_words, **as_if_large)
+    assert_scores(result, scored_plainly(rows))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, True)], [(1, "no target", False)]], ids=str)
