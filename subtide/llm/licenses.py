@@ -5,9 +5,10 @@ punctuation do not matter. A passage matches a template if the Dice coefficient
 word bigrams, twice the shared ones over the sum of both sizes, reaches a threshold.
 
 A notice is a tiny part of its document, so passages are located first. Three words that stand at
-one place in a template say where that template would begin and end in the document. A long text
-may have been cut short, so the stretch from its first such anchor to its last is a passage too.
-Each passage is then compared with the templates that its size leaves possible.
+one place in a template say where that template would begin and end in the document. A licence text
+or header may have been cut short, so the stretch from its first such anchor to its last is a
+passage too, as are its extensions to any further bigram of the template, such as a closing "version
+3". Each passage is then compared with the templates that its size leaves possible.
 """
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,9 @@ from subtide.sources.scratch import materialize
 MIN_DICE_PERCENT = 80
 
 _ANCHOR_WORDS = 3
-# A shorter template is a notice, and a notice that is cut short may have lost the licence's name.
+# One line of fewer words is a notice, and a notice cut short may have lost the licence's name.
 _FULL_TEXT_WORDS = 50
+_SEVERAL_LINES = r"text RLIKE r'\S\h*+\R\s*+\S' AS several_lines"
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0) AS words"
 _BIGRAMS = (
     "array_distinct(zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1),"
@@ -40,7 +42,9 @@ def find_licenses(
     A match has a ``start`` and an ``end`` (in words from 0, end excluded), a ``license`` and its
     ``dice``, which is at least ``min_percent`` / 100. Of the matches at one place the best is kept;
     ties go to more shared bigrams, then to the first name. ``templates`` (license, text) defaults
-    to ``standard_templates``; those without a name or with under three words are ignored.
+    to ``standard_templates``; those without a name or with under three words are ignored. A
+    template of one line and under 50 words is a notice, which is compared at its full length only;
+    all others are also found when cut short.
 
     Null and empty texts have no matches, and texts of any length are scanned whole. Repeated rows
     and rows with a null or repeated doc_id each get the matches of their own text. No rows give no
@@ -51,35 +55,40 @@ def find_licenses(
     if templates is None:
         templates = standard_templates(docs.sparkSession)
     worded = materialize(
-        templates.selectExpr("license", _WORDS)
+        templates.selectExpr("license", _WORDS, _SEVERAL_LINES)
         .where(f"license IS NOT NULL AND size(words) >= {_ANCHOR_WORDS}")
         .distinct(),
         "license-templates",
     )
-    matches = _compare(_passages(docs.select("doc_id", "text"), worded), worded, min_percent)
+    passages = _passages(docs.select("doc_id", "text"), worded, min_percent)
+    matches = _compare(passages, worded, min_percent)
     return with_columns(
         attach(docs, _best_per_place(matches)), licenses="coalesce(licenses, array())"
     )
 
 
-def _passages(docs: DataFrame, templates: DataFrame) -> DataFrame:
+def _passages(docs: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
     """The stretches of documents that line up with a template, with their ``words``."""
+    wordings = templates.groupBy("words").agg(
+        *named(may_be_cut=f"any(several_lines OR size(words) >= {_FULL_TEXT_WORDS})")
+    )
+    wordings = with_columns(wordings, template="xxhash64(words)", length="size(words)")
+    within = (*ROW_KEY, "template", "length", "may_be_cut")
     anchors = (
-        word_windows(templates.select("words").distinct(), _ANCHOR_WORDS)
-        .groupBy("window_hash", *named(template="xxhash64(words)", length="size(words)"))
+        word_windows(wordings, _ANCHOR_WORDS)
+        .groupBy("window_hash", "template", "length", "may_be_cut")
         .agg(*named(offset="min(start)", places="count(*)"))
         .where("places = 1")
     )
     hits = (
         word_windows(docs.selectExpr(*AS_ROW_KEY, _WORDS), _ANCHOR_WORDS)
         .join(lookup_table(anchors, "license-anchors"), "window_hash")
-        .groupBy(*ROW_KEY, "template", "length", *named(origin="start - offset"))
+        .groupBy(*within, *named(origin="start - offset"))
         .agg(*named(first="min(start)", last="max(start)"))
     )
+    anchored = "struct(template, first - start AS first, last - start AS last)"
+    place = f"struct(start, end, IF(may_be_cut, {anchored}, NULL) AS anchored)"
     # Words put in or left out shift the origin a little; another occurrence shifts it a lot.
-    within = (*ROW_KEY, "template", "length")
-    whole, cut = "struct(start, end)", f"struct(first AS start, last + {_ANCHOR_WORDS} AS end)"
-    stretches = f"IF(length >= {_FULL_TEXT_WORDS}, array({whole}, {cut}), array({whole}))"
     places = (
         number_islands(hits.repartition(*ROW_KEY), within, "origin", "origin + 1 + length div 3")
         .groupBy(*within, "island")
@@ -92,13 +101,45 @@ def _passages(docs: DataFrame, templates: DataFrame) -> DataFrame:
             )
         )
         .groupBy(*ROW_KEY)
-        .agg(*named(places=f"array_distinct(flatten(collect_set({stretches})))"))
+        .agg(*named(places=f"collect_set({place})"))
     )
-    return (
+    windows = (
         attach(docs, places, "inner")
         .selectExpr(*AS_ROW_KEY, _WORDS, "places")
         .selectExpr(*ROW_KEY, "words", "inline(places)")
-        .selectExpr(*ROW_KEY, "start", "slice(words, start + 1, end - start) AS words")
+        .selectExpr(*ROW_KEY, "start", "anchored", "slice(words, start + 1, end - start) AS words")
+    )
+    return _with_stretches(windows, wordings.where("may_be_cut"), percent)
+
+
+def _with_stretches(windows: DataFrame, wordings: DataFrame, percent: int) -> DataFrame:
+    """Each window and, if it is ``anchored``, its stretches that hold all the anchors.
+
+    A stretch is best begun and ended at a bigram of the template. Those beyond the anchors are only
+    sought in a window that shares enough bigrams for some part of it to reach ``percent``.
+    """
+    sets = lookup_table(wordings.selectExpr("template", f"{_BIGRAMS} AS wanted"), "license-texts")
+    enough = (
+        f"{200 - percent:d}L * size(array_intersect({_BIGRAMS}, wanted))"
+        f" >= {percent:d}L * size(wanted)"
+    )
+    shared = (
+        "filter(sequence(0, size(words) - 2),"
+        " n -> array_contains(wanted, concat(words[n], ' ', words[n + 1])))"
+    )
+    outermost = "array(anchored.first, anchored.last + 1)"
+    edges = f"IF(wanted IS NOT NULL AND {enough}, {shared}, {outermost})"
+    whole = "array(struct(0 AS low, size(words) AS high))"
+    cut = (
+        "flatten(transform(filter(edges, n -> n <= anchored.first), one -> transform("
+        "filter(edges, n -> n > anchored.last), other -> struct(one AS low, other + 2 AS high))))"
+    )
+    return (
+        with_columns(windows, template="anchored.template")
+        .join(sets, "template", "left")
+        .selectExpr(*ROW_KEY, "start", "words", "anchored", f"explode(array({edges})) AS edges")
+        .selectExpr(*ROW_KEY, "start", "words", f"inline(array_union({whole}, {cut}))")
+        .selectExpr(*ROW_KEY, "start + low AS start", "slice(words, low + 1, high - low) AS words")
     )
 
 

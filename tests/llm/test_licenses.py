@@ -84,6 +84,26 @@ def test_shortened_texts_are_found_amid_other_text(spark):
     assert_same_rows([(row[0], *row[3:]) for row in found], expected)
 
 
+def test_shortened_headers_are_found_amid_other_text_and_keep_their_version(spark):
+    def until(name: str, words: str) -> str:
+        return "".join(TEXTS[name].partition(words)[:2])
+
+    gnu = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+    versions = {name: name.partition("-")[2].removesuffix(".0") for name in gnu}
+    headers = {
+        **{name: f"{until(name, 'Foundation')}; version {n}." for name, n in versions.items()},
+        "ISC": until("ISC", "above copyright notice"),
+        "MPL-2.0": until("MPL-2.0", "with this file"),
+    }
+    texts = (f"{text_of(1, 60)} {header} {text_of(2, 60)}" for header in headers.values())
+    found = tuples(find_licenses(documents(spark, enumerate(texts))), "doc_id", "inline(licenses)")
+    expected = [
+        (n, 60, name, dice(bigrams(header), bigrams(TEXTS[name])))
+        for n, (name, header) in enumerate(headers.items())
+    ]
+    assert_same_rows([(*row[:2], *row[3:]) for row in found], expected)
+
+
 def test_the_headers_of_the_gnu_licences_are_told_apart(spark):
     names = {"GPL-3.0": "General", "LGPL-3.0": "Lesser General", "AGPL-3.0": "Affero General"}
     headers = [TEXTS["GPL-3.0"].replace("General", name) for name in names.values()]
