@@ -1,4 +1,7 @@
-"""One export of five headed CSV files, however large."""
+"""One export of five headed CSV files, however large. Each may be a folder of headed parts."""
+
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +9,13 @@ from subtide.concurrency import map_together
 from subtide.functions import csv_text
 from subtide.functions.columns import named
 from subtide.schemas import EXPORT_TABLES, Tables, TableSpec
-from subtide.sources.csv_records import read_records
+from subtide.sources.csv_records import file_path, read_records
 from subtide.sources.files import Folder
 from subtide.sources.scratch import scratch_folder
 
+# Spark's readers pass over a file whose name starts so.
+_HIDDEN = ("_", ".")
+
 
 def read_csv_export(spark: SparkSession, export_dir: str) -> Tables:
     """The five raw tables in a folder of CSV files. None is read unless all five are there."""
@@ -33,14 +39,33 @@ def scan_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     line_no counts the records after the header from 1. Header names match whatever their case,
     padding and order. Extra columns are dropped and absent ones are null, but a file without its id
     columns is refused with a ValueError.
+
+    ``path`` may be a folder of part files, each with a header of its own. They are read as one
+    file, in the order of their names; parts without a single line and markers such as _SUCCESS add
+    nothing. A folder that holds a subfolder or a hidden .csv file is refused.
     """
-    if path.rpartition("/")[2].startswith(("_", ".")):
-        # Spark's readers pass over a file of such a name.
+    if Folder(spark, path).exists():
+        _require_readable_parts(spark, path)
+    elif path.rpartition("/")[2].startswith(_HIDDEN):
         path = Folder(spark, scratch_folder(spark, "csv-file")).add_copy(path, f"{spec.name}.csv")
-    records = read_records(spark, path)
-    (header,) = records.where("line_no = 0").selectExpr(csv_text.as_names("fields")).first() or [[]]
-    if absent := [name for name in spec.id_columns if name not in header]:
-        raise ValueError(f"{path} has no column {' or '.join(absent)}.")
-    positions = {name: header.index(name) + 1 if name in header else 0 for name in spec.columns}
-    cells = {name: csv_text.cell("fields", str(position)) for name, position in positions.items()}
-    return records.where("line_no > 0").select("line_no", *named(**cells))
+    records, layouts = read_records(spark, path), defaultdict(list)
+    headers = records.where("line_no = 0").selectExpr("file", csv_text.as_names("fields"))
+    for file, header in headers.collect() or [("", [])]:
+        if absent := [name for name in spec.id_columns if name not in header]:
+            raise ValueError(f"{file_path(path, file)} has no column {' or '.join(absent)}.")
+        layouts[tuple(header)].append(file)
+
+    def table(header: tuple[str, ...]) -> DataFrame:
+        positions = {name: header.index(name) + 1 if name in header else 0 for name in spec.columns}
+        cells = {name: csv_text.cell("fields", str(place)) for name, place in positions.items()}
+        rows = records.where(records["file"].isin(layouts[header])) if len(layouts) > 1 else records
+        return rows.where("line_no > 0").select("line_no", *named(**cells))
+
+    return reduce(DataFrame.union, map(table, layouts))
+
+
+def _require_readable_parts(spark: SparkSession, folder: str) -> None:
+    for name in Folder(spark, folder).names():
+        entry = f"{folder}/{name}"
+        if name.endswith(".csv") if name.startswith(_HIDDEN) else Folder(spark, entry).exists():
+            raise ValueError(f"{entry} would not be read: parts must be files that are not hidden.")

@@ -1,4 +1,4 @@
-"""Finding the records of one large CSV file, in parallel.
+"""Finding the records of one large CSV file, or of a folder of them, in parallel.
 
 Spark's CSV reader either splits a file among tasks or lets quoted fields hold line breaks, but not
 both, and free-text feedback does hold them. So the file is read as lines, twice. The first pass
@@ -9,7 +9,8 @@ the lines of each record where they are; only the few records that cross an edge
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -34,35 +35,53 @@ _STAYS_OPEN = f'{_QUOTED}(?:$|"{_BARE},{_OPENS})'
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, fields) of every record. The header is number 0, and empty lines do not count."""
+    """(file, line_no, fields) of every record of a file, or of the files directly in a folder.
+
+    Each file's header is number 0. The other records are numbered on from file to file, in the
+    order of the files' names, and empty lines do not count.
+    """
     lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-        "_metadata.file_block_start AS block", "CAST(value AS BINARY) AS line"
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS block",
+        "CAST(value AS BINARY) AS line",
     )
-    outcomes = lines.mapInArrow(_follow_quotes, "block long, given int, inside int, records long")
-    starts, inside, records = {}, 0, 0
-    # Two rows per block, of which the one that supposed the right start applies.
-    for outcome in sorted(outcomes.collect()):
-        if outcome.block not in starts and outcome.given == inside:
-            starts[outcome.block] = inside, records
-            inside, records = outcome.inside, records + outcome.records
-    if inside:
-        raise ValueError(f"{path} ends inside a quoted field.")
-    columns = "line_no long, cut_at long, text binary"
+    columns = "file string, block long, given int, inside int, records long"
+    outcomes = lines.mapInArrow(_follow_quotes, columns).collect()
+    outcomes.sort(key=lambda outcome: (unquote(outcome.file), outcome.block))
+    starts, earlier = {}, 0
+    for file, blocks in groupby(outcomes, lambda outcome: outcome.file):
+        inside, records = 0, 0
+        # Two rows per block, of which the one that supposed the right start applies.
+        for outcome in blocks:
+            if (file, outcome.block) not in starts and outcome.given == inside:
+                starts[file, outcome.block] = earlier, inside, records
+                inside, records = outcome.inside, records + outcome.records
+        if inside:
+            raise ValueError(f"{file_path(path, file)} ends inside a quoted field.")
+        earlier += max(records - 1, 0)
+    columns = "file string, line_no long, cut_at long, text binary"
     joined = lines.mapInArrow(partial(_join_lines, starts), columns)
     pieces = materialize(
         _split(joined, "IF(cut_at IS NULL, text, NULL)").selectExpr(
-            "line_no", "fields", "cut_at", "IF(cut_at IS NULL, NULL, text) AS text"
+            "file", "line_no", "fields", "cut_at", "IF(cut_at IS NULL, NULL, text) AS text"
         ),
         "csv-records",
     )
-    cut = pieces.where("cut_at IS NOT NULL").groupBy("line_no")
+    cut = pieces.where("cut_at IS NOT NULL").groupBy("file", "line_no")
     sizes = cut.agg(*named(size="sum(length(text))"))
     if huge := sizes.where(f"size > {MAX_RECORD_BYTES}").first():
         raise ValueError(f"Record {huge.line_no} of {path} has {huge.size} bytes; a stray quote?")
     in_order = "CAST(array_sort(collect_list(struct(cut_at, text))).text AS ARRAY<STRING>)"
     mended = _split(cut.agg(*named(text=rf"array_join({in_order}, '\n')")), "text")
     whole = pieces.where("cut_at IS NULL")
-    return whole.select("line_no", "fields").union(mended.select("line_no", "fields"))
+    kept = ("file", "line_no", "fields")
+    return whole.select(*kept).union(mended.select(*kept))
+
+
+def file_path(path: str, file: str) -> str:
+    """How messages name a ``file`` that ``read_records`` found at ``path``."""
+    name = unquote(file)
+    return path if name in ("", path.rpartition("/")[2]) else f"{path}/{name}"
 
 
 def _split(rows: DataFrame, text: str) -> DataFrame:
@@ -74,8 +93,8 @@ def _split(rows: DataFrame, text: str) -> DataFrame:
 class _Lines:
     """Consecutive lines of one block, and what each does to the state of being inside quotes."""
 
-    def __init__(self, block: int, texts: pa.Array):
-        self.block, self.texts = block, texts
+    def __init__(self, file: str, block: int, texts: pa.Array):
+        self.file, self.block, self.texts = file, block, texts
         self._opens, stays_open, self._empty = (
             pc.match_substring_regex(texts, f"^{pattern}").to_numpy(zero_copy_only=False)
             for pattern in (_OPENS, _STAYS_OPEN, r"\r?$")
@@ -93,21 +112,25 @@ class _Lines:
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Lines]:
     for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for start, end in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(blocks)]):
-            yield _Lines(int(blocks[start]), batch["line"][start:end])
+        files, blocks = batch["file"], batch["block"].to_numpy()
+        begins = np.diff(blocks, prepend=-1) != 0
+        begins[1:] |= pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)
+        for start, end in pairwise([*np.flatnonzero(begins), len(blocks)]):
+            yield _Lines(files[start].as_py(), int(blocks[start]), batch["line"][start:end])
 
 
 def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     outcomes = {}
     for lines in _by_block(batches):
         for given in (0, 1):
-            so_far, records = outcomes.get((lines.block, given), (given, 0))
+            case = lines.file, lines.block, given
+            so_far, records = outcomes.get(case, (given, 0))
             inside, begins = lines.follow(so_far)
-            outcomes[lines.block, given] = int(inside[-1]), records + int(begins.sum())
+            outcomes[case] = int(inside[-1]), records + int(begins.sum())
     kinds = {"block": pa.int64(), "given": pa.int32(), "inside": pa.int32(), "records": pa.int64()}
     rows = [(*case, *outcome) for case, outcome in outcomes.items()]
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(kinds)))
+    columns = pa.struct({"file": pa.string(), **kinds})
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, columns))
 
 
 def _join_lines(
@@ -116,14 +139,18 @@ def _join_lines(
     """Each record's text. One that is cut by an edge comes in pieces, ordered by ``cut_at``."""
     states = {}
     for lines in _by_block(batches):
-        so_far, records, place = states.get(lines.block) or (*starts[lines.block], 2 * lines.block)
+        block = lines.file, lines.block
+        earlier, *start = starts[block]
+        so_far, records, place = states.get(block) or (*start, 2 * lines.block)
         inside, begins = lines.follow(so_far)
         numbers = records + np.cumsum(begins) - 1
-        states[lines.block] = int(inside[-1]), int(numbers[-1]) + 1, place + len(numbers)
+        states[block] = int(inside[-1]), int(numbers[-1]) + 1, place + len(numbers)
         kept = np.flatnonzero(inside[:-1] | begins)
         edges = np.append(np.flatnonzero(np.diff(numbers[kept], prepend=-1)), len(kept))
         texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines.texts.take(kept)), b"\n")
         first, last = kept[edges[:-1]], kept[edges[1:] - 1]
         fits = pc.binary_length(texts).to_numpy() <= MAX_RECORD_BYTES
         cut_at = pa.array(place + first, mask=begins[first] & ~inside[last + 1] & fits)
-        yield pa.record_batch({"line_no": numbers[first], "cut_at": cut_at, "text": texts})
+        file = pa.repeat(lines.file, len(first))
+        line_no = np.where(numbers[first] > 0, earlier + numbers[first], 0)
+        yield pa.record_batch({"file": file, "line_no": line_no, "cut_at": cut_at, "text": texts})

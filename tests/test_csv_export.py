@@ -75,6 +75,45 @@ def test_the_text_between_two_stray_quotes_is_not_taken_for_a_record(spark, tmp_
         scan(spark, tmp_path, HEADER + '1,a,b\n2,a,"b\n' + "3,a,b\n" * 200 + '4,a,"b\n')
 
 
+def scan_parts(spark, folder, parts: dict[str, str]):
+    path = folder / "_Churn [final].csv"
+    for name, text in parts.items():
+        (path / name).parent.mkdir(parents=True, exist_ok=True)
+        (path / name).write_bytes(text.encode())
+    with settings(spark, TINY_BLOCKS):
+        return scan_csv(spark, str(path), CHURN_EVENTS).orderBy("line_no")
+
+
+def test_a_folder_of_headed_parts_is_read_as_one_file(spark, tmp_path):
+    text = "a line\n" * 60
+    parts = {
+        "part 0.csv": HEADER + "".join(f'{number},a,"{text}"\n' for number in (1, 2, 3)),
+        "part!1.csv": f'\ufeffFeedback Text,account_id,churn_event_id\r\n"{text}",a,4',
+        "part-2.csv": HEADER,
+        "part-3.csv": "",
+        "part-4.csv": HEADER + "5,a,short\n",
+        "part-5.csv": HEADER + "\n6,a,short\n",
+        "_SUCCESS": "",
+    }
+    assert tuples(scan_parts(spark, tmp_path, parts), "line_no", *COLUMNS) == [
+        (number, str(number), "a", text if number < 5 else "short") for number in range(1, 7)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "complaint"),
+    [
+        ("a.csv", "churn_event_id\n1\n", "a.csv has no column account_id"),
+        ("a.csv", HEADER + '1,a,"never closed\n', "a.csv ends inside a quoted field"),
+        ("_a.csv", HEADER, "_a.csv would not be read"),
+        ("more/a.csv", HEADER, "more would not be read"),
+    ],
+)
+def test_unusable_parts_are_refused(spark, tmp_path, name, text, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        scan_parts(spark, tmp_path, {name: text, "b.csv": HEADER + '2,a,5" disk\n'})
+
+
 def test_the_first_matching_name_is_chosen(spark, tmp_path):
     for name in ("churn.csv", "CRM_Churn.csv", "A_churn.CSV", "Accounts.csv"):
         (tmp_path / name).touch()
